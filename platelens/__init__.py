@@ -14,3 +14,12 @@ The ``plans`` package wires them into jobs that read a folder of Parquet tables.
 """
 
 __all__ = ["operators", "sources", "functions", "plans", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run in Python workers (page parsing, model inference) are
+# shipped by value with each task, so executors need not have this package
+# installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

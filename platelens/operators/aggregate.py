@@ -29,20 +29,26 @@ def group_profile(df: DataFrame, key: str, avg_cols: Sequence[tuple[str, str]],
     return df.groupBy(key).agg(*aggs)
 
 
-def best_per_group(df: DataFrame, keys: Sequence[str], score: str, max_groups: int) -> DataFrame:
+def best_per_group(df: DataFrame, keys: Sequence[str], score: str, max_groups: int | None = None) -> DataFrame:
     """Rows whose ``score`` equals the maximum of their group, every tie kept.
 
     Rows with a NULL score never qualify, so a group whose scores are all NULL
-    disappears. The maxima are a partial aggregate with at most ``max_groups``
-    rows, joined back by broadcast when that bound is small; the large side
-    is never shuffled by group, so a hot group cannot overload one task.
+    disappears; NULL keys form their own group. The maxima are a partial
+    aggregate joined back on the keys. When ``max_groups`` proves the maxima
+    small they are broadcast, so the large side is never shuffled by group and
+    a hot group cannot overload one task; otherwise adaptive execution chooses
+    (a broadcast from runtime size, or a skew-split shuffle join).
     """
     keys = list(keys)
     rated = df.filter(F.col(score).isNotNull())
-    maxima = rated.groupBy(*keys).agg(F.max(score).alias("_best"))
-    return (rated.join(broadcast_bounded(maxima, max_groups), keys)
+    maxima = rated.groupBy(*keys).agg(F.max(score).alias("_best")).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_best")
+    if max_groups is not None:
+        maxima = broadcast_bounded(maxima, max_groups)
+    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
+    return (rated.join(maxima, cond)
             .filter(F.col(score) == F.col("_best"))
-            .drop("_best"))
+            .drop("_best", *[f"_key{i}" for i in range(len(keys))]))
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
