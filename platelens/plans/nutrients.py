@@ -219,3 +219,10 @@ vals AS (
 SELECT food_item, CAST(floor(c / 100) * 100 AS DOUBLE) AS band_start, count(*) AS n_rows
 FROM vals WHERE c IS NOT NULL GROUP BY ALL
 """
+
+CALORIE_QUANTILE_VALUES_SQL = f"""
+WITH {VOCABULARY_CTE},
+{tag_cte('name_tags', 'nutrient_rows', 'name')}
+SELECT t.tag AS food_item, {num_sql("coalesce(n.calories, '0.0')")} AS c
+FROM nutrient_rows n JOIN name_tags t ON lower(n.name) = t.x
+"""

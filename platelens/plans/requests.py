@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from platelens.functions.annotations import top_label
 from platelens.functions.text import utc_date, utc_hour
+from platelens.plans.common import VOCABULARY_CTE
 from platelens.sources.tables import read_table
 
 
@@ -137,3 +138,11 @@ ANNOTATION_TOP_LABEL_SQL = f"""
 WITH {_DISTINCT_SQL}
 SELECT request_id, ts, label FROM d
 """
+
+ENTITY_VOCABULARY_MISSES_SQL = f"""
+WITH {_DISTINCT_SQL},
+{VOCABULARY_CTE}
+SELECT lower(label) AS label, count(*) AS n_requests, count(DISTINCT device_id) AS n_devices
+FROM d WHERE label IS NOT NULL AND lower(label) NOT IN (SELECT label FROM vocab)
+GROUP BY 1
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,16 +18,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate and served tables.
 
     It is the session's ``spark.checkpoint.dir``, which on a cluster names
-    shared storage that every executor and the driver can reach.
+    shared storage that every executor and the driver can reach. Only a
+    local-mode session without the setting gets a fresh folder of its own
+    (there, the machine's disk is the whole cluster's storage); any other
+    session without it is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an HDFS or object-store folder) before running jobs")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="platelens-"))
         path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs"
-        )
     return path.rstrip("/")
 
 
