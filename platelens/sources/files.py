@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from platelens.operators.vocabulary import clean_vocabulary
+
 CORRUPT_COLUMN = "_corrupt_record"
 
 
@@ -78,3 +80,14 @@ def read_photo_files(spark: SparkSession, path: str, glob: str | None = None) ->
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.option("recursiveFileLookup", True).load(path)
+
+
+def vocabulary_scan(spark: SparkSession, path: str) -> DataFrame:
+    """Read a label file, one label per line, into the ordered ``(priority, label)`` vocabulary.
+
+    The file is read whole so line order is kept (a label file is small);
+    lines are then cleaned as :func:`clean_vocabulary` describes.
+    """
+    text = spark.read.text(path, wholetext=True)
+    lines = text.select(F.posexplode(F.split("value", r"\r?\n")).alias("pos", "label"))
+    return clean_vocabulary(lines.select((F.col("pos") + 1).alias("line_no"), "label"))
