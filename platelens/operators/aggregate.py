@@ -14,22 +14,21 @@ from pyspark.sql import functions as F
 from platelens.session import broadcast_bounded
 
 
-def group_profile(df: DataFrame, key: str, avg_cols: Sequence[tuple[str, str]],
-                  range_cols: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
-    """Per key, averages and ranges of measures.
-
-    ``avg_cols`` holds ``(column, output)`` pairs; ``range_cols`` holds
-    ``(column, max_output, min_output)``. Output columns follow the order in
-    which they are listed: every average first, each range after its average
-    when the same column also has one (see :func:`profile_aggregates`).
+def group_profile(df: DataFrame, key: str, aggs: Sequence[Column], skip_empty: bool = True) -> DataFrame:
+    """Aggregate per ``key``; with ``skip_empty`` the ``''`` group is dropped.
+
+    The empty group is dropped by a count after aggregation, not by a filter
+    on the key: Catalyst would push a key filter into the scan and evaluate an
+    expensive key expression (a tag) twice per row.
     """
-    aggs = [F.avg(c).alias(o) for c, o in avg_cols]
-    for c, mx, mn in range_cols:
-        aggs += [F.max(c).alias(mx), F.min(c).alias(mn)]
-    return df.groupBy(key).agg(*aggs)
+    if not skip_empty:
+        return df.groupBy(key).agg(*aggs)
+    return (df.groupBy(key).agg(*aggs, F.count_if(F.col(key) != "").alias("_kept"))
+            .filter(F.col("_kept") > 0).drop("_kept"))
 
 
-def best_per_group(df: DataFrame, keys: Sequence[str], score: str, max_groups: int | None = None) -> DataFrame:
+def best_per_group(df: DataFrame, keys: Sequence[str], score: str, max_groups: int | None = None,
+                   skip_empty: str | None = None) -> DataFrame:
     """Rows whose ``score`` equals the maximum of their group, every tie kept.
 
     Rows with a NULL score never qualify, so a group whose scores are all NULL
@@ -38,11 +37,21 @@ def best_per_group(df: DataFrame, keys: Sequence[str], score: str, max_groups: i
     small they are broadcast, so the large side is never shuffled by group and
     a hot group cannot overload one task; otherwise adaptive execution chooses
     (a broadcast from runtime size, or a skew-split shuffle join).
+
+    ``skip_empty`` names a key column whose ``''`` group is dropped. It is
+    dropped from the maxima by a count rather than by a filter on the key, so
+    an expensive key expression (a tag) is not evaluated a second time by a
+    filter pushed into the scan; the inner join then drops those rows.
     """
     keys = list(keys)
     rated = df.filter(F.col(score).isNotNull())
-    maxima = rated.groupBy(*keys).agg(F.max(score).alias("_best")).select(
-        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_best")
+    aggs = [F.max(score).alias("_best")]
+    if skip_empty:
+        aggs.append(F.count_if(F.col(skip_empty) != "").alias("_kept"))
+    maxima = rated.groupBy(*keys).agg(*aggs)
+    if skip_empty:
+        maxima = maxima.filter(F.col("_kept") > 0)
+    maxima = maxima.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_best")
     if max_groups is not None:
         maxima = broadcast_bounded(maxima, max_groups)
     cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelens.functions.text import plain_float
-from platelens.operators.aggregate import preview
+from platelens.operators.aggregate import group_profile, preview
 from platelens.operators.clean import NUTRIENT_PROJECTION, clean_nutrients, measure_audit, reject_reason
 from platelens.operators.tagging import keyword_filter, keyword_tag
 from platelens.plans.common import VOCABULARY_CTE, load_vocabulary, num_sql, tag_cte
@@ -47,11 +47,10 @@ def nutrient_profile(raw: DataFrame, labels: Sequence[str]) -> DataFrame:
     Untagged rows are dropped; repeats count. NULL measures (unparsable text)
     are skipped by the aggregates; missing values already count as zero.
     """
-    tagged = tag_foods(raw, labels).filter(F.col("food_item") != "")
     aggs = [F.avg("calories").alias("avg_calorie"), F.max("calories").alias("max_calorie"),
             F.min("calories").alias("min_calorie")]
     aggs += [F.avg(c).alias(o) for c, o in _AVERAGES]
-    return tagged.groupBy("food_item").agg(*aggs).select(*PROFILE_COLUMNS)
+    return group_profile(tag_foods(raw, labels), "food_item", aggs).select(*PROFILE_COLUMNS)
 
 
 def write_profile(profile: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -125,9 +124,15 @@ def calorie_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def calorie_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Foods per label in 100-calorie bands."""
-    values = calorie_values(spark, tables_dir)
-    return values.groupBy("food_item", (F.floor(F.col("c") / 100) * 100).cast("double").alias("band_start")) \
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+    _, vocab = load_vocabulary(spark, tables_dir)
+    raw = read_table(spark, tables_dir, "nutrient_rows").select("name", "calories")
+    tagged = keyword_tag(raw, "name", vocab.labels, "food_item")
+    values = tagged.select("food_item", plain_float(F.coalesce(F.col("calories"), F.lit("0.0"))).alias("c")) \
+        .filter(F.col("c").isNotNull())
+    band = (F.floor(F.col("c") / 100) * 100).cast("double").alias("band_start")
+    return (values.groupBy("food_item", band)
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("food_item") != "").alias("_kept"))
+            .filter(F.col("_kept") > 0).drop("_kept"))
 
 
 def calorie_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:

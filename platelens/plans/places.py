@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platelens.functions.text import strip_whitespace
-from platelens.operators.aggregate import best_per_group, collect_per_group, distinct_rows, surrogate_id
+from platelens.operators.aggregate import (
+    best_per_group, collect_per_group, distinct_rows, group_profile, surrogate_id,
+)
 from platelens.operators.tagging import contains_any, first_label, keyword_filter, keyword_tag
 from platelens.plans.common import VOCABULARY_CTE, load_raw_labels, load_vocabulary, tag_cte
 from platelens.session import materialize, new_run_dir
@@ -47,9 +49,8 @@ def top_rated(businesses: DataFrame, labels: Sequence[str]) -> DataFrame:
 
     Categories are matched lower-cased against the cleaned vocabulary.
     """
-    tagged = keyword_tag(businesses.select(*_BUSINESS_COLUMNS), "categories", labels, "food_item") \
-        .filter(F.col("food_item") != "")
-    best = best_per_group(tagged, ["food_item"], "stars", max_groups=len(labels))
+    tagged = keyword_tag(businesses.select(*_BUSINESS_COLUMNS), "categories", labels, "food_item")
+    best = best_per_group(tagged, ["food_item"], "stars", max_groups=len(labels) + 1, skip_empty="food_item")
     places = distinct_rows(best.withColumnRenamed("name", "restaurant_name"), PLACE_KEY)
     return surrogate_id(places, PLACE_KEY, "id", "content")
 
@@ -129,17 +130,24 @@ def tag_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("food_item") != "").drop("categories")
 
 
+def _tagged_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, vocab = load_vocabulary(spark, tables_dir)
+    b = read_table(spark, tables_dir, "business_lines").select("stars", "categories")
+    return keyword_tag(b, "categories", vocab.labels, "food_item")
+
+
 def label_max_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label: highest rating, tagged records and rated records."""
-    return tag_businesses(spark, tables_dir).groupBy("food_item").agg(
-        F.max("stars").alias("max_stars"), F.count(F.lit(1)).alias("n_rows"),
-        F.count("stars").alias("n_rated"))
+    return group_profile(_tagged_ratings(spark, tables_dir), "food_item", [
+        F.max("stars").alias("max_stars"), F.count(F.lit(1)).alias("n_rows"), F.count("stars").alias("n_rated")])
 
 
 def stars_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tagged records per label and star rating."""
-    return tag_businesses(spark, tables_dir).filter(F.col("stars").isNotNull()) \
-        .groupBy("food_item", "stars").agg(F.count(F.lit(1)).alias("n_rows"))
+    rated = _tagged_ratings(spark, tables_dir).filter(F.col("stars").isNotNull())
+    return (rated.groupBy("food_item", "stars")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("food_item") != "").alias("_kept"))
+            .filter(F.col("_kept") > 0).drop("_kept"))
 
 
 def best_places_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -148,8 +156,8 @@ def best_places_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     b = read_table(spark, tables_dir, "business_lines").select(
         "name", "address", "latitude", "longitude", "stars", "categories", "state",
         F.lower(strip_whitespace("city")).alias("city_key"))
-    tagged = keyword_tag(b, "categories", vocab.labels, "food_item").filter(F.col("food_item") != "")
-    best = best_per_group(tagged, ["food_item", "state", "city_key"], "stars")
+    tagged = keyword_tag(b, "categories", vocab.labels, "food_item")
+    best = best_per_group(tagged, ["food_item", "state", "city_key"], "stars", skip_empty="food_item")
     return distinct_rows(best.withColumnRenamed("name", "restaurant_name"),
                          ["food_item", "state", "city_key", "restaurant_name", "address",
                           "latitude", "longitude"])

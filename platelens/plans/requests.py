@@ -16,10 +16,14 @@ from platelens.sources.tables import read_table
 
 
 def distinct_requests(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
-    """One row per ``request_id`` with ``cols`` and the reply's ``label``."""
-    needed = ["request_id", *[c for c in cols if c not in ("request_id", "label")], "response"]
-    requests = read_table(spark, tables_dir, "photo_requests").select(*dict.fromkeys(needed))
-    return requests.dropDuplicates(["request_id"]).withColumn("label", top_label("response")).drop("response")
+    """One row per ``request_id`` with ``cols`` and the reply's ``label``.
+
+    Rows sharing a ``request_id`` are copies, so a hash distinct over the
+    derived columns de-duplicates; the reply text never enters the shuffle.
+    """
+    keep = [c for c in dict.fromkeys(cols) if c not in ("request_id", "label")]
+    requests = read_table(spark, tables_dir, "photo_requests")
+    return requests.select("request_id", *keep, top_label("response").alias("label")).distinct()
 
 
 def request_replays(spark: SparkSession, tables_dir: str) -> DataFrame:
