@@ -71,13 +71,16 @@ class Vocabulary:
 
     @classmethod
     def collect(cls, vocab: DataFrame, limit: int = MAX_VOCABULARY) -> "Vocabulary":
-        """Bring a ``(priority, label)`` frame to the driver, checking its size first."""
-        n = vocab.count()
-        if n == 0:
+        """Bring a ``(priority, label)`` frame to the driver; at most ``limit`` labels.
+
+        One job fetches at most ``limit + 1`` rows, so an oversized vocabulary
+        is refused without ever being collected whole.
+        """
+        rows = vocab.orderBy("priority").limit(limit + 1).collect()
+        if not rows:
             raise EmptyVocabularyError("the vocabulary has no usable label")
-        if n > limit:
-            raise ValueError(f"vocabulary of {n} labels exceeds the driver limit of {limit}")
-        rows = vocab.orderBy("priority").collect()
+        if len(rows) > limit:
+            raise ValueError(f"the vocabulary exceeds the driver limit of {limit} labels")
         return cls(tuple(r["label"] for r in rows))
 
     def __len__(self) -> int:

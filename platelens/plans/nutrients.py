@@ -231,3 +231,23 @@ WITH {VOCABULARY_CTE},
 SELECT t.tag AS food_item, {num_sql("coalesce(n.calories, '0.0')")} AS c
 FROM nutrient_rows n JOIN name_tags t ON lower(n.name) = t.x
 """
+
+
+# --- additional jobs -------------------------------------------------------
+
+def nutrient_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Food ids on two or more export rows: row count and distinct versions of the row.
+
+    Two aggregations keyed first by the whole row (collapsing exact repeats
+    map-side), then by id; no row is ever compared with another directly.
+    """
+    raw = read_table(spark, tables_dir, "nutrient_rows")
+    per_row = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n"))
+    return (per_row.groupBy("id").agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_versions"))
+            .filter(F.col("n_lines") > 1))
+
+
+NUTRIENT_DUPLICATE_IDS_SQL = """
+SELECT id, count(*) AS n_lines, count(DISTINCT r) AS n_versions
+FROM nutrient_rows r GROUP BY id HAVING count(*) > 1
+"""

@@ -330,3 +330,40 @@ BUSINESS_DUPLICATE_LINES_SQL = """
 SELECT business_id, count(*) AS n_lines, count(DISTINCT b) AS n_versions
 FROM business_lines b GROUP BY business_id HAVING count(*) > 1
 """
+
+
+# --- additional jobs -------------------------------------------------------
+
+def build_open_top_rated_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-rated places per label among businesses marked open, ties kept.
+
+    The same job as the top-rated places, restricted to ``is_open = 1`` before
+    the best rating is taken, so a label's answer never points to a closed place.
+    """
+    _, vocab = load_vocabulary(spark, tables_dir)
+    businesses = read_table(spark, tables_dir, "business_lines").filter(F.col("is_open") == 1)
+    return top_rated(businesses, vocab.labels)
+
+
+def label_price_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tagged business records per label and price range (NULL range kept as its own row)."""
+    _, vocab = load_vocabulary(spark, tables_dir)
+    b = read_table(spark, tables_dir, "business_lines").select(
+        "categories", F.col("attributes.price_range").alias("price_range"))
+    tagged = keyword_tag(b, "categories", vocab.labels, "food_item")
+    return (tagged.groupBy("food_item", "price_range")
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("food_item") != "").alias("_kept"))
+            .filter(F.col("_kept") > 0).drop("_kept"))
+
+
+OPEN_TOP_RATED_PLACES_SQL = f"""
+WITH {_TAGGED_BUSINESSES.replace('FROM business_lines b JOIN', 'FROM (SELECT * FROM business_lines WHERE is_open = 1) b JOIN')},
+best AS (SELECT food_item, max(stars) AS best FROM tagged GROUP BY food_item)
+SELECT DISTINCT t.food_item, t.name AS restaurant_name, t.address, t.latitude, t.longitude
+FROM tagged t JOIN best b ON t.food_item = b.food_item AND t.stars = b.best
+"""
+
+LABEL_PRICE_MIX_SQL = f"""
+WITH {_TAGGED_BUSINESSES}
+SELECT food_item, attributes.price_range AS price_range, count(*) AS n_rows FROM tagged GROUP BY ALL
+"""

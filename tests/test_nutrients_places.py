@@ -136,6 +136,9 @@ def test_best_per_group_equals_rank_form(spark, sf01):
     (nutrients.calorie_bands, nutrients.CALORIE_BANDS_SQL),
     (nutrients.lookup_profile, nutrients.PROFILE_LOOKUP_SQL),
     (nutrients.preview_profile, nutrients.PROFILE_PREVIEW_SQL),
+    (nutrients.nutrient_duplicate_ids, nutrients.NUTRIENT_DUPLICATE_IDS_SQL),
+    (places.build_open_top_rated_places, places.OPEN_TOP_RATED_PLACES_SQL),
+    (places.label_price_mix, places.LABEL_PRICE_MIX_SQL),
 ])
 def test_jobs_match_sql(spark, data_root, job, sql):
     tables = f"{data_root}/odd"
