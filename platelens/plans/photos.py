@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from platelens.session import new_run_dir
+from platelens.session import materialize, new_run_dir
 from platelens.sources.tables import read_table
 
 
@@ -32,19 +32,28 @@ def ingest_photos(files: DataFrame, store_path: str) -> DataFrame:
     The store is a Parquet table ``(photo_key, length, content)``. Keys already
     stored (from an earlier run) are skipped, so a rerun adds nothing. Returns
     ``(photo_key, length, n_files, first_path)``.
+
+    Keys and the per-key summary are computed without moving any bytes; the
+    content of each new key's first path is then picked by a join on
+    ``(photo_key, path)``, the only step where photo bytes cross a shuffle
+    (none when adaptive execution broadcasts the small side).
     """
     spark = files.sparkSession
     keyed = files.select("path", "content", content_key().alias("photo_key"),
                          F.octet_length("content").cast("long").alias("length"))
-    summary = keyed.groupBy("photo_key").agg(
-        F.max("length").alias("length"), F.count(F.lit(1)).alias("n_files"), F.min("path").alias("first_path"))
+    summary = materialize(
+        keyed.groupBy("photo_key").agg(F.max("length").alias("length"), F.count(F.lit(1)).alias("n_files"),
+                                       F.min("path").alias("first_path")),
+        new_run_dir(spark, "photo_summary"))
     try:
         stored = spark.read.parquet(store_path).select("photo_key")
     except AnalysisException:
         stored = None
-    new = keyed if stored is None else keyed.join(stored, "photo_key", "left_anti")
-    new.dropDuplicates(["photo_key"]).select("photo_key", "length", "content") \
-        .write.mode("append").parquet(store_path)
+    wanted = summary.select("photo_key", F.col("first_path").alias("path"))
+    if stored is not None:
+        wanted = wanted.join(stored, "photo_key", "left_anti")
+    new = keyed.join(wanted, ["photo_key", "path"])
+    new.select("photo_key", "length", "content").write.mode("append").parquet(store_path)
     return summary
 
 

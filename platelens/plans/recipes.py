@@ -18,7 +18,7 @@ from platelens.operators.pages import (
     latest_pages_summary, link_checks, page_facts,
 )
 from platelens.plans.common import load_vocabulary
-from platelens.session import broadcast_bounded, materialize, new_run_dir
+from platelens.session import arrow_batch_rows, broadcast_bounded, materialize, new_run_dir
 from platelens.sources.tables import read_table
 
 CANDIDATES_PER_LABEL = 10
@@ -28,7 +28,8 @@ CARDS_PER_LABEL = 5
 def crawl_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facts of each URL's latest successful fetch, parsed once and written for reuse."""
     crawled = read_table(spark, tables_dir, "crawled_pages")
-    return materialize(latest_page_ids(page_facts(crawled)), new_run_dir(spark, "crawl_index"))
+    with arrow_batch_rows(spark):
+        return materialize(latest_page_ids(page_facts(crawled)), new_run_dir(spark, "crawl_index"))
 
 
 def search_pages(vocab: DataFrame, latest: DataFrame, n_labels: int) -> DataFrame:

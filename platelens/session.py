@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,3 +67,26 @@ def broadcast_if_counted_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT)
     """Broadcast a materialized table after counting it; count is cheap on Parquet."""
     n = df.count()
     return F.broadcast(df) if n <= limit else df
+
+
+# Rows per Arrow batch for Python steps over large values (HTML pages, photos).
+LARGE_VALUE_BATCH_ROWS = 256
+
+
+@contextmanager
+def arrow_batch_rows(spark: SparkSession, rows: int = LARGE_VALUE_BATCH_ROWS) -> Iterator[None]:
+    """Bound the rows per Arrow batch for the actions run inside the block.
+
+    Python steps over large values (whole pages, photo bytes) would otherwise
+    get batches of 10 000 rows; the previous setting is restored afterwards.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)

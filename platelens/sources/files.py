@@ -54,24 +54,25 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
 
 def json_scan_with_quarantine(spark: SparkSession, path: str, schema: T.StructType,
-                              quarantine_path: str) -> DataFrame:
-    """Read JSON lines with a declared schema, sending unparsable lines to a quarantine.
-
-    Lines that do not parse are written with their text to ``quarantine_path``
-    (one column ``line``); the returned frame holds the lines that parsed,
-    with missing fields as NULL and unknown fields ignored. Reading happens
-    once: the parsed lines are split after a single scan written to the
-    quarantine folder's sibling.
+                              out_path: str) -> tuple[DataFrame, DataFrame]:
+    """Read JSON lines with a declared schema, splitting off lines that do not parse.
+
+    One scan and one write: parsed rows land in ``out_path/valid=true`` and
+    unparsable lines, with their text, in ``out_path/valid=false`` (the
+    quarantine). Returns ``(rows, quarantine)``: the lines that parsed, with
+    missing fields as NULL and unknown fields ignored, and the quarantined
+    lines as a single ``line`` column.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
     parsed = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
               .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path))
-    staged_path = quarantine_path.rstrip("/") + "_scan"
-    parsed.write.parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    staged.filter(F.col(CORRUPT_COLUMN).isNotNull()).select(F.col(CORRUPT_COLUMN).alias("line")) \
-        .write.parquet(quarantine_path)
-    return staged.filter(F.col(CORRUPT_COLUMN).isNull()).select(*[f.name for f in schema.fields])
+    (parsed.withColumn("valid", F.col(CORRUPT_COLUMN).isNull())
+     .write.partitionBy("valid").parquet(out_path))
+    stored = T.StructType(with_corrupt.fields)
+    rows = spark.read.schema(stored).parquet(f"{out_path}/valid=true").select(*[f.name for f in schema.fields])
+    quarantine = spark.read.schema(stored).parquet(f"{out_path}/valid=false") \
+        .select(F.col(CORRUPT_COLUMN).alias("line"))
+    return rows, quarantine
 
 
 def read_photo_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

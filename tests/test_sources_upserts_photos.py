@@ -37,11 +37,10 @@ def test_json_quarantine(spark, scratch):
         f.write('{"business_id":"a","name":"Alpha","stars":4.5,"extra":1}\n')
         f.write('{"business_id":"b","na\n')  # made-up truncated line for the test
         f.write('{"business_id":"c","name":"Gamma","attributes":{"takeout":"True"}}\n')
-    good = json_scan_with_quarantine(spark, path, BUSINESS_LINES, f"{scratch}/quarantine")
+    good, quarantine = json_scan_with_quarantine(spark, path, BUSINESS_LINES, f"{scratch}/parsed")
     assert good.columns == [f.name for f in BUSINESS_LINES.fields]
     assert sorted((r.business_id, r.stars) for r in good.collect()) == [("a", 4.5), ("c", None)]
-    bad = spark.read.parquet(f"{scratch}/quarantine").collect()
-    assert [r.line for r in bad] == ['{"business_id":"b","na']
+    assert [r.line for r in quarantine.collect()] == ['{"business_id":"b","na']
 
 
 def test_vocabulary_scan_keeps_line_order(spark, scratch):
