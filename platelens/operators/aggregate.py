@@ -60,6 +60,11 @@ def best_per_group(df: DataFrame, keys: Sequence[str], score: str, max_groups: i
             .drop("_best", *[f"_key{i}" for i in range(len(keys))]))
 
 
+def group_max(df: DataFrame, key: str, score: str, out: str = "max_score") -> DataFrame:
+    """Highest ``score`` per ``key`` (a partial aggregate: one row per key and partition is shuffled)."""
+    return df.groupBy(key).agg(F.max(score).alias(out))
+
+
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Distinct combinations of ``cols``; NULLs compare equal."""
     return df.select(*cols).distinct()
@@ -129,3 +134,22 @@ def preview(df: DataFrame, order: Sequence[str] | str, n: int = 20) -> DataFrame
     """The first ``n`` rows in a fixed order (a top-k, planned as TakeOrderedAndProject)."""
     orders = [order] if isinstance(order, str) else list(order)
     return df.orderBy(*orders).limit(n)
+
+
+def carry_forward(df: DataFrame, key: str, order: str, value: str, present: str) -> DataFrame:
+    """Rows where ``present`` is false take ``value`` from the nearest earlier row where it is true.
+
+    Rows are ordered by ``order`` within ``key``; a row with ``present`` keeps
+    its own value (even NULL); with no earlier such row the value is NULL.
+    """
+    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = F.last(F.when(F.col(present), F.struct(F.col(value).alias("v"))), True).over(w)
+    return df.withColumn(value, F.when(F.col(present), F.col(value)).otherwise(earlier.getField("v")))
+
+
+def lookup(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Rows whose ``key`` equals ``value``; the value is bound as a literal, never query text.
+
+    On a table partitioned or sorted by ``key`` this reads only the matching part.
+    """
+    return df.filter(F.col(key) == F.lit(value))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platelens.functions.html import PageSelectors, extract_fields
+from platelens.operators.aggregate import carry_forward, first_n_per_group, first_occurrence
 from platelens.functions.text import form_encode
 
 SEARCH_URL_PREFIX = "https://recipes.example.com/search/results/?wt="
@@ -123,18 +124,23 @@ def link_checks(links: DataFrame, literal: bool = False, min_length: int = 50,
     })
 
 
+def link_filter(links: DataFrame, literal: bool = False, longer_than: int = 50,
+                exclude: str = "video") -> DataFrame:
+    """Keep usable links: longer than ``longer_than``, without ``exclude``, naming the label."""
+    checked = link_checks(links, literal, longer_than, exclude)
+    return checked.filter(~F.col("_short") & ~F.col("_excluded") & ~F.col("_no_label")) \
+        .drop("_short", "_excluded", "_no_label")
+
+
 def candidate_links(links: DataFrame, literal: bool = False, n: int = 10) -> DataFrame:
     """Per label, the first ``n`` distinct usable links: ``(label, pos 1..n, href)``.
 
     ``links`` holds ``(label, pos, href)``, one search page per label. Repeats
     are dropped keeping the first position; the cut to ``n`` comes last.
     """
-    checked = link_checks(links, literal)
-    usable = checked.filter(~F.col("_short") & ~F.col("_excluded") & ~F.col("_no_label"))
-    first = usable.groupBy("label", "href").agg(F.min("pos").alias("first_pos"))
-    w = Window.partitionBy("label").orderBy("first_pos")
-    return (first.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= n)
-            .select("label", "pos", "href"))
+    first = first_occurrence(link_filter(links, literal), ["label", "href"], "pos")
+    return first_n_per_group(first, "label", "pos", n, out="rank").select(
+        "label", F.col("rank").alias("pos"), "href")
 
 
 def carry_forward_image(df: DataFrame, key: str = "label", order: str = "pos") -> DataFrame:
@@ -143,10 +149,7 @@ def carry_forward_image(df: DataFrame, key: str = "label", order: str = "pos") -
     The literal mode of the card job; rows are one label's links, so the
     window is small.
     """
-    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    previous = F.last(F.when(F.col("has_section"), F.struct(F.col("image").alias("image"))), True).over(w)
-    return df.withColumn("image", F.when(F.col("has_section"), F.col("image"))
-                         .otherwise(previous.getField("image")))
+    return carry_forward(df, key, order, "image", "has_section")
 
 
 def cards_from_candidates(detailed: DataFrame, literal: bool = False, n: int = 5) -> DataFrame:
@@ -161,7 +164,5 @@ def cards_from_candidates(detailed: DataFrame, literal: bool = False, n: int = 5
         complete = detailed.filter(F.col("title").isNotNull())
     else:
         complete = detailed.filter(F.col("title").isNotNull() & F.col("has_section"))
-    w = Window.partitionBy("label").orderBy("pos")
-    return (complete.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
-            .select("label", F.col("rank").cast("int").alias("rank"), "title",
-                    F.col("href").alias("url"), "image"))
+    return first_n_per_group(complete, "label", "pos", n, out="rank").select(
+        "label", F.col("rank").cast("int").alias("rank"), "title", F.col("href").alias("url"), "image")

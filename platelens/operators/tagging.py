@@ -146,3 +146,13 @@ def keyword_filter(df: DataFrame, text_col: str, labels: Sequence[str], lower: b
         tagged = keyword_tag(df, text_col, labels, "_tag", lower=lower)
         return tagged.filter(F.col("_tag") != "").drop("_tag")
     return df.filter(contains_any(text, labels))
+
+
+def keyword_filter_raw(df: DataFrame, text_col: str, labels: Sequence[str]) -> DataFrame:
+    """Keep rows whose text, in its original case, contains a label as typed (case-sensitive)."""
+    return keyword_filter(df, text_col, labels, lower=False)
+
+
+def fold_case(df: DataFrame, text_col: str, out: str | None = None) -> DataFrame:
+    """Lower-case a text column, in place or into ``out`` beside the other columns."""
+    return df.withColumn(out or text_col, F.lower(F.col(text_col)))

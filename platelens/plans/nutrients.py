@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelens.functions.text import plain_float
-from platelens.operators.aggregate import group_profile, preview
+from platelens.operators.aggregate import group_profile, lookup, preview
 from platelens.operators.clean import NUTRIENT_PROJECTION, clean_nutrients, measure_audit, reject_reason
 from platelens.operators.tagging import keyword_filter, keyword_tag
 from platelens.plans.common import VOCABULARY_CTE, load_vocabulary, num_sql, tag_cte
@@ -91,8 +91,7 @@ def tag_food_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_profile(spark: SparkSession, tables_dir: str, label: str = "Pizza") -> DataFrame:
     """The served profile row of one requested label (lower-cased, bound as a value)."""
-    profile = build_nutrient_profile(spark, tables_dir)
-    return profile.filter(F.col("food_item") == F.lit(label.lower()))
+    return lookup(build_nutrient_profile(spark, tables_dir), "food_item", label.lower())
 
 
 def preview_profile(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

@@ -16,9 +16,9 @@ from pyspark.sql import types as T
 
 from platelens.functions.text import strip_whitespace
 from platelens.operators.aggregate import (
-    best_per_group, collect_per_group, distinct_rows, group_profile, surrogate_id,
+    best_per_group, collect_per_group, distinct_rows, group_profile, lookup, surrogate_id,
 )
-from platelens.operators.tagging import contains_any, first_label, keyword_filter, keyword_tag
+from platelens.operators.tagging import contains_any, first_label, keyword_filter_raw, keyword_tag
 from platelens.plans.common import VOCABULARY_CTE, load_raw_labels, load_vocabulary, tag_cte
 from platelens.session import materialize, new_run_dir
 from platelens.sources.tables import read_table
@@ -85,8 +85,7 @@ def write_places(places: DataFrame, path: str, n_labels: int, mode: str = "error
 
 def read_label_places(spark: SparkSession, path: str, label: str) -> DataFrame:
     """The served places of one label; the label is a bound value, never query text."""
-    return spark.read.schema(PLACES_SCHEMA).parquet(path).select(*PLACE_COLUMNS) \
-        .filter(F.col("food_item") == F.lit(label.lower()))
+    return lookup(spark.read.schema(PLACES_SCHEMA).parquet(path).select(*PLACE_COLUMNS), "food_item", label.lower())
 
 
 # --- jobs over a folder of tables ----------------------------------------
@@ -118,8 +117,7 @@ def lookup_places(spark: SparkSession, tables_dir: str, label: str = "Pizza") ->
 def filter_categories_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Business records whose original-case categories contain a label as typed."""
     raw = load_raw_labels(spark, tables_dir, drop_repeats=False)
-    return keyword_filter(read_table(spark, tables_dir, "business_lines"), "categories", raw.labels,
-                          lower=False)
+    return keyword_filter_raw(read_table(spark, tables_dir, "business_lines"), "categories", raw.labels)
 
 
 def tag_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:

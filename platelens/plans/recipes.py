@@ -17,6 +17,7 @@ from platelens.operators.pages import (
     candidate_links, cards_from_candidates, grid_links, label_search_urls, latest_page_ids,
     latest_pages_summary, link_checks, page_facts,
 )
+from platelens.operators.aggregate import first_value_per_group
 from platelens.plans.common import load_vocabulary
 from platelens.session import arrow_batch_rows, broadcast_bounded, materialize, new_run_dir
 from platelens.sources.tables import read_table
@@ -118,7 +119,7 @@ def build_candidate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_first_card_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The URL of each label's first recipe card."""
-    return build_recipe_cards(spark, tables_dir).filter(F.col("rank") == 1).select("label", "url")
+    return first_value_per_group(build_recipe_cards(spark, tables_dir), "label", "rank", "url")
 
 
 def build_card_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
