@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from platelens.session import materialize, new_run_dir
+from platelens.session import arrow_batch_rows, materialize, new_run_dir
 from platelens.sources.tables import read_table
 
 
@@ -157,9 +157,14 @@ def build_photo_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_photo_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label every uploaded photo in batches with the stand-in signature model."""
+    """Label every uploaded photo in batches with the stand-in signature model.
+
+    Labels are written while Arrow batches are bounded, since every row
+    carries a whole photo.
+    """
     files = read_table(spark, tables_dir, "photo_files")
-    return batch_label(files, make_signature_model, "signature")
+    with arrow_batch_rows(spark):
+        return materialize(batch_label(files, make_signature_model, "signature"), new_run_dir(spark, "photo_labels"))
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------

@@ -97,15 +97,21 @@ def build_search_page_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return search_pages(vocab_df, latest, len(vocab)).select("label", "page_id", "fetched_at")
 
 
+def all_page_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts of every successful fetch, parsed once with bounded Arrow batches and written."""
+    crawled = read_table(spark, tables_dir, "crawled_pages")
+    with arrow_batch_rows(spark):
+        return materialize(page_facts(crawled), new_run_dir(spark, "page_facts"))
+
+
 def build_search_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ordered grid links of every successfully crawled page."""
-    return grid_links(page_facts(read_table(spark, tables_dir, "crawled_pages")))
+    return grid_links(all_page_facts(spark, tables_dir))
 
 
 def build_detail_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Title, image-section flag and image of every successfully crawled page."""
-    facts = page_facts(read_table(spark, tables_dir, "crawled_pages"))
-    return facts.select("page_id", "title", "has_section", "image")
+    return all_page_facts(spark, tables_dir).select("page_id", "title", "has_section", "image")
 
 
 def build_candidate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
