@@ -72,13 +72,15 @@ def top_rated_literal(businesses: DataFrame, raw: Sequence[str]) -> DataFrame:
 def write_places(places: DataFrame, path: str, n_labels: int, mode: str = "errorifexists") -> DataFrame:
     """Serve the places table so that reads by ``food_item`` touch only that label.
 
-    Rows are never shuffled by label for the write (a hot label would land in
-    one task); every task writes its own files per label folder.
+    Rows are rebalanced by label before the write: each label's rows go to few
+    tasks, so a label folder gets few files, while adaptive execution splits a
+    hot label over several tasks and merges small ones.
     """
+    balanced = places.hint("rebalance", "food_item").sortWithinPartitions("food_item")
     if n_labels <= PARTITION_BY_LABEL_LIMIT:
-        places.sortWithinPartitions("food_item").write.mode(mode).partitionBy("food_item").parquet(path)
+        balanced.write.mode(mode).partitionBy("food_item").parquet(path)
     else:
-        places.sortWithinPartitions("food_item").write.mode(mode).parquet(path)
+        balanced.write.mode(mode).parquet(path)
     spark = places.sparkSession
     return spark.read.schema(PLACES_SCHEMA).parquet(path).select(*PLACE_COLUMNS)
 

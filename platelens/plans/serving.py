@@ -26,8 +26,8 @@ def write_serving_tables(profile: DataFrame, places: DataFrame, root: str,
     """
     spark = profile.sparkSession
     table_sink(profile, f"{root}/nutrients", mode=mode)
-    table_sink(places.filter(F.col("food_item") != ""), f"{root}/restaurant", mode=mode,
-               partition_by=["food_item"])
+    table_sink(places.filter(F.col("food_item") != "").hint("rebalance", "food_item"), f"{root}/restaurant",
+               mode=mode, partition_by=["food_item"])
     nutrients = spark.read.parquet(f"{root}/nutrients").select(*PROFILE_COLUMNS)
     restaurant = spark.read.schema(PLACES_SCHEMA).parquet(f"{root}/restaurant").select(*PLACE_COLUMNS)
     return (nutrients.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("nutrients").alias("table_name"), "n_rows")

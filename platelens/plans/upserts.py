@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from platelens.operators.aggregate import content_id
+from platelens.operators.aggregate import content_id, group_profile
 from platelens.operators.tagging import keyword_tag
 from platelens.plans.nutrients import PROFILE_COLUMNS, tag_foods
 from platelens.plans.places import PLACE_COLUMNS, PLACE_KEY, PLACES_SCHEMA
@@ -38,7 +38,7 @@ _AVG_NAMES = {"calories": "avg_calorie", "proteins": "avg_proteins", "fat": "avg
 
 def _overwrite_labels(df: DataFrame, path: str) -> None:
     """Replace the label folders present in ``df``; other labels stay as they are."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", "food_item").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("food_item").parquet(path))
 
 
@@ -46,12 +46,11 @@ def _overwrite_labels(df: DataFrame, path: str) -> None:
 
 def profile_state(raw: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Per label: sum and count of each measure, and the calorie range."""
-    tagged = tag_foods(raw, labels).filter(F.col("food_item") != "")
     aggs = []
     for m in MEASURES:
         aggs += [F.sum(F.col(m).cast("double")).alias(f"s_{m}"), F.count(m).alias(f"n_{m}")]
     aggs += [F.max("calories").alias("max_calorie"), F.min("calories").alias("min_calorie")]
-    return tagged.groupBy("food_item").agg(*aggs)
+    return group_profile(tag_foods(raw, labels), "food_item", aggs)
 
 
 def combine_profile_states(states: DataFrame) -> DataFrame:
@@ -108,11 +107,17 @@ _BEST_SCHEMA = T.StructType([T.StructField("food_item", T.StringType()), T.Struc
 
 def _tagged_rated(businesses: DataFrame, labels: Sequence[str]) -> DataFrame:
     b = businesses.select("name", "address", "latitude", "longitude", "stars", "categories")
-    return keyword_tag(b, "categories", labels, "food_item") \
-        .filter((F.col("food_item") != "") & F.col("stars").isNotNull()) \
+    # Untagged rows are dropped by the inner joins with the per-label best
+    # ratings, which never hold the empty tag; a filter on the tag here would
+    # evaluate it a second time.
+    return keyword_tag(b, "categories", labels, "food_item").filter(F.col("stars").isNotNull()) \
         .withColumnRenamed("name", "restaurant_name")
 
 
+def _best_per_label(rated: DataFrame, out: str) -> DataFrame:
+    return group_profile(rated, "food_item", [F.max("stars").alias(out)])
+
+
 def _with_ids(rows: DataFrame) -> DataFrame:
     return rows.select(*PLACE_KEY).distinct().withColumn("id", content_id(PLACE_KEY)).select(*PLACE_COLUMNS)
 
@@ -121,7 +126,7 @@ def build_places_store(businesses: DataFrame, labels: Sequence[str], root: str)
     """Create the places table and the best rating per label from a first batch."""
     spark = businesses.sparkSession
     rated = _tagged_rated(businesses, labels)
-    best = materialize(rated.groupBy("food_item").agg(F.max("stars").alias("best")), f"{root}/staging/best")
+    best = materialize(_best_per_label(rated, "best"), f"{root}/staging/best")
     rows = rated.join(broadcast_bounded(best, len(labels)), "food_item").filter(F.col("stars") == F.col("best"))
     _overwrite_labels(best, f"{root}/best")
     _overwrite_labels(_with_ids(rows), f"{root}/places")
@@ -136,7 +141,7 @@ def merge_places_batch(businesses: DataFrame, labels: Sequence[str], root: str)
     """
     spark = businesses.sparkSession
     rated = _tagged_rated(businesses, labels)
-    batch_best = rated.groupBy("food_item").agg(F.max("stars").alias("batch_best"))
+    batch_best = _best_per_label(rated, "batch_best")
     old_best = spark.read.schema(_BEST_SCHEMA).parquet(f"{root}/best")
     plan = (batch_best.join(old_best, "food_item", "left")
             .filter(F.col("best").isNull() | (F.col("batch_best") >= F.col("best")))
