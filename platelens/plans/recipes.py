@@ -10,6 +10,8 @@ small fact and link rows; label-keyed sides are bounded by the vocabulary
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -183,27 +185,29 @@ def reachable_pages(starts: DataFrame, latest: DataFrame, work_dir: str) -> Data
     """Breadth-first search over links between crawled pages, with no depth limit.
 
     ``starts`` holds the start URLs; ``latest`` the facts (with ``links``) of each
-    URL's page. Each round joins the frontier to the link table and keeps URLs
-    not seen before; both are written out every round, so lineage stays short
-    and a lost executor recomputes one round at most. The loop ends when a
-    round reaches no new URL.
+    URL's page. Each round joins the newest frontier to the link table and
+    keeps URLs not reached before; the frontier is written out, so lineage
+    stays one round deep and a lost executor recomputes one round at most.
+    The reached set is the union of the written frontiers. The loop ends when
+    a round reaches no new URL.
     """
-    spark = latest.sparkSession
     pages = latest.select("url", "page_id")
     edges = latest.select(F.col("url").alias("src"), F.explode("links").alias("url")).distinct() \
         .join(pages.select("url"), "url")
     edges = materialize(edges, f"{work_dir}/edges")
-    visited = materialize(starts.select("url").distinct().withColumn("hops", F.lit(0)), f"{work_dir}/hops_0")
-    frontier = visited
+    frontier = materialize(starts.select("url").distinct().withColumn("hops", F.lit(0)), f"{work_dir}/hops_0")
+    rounds = [frontier]
     hop = 0
     while True:
         hop += 1
+        seen = reduce(DataFrame.unionByName, rounds).select("url")
         reached = (frontier.select(F.col("url").alias("src")).join(edges, "src").select("url").distinct()
-                   .join(visited.select("url"), "url", "left_anti").withColumn("hops", F.lit(hop)))
-        frontier = materialize(reached, f"{work_dir}/new_{hop}")
+                   .join(seen, "url", "left_anti").withColumn("hops", F.lit(hop)))
+        frontier = materialize(reached, f"{work_dir}/hops_{hop}")
         if frontier.isEmpty():
             break
-        visited = materialize(visited.unionByName(frontier), f"{work_dir}/hops_{hop}")
+        rounds.append(frontier)
+    visited = reduce(DataFrame.unionByName, rounds)
     return visited.join(pages, "url").select("url", "page_id", F.col("hops").cast("int").alias("hops"))
 
 
