@@ -149,7 +149,7 @@ def calorie_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_0
     )
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the results stated in SQL (DuckDB), for checks ------------------------
 
 _CLEAN_SELECT = ", ".join(
     [f"{num_sql(f'coalesce({src}, ' + repr('0.0') + ')')} AS {dst}" for src, dst in NUTRIENT_PROJECTION])

@@ -167,7 +167,7 @@ def build_photo_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
         return materialize(batch_label(files, make_signature_model, "signature"), new_run_dir(spark, "photo_labels"))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the results stated in SQL (DuckDB), for checks ------------------------
 
 PHOTO_INGEST_SQL = """
 SELECT lower(sha256(content)) AS photo_key, max(octet_length(content)) AS length,

@@ -248,7 +248,7 @@ def business_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         .filter(F.col("n_lines") > 1)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the results stated in SQL (DuckDB), for checks ------------------------
 
 _TAGGED_BUSINESSES = f"""{VOCABULARY_CTE},
 {tag_cte('cat_tags', 'business_lines', 'categories')},

@@ -219,7 +219,7 @@ def build_crawl_reachability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reachable_pages(starts, latest, new_run_dir(spark, "reachability"))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the results stated in SQL (DuckDB), for checks ------------------------
 
 CRAWL_LATEST_PAGES_SQL = """
 SELECT url, arg_max(page_id, (fetched_at, page_id)) FILTER (WHERE status = 200 AND html IS NOT NULL) AS page_id,

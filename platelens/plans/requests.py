@@ -95,7 +95,7 @@ def approx_top_labels(spark: SparkSession, tables_dir: str, share: float = 0.01)
             .select("label", F.col("n").cast("double").alias("est_count")))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the results stated in SQL (DuckDB), for checks ------------------------
 
 _LABEL_SQL = "json_extract_string(response, '$.responses[0].webDetection.webEntities[0].description')"
 

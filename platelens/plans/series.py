@@ -54,7 +54,7 @@ def build_share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     return share_of_total(build_metric_series(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the results stated in SQL (DuckDB), for checks ------------------------
 
 def _series_sql() -> str:
     parts = []

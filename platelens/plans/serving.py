@@ -76,7 +76,7 @@ def build_label_sql_view(spark: SparkSession, tables_dir: str, min_rows: int = 1
     return sql_over_views(spark, LABEL_SUMMARY_SQL, {"min_rows": min_rows}, foods=foods, businesses=businesses)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the results stated in SQL (DuckDB), for checks ------------------------
 
 SERVING_TABLES_WRITE_SQL = f"""
 SELECT 'nutrients' AS table_name, count(*) AS n_rows FROM ({NUTRIENT_PROFILE_SQL})

@@ -40,7 +40,7 @@ def build_untagged_rows_share(spark: SparkSession, tables_dir: str) -> DataFrame
     return foods.unionByName(places)
 
 
-# --- reference SQL (DuckDB) -----------------------------------------------
+# --- the results stated in SQL (DuckDB), for checks ------------------------
 
 VOCABULARY_CLEAN_SQL = f"""
 WITH {VOCABULARY_CTE}
