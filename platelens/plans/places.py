@@ -215,7 +215,12 @@ def build_places_per_label_lists(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def audit_business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records failing each data-quality check (all eight checks, zeros included)."""
+    """Records failing each data-quality check (all eight checks, zeros included).
+
+    One scan and one shuffle: records are first counted per distinct full row
+    (exact repeats collapse map-side), then per id; every check is a count
+    weighted by those row counts, so repeats are counted as often as they occur.
+    """
     b = read_table(spark, tables_dir, "business_lines")
     lat, lon, stars = F.col("latitude"), F.col("longitude"), F.col("stars")
     checks = {
@@ -226,17 +231,19 @@ def audit_business_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
         "zero_coordinates": (lat == 0) & (lon == 0),
         "out_of_range": (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180),
     }
-    wide = b.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(k) for k, c in checks.items()])
-    simple = wide.select(F.explode(F.array(*[
-        F.struct(F.lit(k).alias("check_name"), F.col(k).cast("long").alias("n_rows")) for k in checks
-    ])).alias("r")).select("r.*")
-    per_id = b.groupBy("business_id").agg(F.count(F.lit(1)).alias("n"))
-    repeated_id = per_id.agg(F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long")
-                             .alias("n_rows")).select(F.lit("repeated_id").alias("check_name"), "n_rows")
     per_row = b.groupBy(*b.columns).agg(F.count(F.lit(1)).alias("n"))
-    repeated_row = per_row.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("n_rows")) \
-        .select(F.lit("repeated_row").alias("check_name"), "n_rows")
-    return simple.unionByName(repeated_id).unionByName(repeated_row)
+    flagged = per_row.select("business_id", "n", *[F.coalesce(c, F.lit(False)).alias(k) for k, c in checks.items()])
+    per_id = flagged.groupBy("business_id").agg(
+        F.sum("n").alias("n"), F.sum(F.col("n") - 1).alias("repeats"),
+        *[F.sum(F.when(F.col(k), F.col("n")).otherwise(0)).alias(k) for k in checks])
+    totals = per_id.agg(
+        *[F.sum(k).alias(k) for k in checks],
+        F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated_id"),
+        F.sum("repeats").alias("repeated_row"))
+    names = list(checks) + ["repeated_id", "repeated_row"]
+    return totals.select(F.explode(F.array(*[
+        F.struct(F.lit(k).alias("check_name"), F.coalesce(F.col(k), F.lit(0)).cast("long").alias("n_rows"))
+        for k in names])).alias("r")).select("r.*")
 
 
 def business_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

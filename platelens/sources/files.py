@@ -68,10 +68,12 @@ def json_scan_with_quarantine(spark: SparkSession, path: str, schema: T.StructTy
               .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path))
     (parsed.withColumn("valid", F.col(CORRUPT_COLUMN).isNull())
      .write.partitionBy("valid").parquet(out_path))
-    stored = T.StructType(with_corrupt.fields)
-    rows = spark.read.schema(stored).parquet(f"{out_path}/valid=true").select(*[f.name for f in schema.fields])
-    quarantine = spark.read.schema(stored).parquet(f"{out_path}/valid=false") \
-        .select(F.col(CORRUPT_COLUMN).alias("line"))
+    # Both sides are read from the table root and picked by partition pruning,
+    # so a side with no rows (no folder) reads as empty.
+    stored = T.StructType(with_corrupt.fields + [T.StructField("valid", T.BooleanType())])
+    table = spark.read.schema(stored).parquet(out_path)
+    rows = table.filter(F.col("valid")).select(*[f.name for f in schema.fields])
+    quarantine = table.filter(~F.col("valid")).select(F.col(CORRUPT_COLUMN).alias("line"))
     return rows, quarantine
 
 
