@@ -48,10 +48,16 @@ def search_page_links(search: DataFrame) -> DataFrame:
 
 
 def candidates_with_pages(links: DataFrame, latest: DataFrame, n_labels: int, literal: bool) -> DataFrame:
-    """Candidate links joined to the facts of their pages (left: uncrawled links keep NULLs)."""
+    """Candidate links with the facts of their pages; uncrawled links keep NULL facts.
+
+    The candidates (at most ten per label) are broadcast into an inner join,
+    so the page facts are streamed, never shuffled; the few matches are then
+    joined back to the candidates to keep the uncrawled ones.
+    """
     cands = candidate_links(links, literal, CANDIDATES_PER_LABEL)
     facts = latest.select(F.col("url").alias("href"), "page_id", "title", "has_section", "image")
-    return broadcast_bounded(cands, n_labels * CANDIDATES_PER_LABEL).join(facts, "href", "left")
+    matched = facts.join(broadcast_bounded(cands, n_labels * CANDIDATES_PER_LABEL), "href")
+    return cands.join(matched, ["label", "pos", "href"], "left")
 
 
 def recipe_cards(vocab: DataFrame, latest: DataFrame, n_labels: int, literal: bool = False) -> DataFrame:

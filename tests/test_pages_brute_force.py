@@ -102,3 +102,48 @@ def test_detail_fields_cover_every_successful_fetch(spark, data_root):
         assert (got[pid].title, got[pid].has_section, got[pid].image) == (f.title, f.has_section, f.image)
     links = recipes.build_search_links(spark, tables).toPandas()
     assert len(links) == sum(len(f.grid_links) for f in expected.values())
+
+
+def brute_links(tables):
+    """Per label with a search page: candidate rows and the rejection counts."""
+    latest = latest_pages(tables)
+    cards = {}
+    for label, *_ in brute_cards(tables, literal=False):
+        cards[label] = cards.get(label, 0) + 1
+    candidates, counts = [], {}
+    for label in vocabulary(tables):
+        page = latest.get(SEARCH.format(enc(label)))
+        if page is None:
+            continue
+        c = dict.fromkeys(["short", "video", "no_label", "repeat", "beyond_10", "uncrawled", "fetched"], 0)
+        seen = []
+        for href in page[1].grid_links:
+            if len(href) <= 50:
+                c["short"] += 1
+            elif "video" in href:
+                c["video"] += 1
+            elif label not in href and label.replace(" ", "-") not in href:
+                c["no_label"] += 1
+            elif href in seen:
+                c["repeat"] += 1
+            else:
+                seen.append(href)
+                if len(seen) > 10:
+                    c["beyond_10"] += 1
+                elif href in latest:
+                    c["fetched"] += 1
+                    candidates.append((label, len(seen), href, latest[href][0]))
+                else:
+                    c["uncrawled"] += 1
+                    candidates.append((label, len(seen), href, None))
+        counts[label] = (len(page[1].grid_links), *c.values(), cards.get(label, 0))
+    return sorted(candidates, key=repr), counts
+
+
+def test_candidates_and_rejections_match_brute_force(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    candidates, counts = brute_links(tables)
+    got = sorted((tuple(r) for r in recipes.build_candidate_links(spark, tables).collect()), key=repr)
+    assert got == candidates
+    rows = recipes.build_link_rejection_counts(spark, tables).collect()
+    assert {r.label: tuple(r)[1:] for r in rows} == counts
