@@ -54,12 +54,13 @@ def nutrient_profile(raw: DataFrame, labels: Sequence[str]) -> DataFrame:
 
 
 def write_profile(profile: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write the profile table sorted by ``food_item`` and read it back.
+    """Write the profile table sorted by ``food_item`` within each file and read it back.
 
-    The table holds one row per label, so it is small; sorting by the key
-    makes lookups skip files and row groups by their min/max statistics.
+    The table holds at most one row per label, so it is small; sorted files
+    let lookups skip row groups by their min/max statistics. No global sort
+    (and so no sampling job) is needed for that.
     """
-    return materialize(profile.orderBy("food_item"), path, mode)
+    return materialize(profile.sortWithinPartitions("food_item"), path, mode)
 
 
 # --- jobs over a folder of tables ----------------------------------------

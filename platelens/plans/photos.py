@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platelens.session import arrow_batch_rows, materialize, new_run_dir
+from platelens.sources.files import read_photo_files
 from platelens.sources.tables import read_table
 
 
@@ -140,6 +141,11 @@ def build_photo_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest_photos(files, new_run_dir(spark, "photo_store"))
 
 
+def ingest_photo_folder(spark: SparkSession, folder: str, store_path: str, glob: str | None = None) -> DataFrame:
+    """Ingest image files from a folder (read with the ``binaryFile`` source) into the store."""
+    return ingest_photos(read_photo_files(spark, folder, glob), store_path)
+
+
 def build_photo_content_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every uploaded file's kind by its bytes, and whether its recorded length is right."""
     files = read_table(spark, tables_dir, "photo_files")

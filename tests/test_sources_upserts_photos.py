@@ -144,3 +144,6 @@ def test_read_photo_files(spark, scratch):
     df = read_photo_files(spark, scratch, "*.jpg")
     assert df.columns == ["path", "modificationTime", "length", "content"]
     assert photos.ingest_photos(df, f"{scratch}/store").first().length == 10
+    again = photos.ingest_photo_folder(spark, scratch, f"{scratch}/store", "*.jpg")
+    assert again.first().n_files == 1
+    assert spark.read.parquet(f"{scratch}/store").count() == 1
