@@ -16,16 +16,19 @@ from platelens.sources.tables import read_table
 def load_vocabulary(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Vocabulary]:
     """The cleaned vocabulary of ``tables_dir`` as a frame and as a driver-side list.
 
-    Fails when no label remains.
+    The label file is configuration that is collected anyway (behind the size
+    check of :meth:`Vocabulary.collect`), so it is read into one partition:
+    cleaning, de-duplication and ranking then need no shuffle and the whole
+    load is a single job. Fails when no label remains.
     """
-    vocab_df = clean_vocabulary(read_table(spark, tables_dir, "food_labels"))
+    vocab_df = clean_vocabulary(read_table(spark, tables_dir, "food_labels").coalesce(1))
     vocab = Vocabulary.collect(vocab_df)
     return vocab.frame(spark), vocab
 
 
 def load_raw_labels(spark: SparkSession, tables_dir: str, drop_repeats: bool = True) -> Vocabulary:
-    """Labels exactly as typed (literal mode), as a driver-side list."""
-    return Vocabulary.collect(raw_labels(read_table(spark, tables_dir, "food_labels"),
+    """Labels exactly as typed (literal mode), as a driver-side list, in one job."""
+    return Vocabulary.collect(raw_labels(read_table(spark, tables_dir, "food_labels").coalesce(1),
                                          drop_repeats=drop_repeats))
 
 
