@@ -47,23 +47,28 @@ def search_page_links(search: DataFrame) -> DataFrame:
         .select("label", F.col("pos").cast("int").alias("pos"), "href")
 
 
-def candidates_with_pages(links: DataFrame, latest: DataFrame, n_labels: int, literal: bool) -> DataFrame:
-    """Candidate links with the facts of their pages; uncrawled links keep NULL facts.
+def candidates_with_pages(links: DataFrame, latest: DataFrame, n_labels: int, literal: bool,
+                          keep_uncrawled: bool = False) -> DataFrame:
+    """Candidate links with the facts of their pages.
 
     The candidates (at most ten per label) are broadcast into an inner join,
-    so the page facts are streamed, never shuffled; the few matches are then
-    joined back to the candidates to keep the uncrawled ones.
+    so the page facts are streamed, never shuffled. With ``keep_uncrawled``
+    the matches (as bounded as the candidates) are broadcast back into the
+    candidates, so uncrawled links stay with NULL facts.
     """
+    bound = n_labels * CANDIDATES_PER_LABEL
     cands = candidate_links(links, literal, CANDIDATES_PER_LABEL)
     facts = latest.select(F.col("url").alias("href"), "page_id", "title", "has_section", "image")
-    matched = facts.join(broadcast_bounded(cands, n_labels * CANDIDATES_PER_LABEL), "href")
-    return cands.join(matched, ["label", "pos", "href"], "left")
+    matched = facts.join(broadcast_bounded(cands, bound), "href")
+    if not keep_uncrawled:
+        return matched
+    return cands.join(broadcast_bounded(matched, bound), ["label", "pos", "href"], "left")
 
 
 def recipe_cards(vocab: DataFrame, latest: DataFrame, n_labels: int, literal: bool = False) -> DataFrame:
     """Up to five ``(label, rank, title, url, image)`` cards per label."""
     links = search_page_links(search_pages(vocab, latest, n_labels))
-    detailed = candidates_with_pages(links, latest, n_labels, literal).filter(F.col("page_id").isNotNull())
+    detailed = candidates_with_pages(links, latest, n_labels, literal)
     return cards_from_candidates(detailed, literal, CARDS_PER_LABEL)
 
 
@@ -127,7 +132,7 @@ def build_candidate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     vocab_df, vocab = load_vocabulary(spark, tables_dir)
     latest = crawl_index(spark, tables_dir)
     links = search_page_links(search_pages(vocab_df, latest, len(vocab)))
-    return candidates_with_pages(links, latest, len(vocab), literal=False) \
+    return candidates_with_pages(links, latest, len(vocab), literal=False, keep_uncrawled=True) \
         .select("label", "pos", "href", "page_id")
 
 
@@ -142,7 +147,7 @@ def build_card_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = crawl_index(spark, tables_dir)
     search = materialize(search_pages(vocab_df, latest, len(vocab)), new_run_dir(spark, "search_pages"))
     links = search_page_links(search)
-    detailed = candidates_with_pages(links, latest, len(vocab), False).filter(F.col("page_id").isNotNull())
+    detailed = candidates_with_pages(links, latest, len(vocab), False)
     counts = cards_from_candidates(detailed, False, CARDS_PER_LABEL).groupBy("label") \
         .agg(F.count(F.lit(1)).alias("n_cards"))
     has_page = search.select("label", F.lit(True).alias("has_search_page"))
@@ -178,8 +183,7 @@ def build_link_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFra
     counts = classified.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_links"),
         *[F.count_if(F.col("rule") == r).alias(f"n_{r}") for r in rules])
-    detailed = candidates_with_pages(search_page_links(search), latest, len(vocab), False) \
-        .filter(F.col("page_id").isNotNull())
+    detailed = candidates_with_pages(search_page_links(search), latest, len(vocab), False)
     n_cards = cards_from_candidates(detailed, False, CARDS_PER_LABEL).groupBy("label") \
         .agg(F.count(F.lit(1)).alias("n_cards"))
     return (search.select("label").join(counts, "label", "left").join(n_cards, "label", "left")
