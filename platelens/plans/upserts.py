@@ -70,12 +70,24 @@ def profile_from_state(state: DataFrame) -> DataFrame:
     return state.select("food_item", *[cols[c].alias(c) for c in PROFILE_COLUMNS[1:]])
 
 
+# Label folders are read with declared schemas: partition values are never
+# type-inferred, so a label such as "007" stays the text "007".
+STATE_SCHEMA = T.StructType(
+    [T.StructField("food_item", T.StringType())]
+    + [f for m in MEASURES for f in (T.StructField(f"s_{m}", T.DoubleType()), T.StructField(f"n_{m}", T.LongType()))]
+    + [T.StructField("max_calorie", T.FloatType()), T.StructField("min_calorie", T.FloatType())])
+
+
+def read_state(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state")
+
+
 def build_profile_store(raw: DataFrame, labels: Sequence[str], root: str) -> DataFrame:
     """Create the profile table and its state from a first batch."""
-    state = materialize(profile_state(raw, labels), f"{root}/staging/initial")
-    _overwrite_labels(state, f"{root}/state")
-    _overwrite_labels(profile_from_state(state), f"{root}/profile")
-    return read_profile(raw.sparkSession, root)
+    spark = raw.sparkSession
+    _overwrite_labels(profile_state(raw, labels), f"{root}/state")
+    _overwrite_labels(profile_from_state(read_state(spark, root)), f"{root}/profile")
+    return read_profile(spark, root)
 
 
 def merge_profile_batch(raw: DataFrame, labels: Sequence[str], root: str) -> DataFrame:
@@ -83,7 +95,7 @@ def merge_profile_batch(raw: DataFrame, labels: Sequence[str], root: str) -> Dat
     spark = raw.sparkSession
     batch = profile_state(raw, labels)
     touched = batch.select("food_item")
-    old = spark.read.parquet(f"{root}/state").join(broadcast_bounded(touched, len(labels)), "food_item")
+    old = read_state(spark, root).join(broadcast_bounded(touched, len(labels)), "food_item")
     merged = materialize(combine_profile_states(old.unionByName(batch)), new_run_dir(spark, "profile_merge"))
     _overwrite_labels(merged, f"{root}/state")
     _overwrite_labels(profile_from_state(merged), f"{root}/profile")

@@ -14,7 +14,7 @@ from platelens.plans.serving import build_label_sql_view, sql_over_views, write_
 from platelens.plans.upserts import build_places_store, build_profile_store, merge_places_batch, merge_profile_batch
 from platelens.sources.files import csv_scan, json_scan_with_quarantine, read_photo_files, vocabulary_scan
 from platelens.sources.sinks import table_sink
-from platelens.sources.tables import BUSINESS_LINES, read_table
+from platelens.sources.tables import BUSINESS_LINES, NUTRIENT_ROWS, read_table
 
 
 def test_csv_scan_reads_text_with_quotes_and_line_breaks(spark, scratch):
@@ -147,3 +147,12 @@ def test_read_photo_files(spark, scratch):
     again = photos.ingest_photo_folder(spark, scratch, f"{scratch}/store", "*.jpg")
     assert again.first().n_files == 1
     assert spark.read.parquet(f"{scratch}/store").count() == 1
+
+
+def test_numeric_looking_labels_survive_merges(spark, scratch):
+    rows = [("1", "007 special", "100", "1"), ("2", "plain 007", "300", "3")]
+    full = [(i, n, c, p, *["1"] * 10, None) for i, n, c, p in rows]
+    df = spark.createDataFrame(full, NUTRIENT_ROWS)
+    build_profile_store(df.limit(1), ["007"], scratch)
+    merged = merge_profile_batch(df.filter("id = '2'"), ["007"], scratch).collect()
+    assert [(r.food_item, r.avg_calorie) for r in merged] == [("007", 200.0)]
