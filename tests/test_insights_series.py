@@ -10,11 +10,12 @@ from conftest import duckdb_frame
 from frames import assert_same_rows
 from platelens.functions.annotations import annotation_request, top_label
 from platelens.operators.enrich import INSIGHT_COLUMNS, enrich_requests, insights_document, labelled_requests
-from platelens.plans import insights, requests, series
+from platelens.plans import insights, nutrients, requests, series
 from platelens.plans.series import metric_series, share_of_total
 
 T0 = datetime.datetime(2026, 5, 1, 12, 0, tzinfo=datetime.timezone.utc)
 
+# Made-up annotation replies for the test, including broken ones.
 REPLIES = [
     (1, '{"responses":[{"webDetection":{"webEntities":[{"description":"Pizza"},{"description":"Cheese"}]}}]}'),
     (2, '{"responses":[{"webDetection":{"webEntities":[{"description":"sushi"}]}}]}'),
@@ -161,3 +162,19 @@ def test_metric_series_layout(spark):
     calorie = [(r.ord, r.metric, r.value) for r in rows if r.series == "calorie"]
     assert calorie == [(1, "max_calorie", 3.0), (2, "min_calorie", 0.5), (3, "avg_calorie", 1.5)]
     assert [r.value for r in rows if r.metric in ("potassium", "saturated_fat")] == [None, None]
+
+
+def test_calorie_quantiles_within_rank_tolerance(spark, sf01):
+    import math
+    values = duckdb_frame(nutrients.CALORIE_QUANTILE_VALUES_SQL, sf01).dropna()
+    got = nutrients.calorie_quantiles(spark, sf01).toPandas().set_index("food_item")
+    assert set(got.index) == set(values.food_item)
+    for label, group in values.groupby("food_item"):
+        ordered = sorted(group.c)
+        n = len(ordered)
+        assert got.loc[label, "n_values"] == n
+        for q, col in ((0.5, "p50"), (0.9, "p90")):
+            v = got.loc[label, col]
+            ranks = [i + 1 for i, x in enumerate(ordered) if abs(x - v) <= 1e-4 * max(1.0, abs(x))]
+            target = math.ceil(q * n)
+            assert ranks and min(abs(r - target) for r in ranks) <= max(0.01 * n, 0), (label, q, v)

@@ -140,7 +140,7 @@ def test_photo_jobs(spark, sf01, scratch):
 
 def test_read_photo_files(spark, scratch):
     with open(f"{scratch}/a.jpg", "wb") as f:
-        f.write(b"\xff\xd8\xff\xe0data\xff\xd9")
+        f.write(b"\xff\xd8\xff\xe0data\xff\xd9")  # made-up bytes with a JPEG signature, for the test
     df = read_photo_files(spark, scratch, "*.jpg")
     assert df.columns == ["path", "modificationTime", "length", "content"]
     assert photos.ingest_photos(df, f"{scratch}/store").first().length == 10
