@@ -63,12 +63,6 @@ def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     return df
 
 
-def broadcast_if_counted_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast a materialized table after counting it; count is cheap on Parquet."""
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
-
-
 # Rows per Arrow batch for Python steps over large values (HTML pages, photos).
 LARGE_VALUE_BATCH_ROWS = 256
 

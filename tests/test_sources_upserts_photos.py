@@ -12,7 +12,9 @@ from platelens.plans import nutrients, photos, places
 from platelens.plans.common import load_vocabulary
 from platelens.plans.serving import build_label_sql_view, sql_over_views, write_serving_tables
 from platelens.plans.upserts import build_places_store, build_profile_store, merge_places_batch, merge_profile_batch
-from platelens.sources.files import csv_scan, json_scan_with_quarantine, read_photo_files, vocabulary_scan
+from platelens.sources.files import (
+    csv_scan, json_scan, json_scan_with_quarantine, read_photo_files, vocabulary_scan,
+)
 from platelens.sources.sinks import table_sink
 from platelens.sources.tables import BUSINESS_LINES, NUTRIENT_ROWS, read_table
 
@@ -43,6 +45,15 @@ def test_json_quarantine(spark, scratch):
     assert [r.line for r in quarantine.collect()] == ['{"business_id":"b","na']
 
 
+def test_json_scan_uses_the_declared_schema(spark, scratch):
+    path = f"{scratch}/lines.json"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write('{"business_id":"a","stars":4,"review_count":7,"latitude":1}\n{"business_id":"b"}\n')
+    df = json_scan(spark, path, BUSINESS_LINES)
+    assert df.schema == BUSINESS_LINES
+    assert sorted((r.business_id, r.stars, r.review_count) for r in df.collect()) == [("a", 4.0, 7), ("b", None, None)]
+
+
 def test_vocabulary_scan_keeps_line_order(spark, scratch):
     path = f"{scratch}/labels.txt"
     with open(path, "w", encoding="utf-8") as f:
