@@ -41,10 +41,13 @@ def successful_fetches(crawled: DataFrame) -> DataFrame:
 def page_facts(crawled: DataFrame, selectors: PageSelectors = PageSelectors()) -> DataFrame:
     """Parse every successful fetch once into title, image section, image and links.
 
-    Runs as Arrow batches in the scan's own tasks (no shuffle before it). Size
-    Arrow batches for large pages with ``spark.sql.execution.arrow.maxBytesPerBatch``.
+    Runs as Arrow batches in the scan's own tasks (no shuffle before it).
     """
-    pages = successful_fetches(crawled).select("page_id", "url", "fetched_at", "html")
+    return parse_pages(successful_fetches(crawled).select("page_id", "url", "fetched_at", "html"), selectors)
+
+
+def parse_pages(pages: DataFrame, selectors: PageSelectors = PageSelectors()) -> DataFrame:
+    """Parse ``(page_id, url, fetched_at, html)`` rows into page facts, one pass per page."""
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

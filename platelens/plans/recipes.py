@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from platelens.operators.pages import (
     candidate_links, cards_from_candidates, grid_links, label_search_urls, latest_page_ids,
-    latest_pages_summary, link_checks, page_facts,
+    latest_pages_summary, link_checks, page_facts, parse_pages, successful_fetches,
 )
 from platelens.operators.aggregate import first_value_per_group
 from platelens.plans.common import load_vocabulary
@@ -29,46 +29,97 @@ CARDS_PER_LABEL = 5
 
 
 def crawl_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Facts of each URL's latest successful fetch, parsed once and written for reuse."""
+    """Facts of every URL's latest successful fetch, parsed once and written.
+
+    This parses the whole crawl; it serves jobs whose answer covers every page
+    (reachability). Card jobs parse only the pages they need
+    (:func:`wanted_page_facts`).
+    """
     crawled = read_table(spark, tables_dir, "crawled_pages")
     with arrow_batch_rows(spark):
         return materialize(latest_page_ids(page_facts(crawled)), new_run_dir(spark, "crawl_index"))
 
 
+def wanted_page_facts(crawled: DataFrame, urls: DataFrame, bound: int, name: str) -> DataFrame:
+    """Facts of the latest successful fetch of each URL in ``urls`` (at most ``bound`` URLs).
+
+    Fetches are picked in the JVM by a broadcast join on the URL, the latest
+    fetch per URL is kept, and only those pages are parsed in Python: the
+    card jobs parse about eleven pages per label, not the whole crawl.
+    """
+    spark = crawled.sparkSession
+    fetches = (successful_fetches(crawled).select("page_id", "url", "fetched_at", "html")
+               .join(broadcast_bounded(urls.select("url").distinct(), bound), "url"))
+    with arrow_batch_rows(spark):
+        return materialize(parse_pages(latest_page_ids(fetches)), new_run_dir(spark, name))
+
+
 def search_pages(vocab: DataFrame, latest: DataFrame, n_labels: int) -> DataFrame:
     """``(label, page_id, fetched_at, grid_links)`` for labels whose search URL has a page."""
     urls = broadcast_bounded(label_search_urls(vocab), n_labels)
     return latest.join(urls, "url").select("label", "page_id", "fetched_at", "grid_links")
 
 
+def crawled_search_pages(crawled: DataFrame, vocab: DataFrame, n_labels: int) -> DataFrame:
+    """Each label's search page, parsing only the search pages of the vocabulary."""
+    facts = wanted_page_facts(crawled, label_search_urls(vocab), n_labels, "search_facts")
+    return search_pages(vocab, facts, n_labels)
+
+
 def search_page_links(search: DataFrame) -> DataFrame:
     """``(label, pos, href)``: the grid links of each label's search page."""
     return search.select("label", F.posexplode("grid_links").alias("pos", "href")) \
         .select("label", F.col("pos").cast("int").alias("pos"), "href")
 
 
-def candidates_with_pages(links: DataFrame, latest: DataFrame, n_labels: int, literal: bool,
-                          keep_uncrawled: bool = False) -> DataFrame:
+def with_pages(cands: DataFrame, facts: DataFrame, bound: int, keep_uncrawled: bool = False) -> DataFrame:
     """Candidate links with the facts of their pages.
 
-    The candidates (at most ten per label) are broadcast into an inner join,
-    so the page facts are streamed, never shuffled. With ``keep_uncrawled``
-    the matches (as bounded as the candidates) are broadcast back into the
+    The candidates (at most ``bound``) are broadcast into an inner join, so the
+    page facts are streamed, never shuffled. With ``keep_uncrawled`` the
+    matches (as bounded as the candidates) are broadcast back into the
     candidates, so uncrawled links stay with NULL facts.
     """
-    bound = n_labels * CANDIDATES_PER_LABEL
-    cands = candidate_links(links, literal, CANDIDATES_PER_LABEL)
-    facts = latest.select(F.col("url").alias("href"), "page_id", "title", "has_section", "image")
-    matched = facts.join(broadcast_bounded(cands, bound), "href")
+    pages = facts.select(F.col("url").alias("href"), "page_id", "title", "has_section", "image")
+    matched = pages.join(broadcast_bounded(cands, bound), "href")
     if not keep_uncrawled:
         return matched
     return cands.join(broadcast_bounded(matched, bound), ["label", "pos", "href"], "left")
 
 
+def candidates_with_pages(links: DataFrame, latest: DataFrame, n_labels: int, literal: bool,
+                          keep_uncrawled: bool = False) -> DataFrame:
+    """Candidate links of ``links`` joined to the facts in ``latest`` (see :func:`with_pages`)."""
+    cands = candidate_links(links, literal, CANDIDATES_PER_LABEL)
+    return with_pages(cands, latest, n_labels * CANDIDATES_PER_LABEL, keep_uncrawled)
+
+
 def recipe_cards(vocab: DataFrame, latest: DataFrame, n_labels: int, literal: bool = False) -> DataFrame:
-    """Up to five ``(label, rank, title, url, image)`` cards per label."""
+    """Up to five ``(label, rank, title, url, image)`` cards per label, from parsed page facts."""
     links = search_page_links(search_pages(vocab, latest, n_labels))
-    detailed = candidates_with_pages(links, latest, n_labels, literal)
+    return cards_from_candidates(candidates_with_pages(links, latest, n_labels, literal), literal, CARDS_PER_LABEL)
+
+
+def crawled_candidates(crawled: DataFrame, vocab: DataFrame, n_labels: int,
+                       literal: bool) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Search pages, candidate links and the facts of the candidates' pages, from the raw crawl.
+
+    Two targeted passes: the vocabulary's search pages first, then the pages
+    their candidate links point to. Each result is written once.
+    """
+    spark = crawled.sparkSession
+    search = crawled_search_pages(crawled, vocab, n_labels)
+    cands = materialize(candidate_links(search_page_links(search), literal, CANDIDATES_PER_LABEL),
+                        new_run_dir(spark, "candidates"))
+    facts = wanted_page_facts(crawled, cands.select(F.col("href").alias("url")),
+                              n_labels * CANDIDATES_PER_LABEL, "candidate_facts")
+    return search, cands, facts
+
+
+def recipe_cards_from_crawl(crawled: DataFrame, vocab: DataFrame, n_labels: int, literal: bool = False) -> DataFrame:
+    """Up to five cards per label, parsing only the pages the cards can come from."""
+    _, cands, facts = crawled_candidates(crawled, vocab, n_labels, literal)
+    detailed = with_pages(cands, facts, n_labels * CANDIDATES_PER_LABEL)
     return cards_from_candidates(detailed, literal, CARDS_PER_LABEL)
 
 
@@ -76,8 +127,8 @@ def recipe_cards(vocab: DataFrame, latest: DataFrame, n_labels: int, literal: bo
 
 def _cards_job(spark: SparkSession, tables_dir: str, literal: bool) -> DataFrame:
     vocab_df, vocab = load_vocabulary(spark, tables_dir)
-    latest = crawl_index(spark, tables_dir)
-    cards = recipe_cards(vocab_df, latest, len(vocab), literal)
+    crawled = read_table(spark, tables_dir, "crawled_pages")
+    cards = recipe_cards_from_crawl(crawled, vocab_df, len(vocab), literal)
     return materialize(cards, new_run_dir(spark, "cards_literal" if literal else "cards"))
 
 
@@ -106,8 +157,8 @@ def build_crawl_latest_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_search_page_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each label, the latest successfully crawled search-results page."""
     vocab_df, vocab = load_vocabulary(spark, tables_dir)
-    latest = crawl_index(spark, tables_dir)
-    return search_pages(vocab_df, latest, len(vocab)).select("label", "page_id", "fetched_at")
+    crawled = read_table(spark, tables_dir, "crawled_pages")
+    return crawled_search_pages(crawled, vocab_df, len(vocab)).select("label", "page_id", "fetched_at")
 
 
 def all_page_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,9 +181,9 @@ def build_detail_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_candidate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per label, the first ten usable links of its search page, with their pages."""
     vocab_df, vocab = load_vocabulary(spark, tables_dir)
-    latest = crawl_index(spark, tables_dir)
-    links = search_page_links(search_pages(vocab_df, latest, len(vocab)))
-    return candidates_with_pages(links, latest, len(vocab), literal=False, keep_uncrawled=True) \
+    crawled = read_table(spark, tables_dir, "crawled_pages")
+    _, cands, facts = crawled_candidates(crawled, vocab_df, len(vocab), literal=False)
+    return with_pages(cands, facts, len(vocab) * CANDIDATES_PER_LABEL, keep_uncrawled=True) \
         .select("label", "pos", "href", "page_id")
 
 
@@ -144,10 +195,9 @@ def build_first_card_url(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_card_shortfall(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labels with fewer than five cards, and whether they have a search page."""
     vocab_df, vocab = load_vocabulary(spark, tables_dir)
-    latest = crawl_index(spark, tables_dir)
-    search = materialize(search_pages(vocab_df, latest, len(vocab)), new_run_dir(spark, "search_pages"))
-    links = search_page_links(search)
-    detailed = candidates_with_pages(links, latest, len(vocab), False)
+    crawled = read_table(spark, tables_dir, "crawled_pages")
+    search, cands, facts = crawled_candidates(crawled, vocab_df, len(vocab), literal=False)
+    detailed = with_pages(cands, facts, len(vocab) * CANDIDATES_PER_LABEL)
     counts = cards_from_candidates(detailed, False, CARDS_PER_LABEL).groupBy("label") \
         .agg(F.count(F.lit(1)).alias("n_cards"))
     has_page = search.select("label", F.lit(True).alias("has_search_page"))
@@ -165,14 +215,15 @@ def build_link_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFra
     no crawled page; the rest were fetched.
     """
     vocab_df, vocab = load_vocabulary(spark, tables_dir)
-    latest = crawl_index(spark, tables_dir)
-    search = materialize(search_pages(vocab_df, latest, len(vocab)), new_run_dir(spark, "search_pages"))
+    crawled = read_table(spark, tables_dir, "crawled_pages")
+    search, cands, facts = crawled_candidates(crawled, vocab_df, len(vocab), literal=False)
+    bound = len(vocab) * CANDIDATES_PER_LABEL
     links = link_checks(search_page_links(search))
     passing = ~F.col("_short") & ~F.col("_excluded") & ~F.col("_no_label")
     first = links.filter(passing).groupBy("label", "href").agg(F.min("pos").alias("first_pos"))
     ranked = first.withColumn("_rank", F.row_number().over(Window.partitionBy("label").orderBy("first_pos")))
-    pages = latest.select(F.col("url").alias("href"), F.lit(True).alias("_crawled"))
-    ranked = ranked.join(pages, "href", "left")
+    crawled_hrefs = facts.select(F.col("url").alias("href"), F.lit(True).alias("_crawled"))
+    ranked = ranked.join(broadcast_bounded(crawled_hrefs, bound), "href", "left")
     classified = links.join(ranked, ["label", "href"], "left").select(
         "label",
         F.when(F.col("_short"), "short").when(F.col("_excluded"), "video")
@@ -183,9 +234,8 @@ def build_link_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFra
     counts = classified.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_links"),
         *[F.count_if(F.col("rule") == r).alias(f"n_{r}") for r in rules])
-    detailed = candidates_with_pages(search_page_links(search), latest, len(vocab), False)
-    n_cards = cards_from_candidates(detailed, False, CARDS_PER_LABEL).groupBy("label") \
-        .agg(F.count(F.lit(1)).alias("n_cards"))
+    n_cards = cards_from_candidates(with_pages(cands, facts, bound), False, CARDS_PER_LABEL) \
+        .groupBy("label").agg(F.count(F.lit(1)).alias("n_cards"))
     return (search.select("label").join(counts, "label", "left").join(n_cards, "label", "left")
             .select("label", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in
                                ["n_links"] + [f"n_{r}" for r in rules] + ["n_cards"]]))

@@ -6,7 +6,7 @@ import pytest
 
 from platelens.functions.html import extract_fields
 from platelens.operators.pages import latest_page_ids, page_facts, search_url
-from platelens.plans.recipes import recipe_cards
+from platelens.plans.recipes import recipe_cards, recipe_cards_from_crawl
 from platelens.sources.tables import CRAWLED_PAGES
 
 SITE = "https://recipes.example.com/recipe/"
@@ -37,8 +37,12 @@ def vocab_frame(spark, labels):
 
 
 def cards_of(spark, pages, labels, literal):
-    latest = latest_page_ids(page_facts(crawl_frame(spark, pages)))
+    """Cards from fully parsed facts; the targeted crawl path must give the same cards."""
+    crawled = crawl_frame(spark, pages)
+    latest = latest_page_ids(page_facts(crawled))
     rows = recipe_cards(vocab_frame(spark, labels), latest, len(labels), literal).orderBy("label", "rank").collect()
+    targeted = recipe_cards_from_crawl(crawled, vocab_frame(spark, labels), len(labels), literal)
+    assert [tuple(r) for r in targeted.orderBy("label", "rank").collect()] == [tuple(r) for r in rows]
     return [(r.rank, r.title, r.image) for r in rows]
 
 
