@@ -3,6 +3,8 @@
 import datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from platelens.functions.html import extract_fields
 from platelens.operators.pages import latest_page_ids, page_facts, search_url
@@ -142,3 +144,20 @@ def test_grid_links_rules():
     assert f.links == ["before", "one?a=1&b=2", "nested", "", "after", "second-grid"]
     assert extract_fields("<p>no grid</p>").grid_links == []
     assert extract_fields(None).title is None
+
+
+fragments = st.sampled_from([
+    '<section id="fixedGridSection">', "</section>", '<a href="x/1">', '<a href="y&amp;2">', "<a>", "</a>",
+    '<h1 class="recipe-summary__h1">', "</h1>", '<section class="ar_recipe_index">', '<img src="i.jpg">',
+    "<img>", "<b>", "</b>", "text", "&amp;", "<br>", "<!-- c -->", "<p", '"', "<", ">", "<script>a<b</script>",
+])
+
+
+@settings(max_examples=200, deadline=None)
+@given(st.lists(fragments, max_size=30).map("".join))
+def test_extractor_never_fails_and_keeps_invariants(html):
+    f = extract_fields(html)
+    it = iter(f.links)
+    assert all(any(link == other for other in it) for link in f.grid_links)
+    assert f.image is None or f.has_section
+    assert f.title is None or f.title != ""
