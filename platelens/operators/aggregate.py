@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platelens.session import broadcast_bounded
+from platelens.session import BROADCAST_ROW_LIMIT, broadcast_bounded
 
 
 def group_profile(df: DataFrame, key: str, aggs: Sequence[Column], skip_empty: bool = True) -> DataFrame:
@@ -33,15 +33,20 @@ def best_per_group(df: DataFrame, keys: Sequence[str], score: str, max_groups: i
 
     Rows with a NULL score never qualify, so a group whose scores are all NULL
     disappears; NULL keys form their own group. The maxima are a partial
-    aggregate joined back on the keys. When ``max_groups`` proves the maxima
-    small they are broadcast, so the large side is never shuffled by group and
-    a hot group cannot overload one task; otherwise adaptive execution chooses
-    (a broadcast from runtime size, or a skew-split shuffle join).
+    aggregate joined back on the keys and the score, so the large side is
+    never shuffled by group and a hot group cannot overload one task.
+
+    When ``max_groups`` proves the maxima small, they are collected (at most
+    ``max_groups`` rows) and broadcast as a local table, and the rows are first
+    filtered to scores that are some group's best. That filter sits below any
+    expensive key expression (a tag), which is then evaluated only for rows
+    that can qualify. Otherwise adaptive execution chooses the join (a
+    broadcast from runtime size, or a skew-split shuffle join).
 
     ``skip_empty`` names a key column whose ``''`` group is dropped. It is
     dropped from the maxima by a count rather than by a filter on the key, so
-    an expensive key expression (a tag) is not evaluated a second time by a
-    filter pushed into the scan; the inner join then drops those rows.
+    an expensive key expression is not evaluated a second time by a filter
+    pushed into the scan; the inner join then drops those rows.
     """
     keys = list(keys)
     rated = df.filter(F.col(score).isNotNull())
@@ -52,12 +57,17 @@ def best_per_group(df: DataFrame, keys: Sequence[str], score: str, max_groups: i
     if skip_empty:
         maxima = maxima.filter(F.col("_kept") > 0)
     maxima = maxima.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)], "_best")
-    if max_groups is not None:
-        maxima = broadcast_bounded(maxima, max_groups)
-    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)]
-    return (rated.join(maxima, cond)
-            .filter(F.col(score) == F.col("_best"))
-            .drop("_best", *[f"_key{i}" for i in range(len(keys))]))
+    if max_groups is not None and max_groups <= BROADCAST_ROW_LIMIT:
+        rows = maxima.limit(max_groups + 1).collect()
+        if len(rows) <= max_groups:
+            spark = df.sparkSession
+            maxima = F.broadcast(spark.createDataFrame(rows, maxima.schema)) if rows else \
+                spark.createDataFrame([], maxima.schema)
+            rated = rated.filter(F.col(score).isin(sorted({r["_best"] for r in rows})))
+        else:
+            maxima = broadcast_bounded(maxima, max_groups)
+    cond = [F.col(k).eqNullSafe(F.col(f"_key{i}")) for i, k in enumerate(keys)] + [F.col(score) == F.col("_best")]
+    return rated.join(maxima, cond).drop("_best", *[f"_key{i}" for i in range(len(keys))])
 
 
 def group_max(df: DataFrame, key: str, score: str, out: str = "max_score") -> DataFrame:
