@@ -36,9 +36,16 @@ _AVG_NAMES = {"calories": "avg_calorie", "proteins": "avg_proteins", "fat": "avg
               "fiber": "avg_fiber", "vitaminc": "avg_vitc"}
 
 
-def _overwrite_labels(df: DataFrame, path: str) -> None:
-    """Replace the label folders present in ``df``; other labels stay as they are."""
-    (df.hint("rebalance", "food_item").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _overwrite_labels(df: DataFrame, path: str, rebalance: bool = False) -> None:
+    """Replace the label folders present in ``df``; other labels stay as they are.
+
+    With ``rebalance`` (for tables that can be large, such as the places) rows
+    are first rebalanced by label so each label folder gets few files; tables
+    with at most one row per label are written as they are.
+    """
+    if rebalance:
+        df = df.hint("rebalance", "food_item")
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("food_item").parquet(path))
 
 
@@ -141,7 +148,7 @@ def build_places_store(businesses: DataFrame, labels: Sequence[str], root: str)
     best = materialize(_best_per_label(rated, "best"), f"{root}/staging/best")
     rows = rated.join(broadcast_bounded(best, len(labels)), "food_item").filter(F.col("stars") == F.col("best"))
     _overwrite_labels(best, f"{root}/best")
-    _overwrite_labels(_with_ids(rows), f"{root}/places")
+    _overwrite_labels(_with_ids(rows), f"{root}/places", rebalance=True)
     return read_places(spark, root)
 
 
@@ -164,7 +171,7 @@ def merge_places_batch(businesses: DataFrame, labels: Sequence[str], root: str)
     new_rows = rated.join(bounded, "food_item").filter(F.col("stars") == F.col("new_best")).select(*PLACE_KEY)
     kept = read_places(spark, root).join(bounded.filter("keep_old"), "food_item").select(*PLACE_KEY)
     merged = materialize(_with_ids(new_rows.unionByName(kept)), new_run_dir(spark, "places_merge"))
-    _overwrite_labels(merged, f"{root}/places")
+    _overwrite_labels(merged, f"{root}/places", rebalance=True)
     _overwrite_labels(plan.select("food_item", F.col("new_best").alias("best")), f"{root}/best")
     return read_places(spark, root)
 
