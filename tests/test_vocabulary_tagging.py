@@ -107,3 +107,19 @@ def test_label_shadowing(spark):
     rows = {r.label: (r.shadowed_by, r.label_priority, r.shadow_priority)
             for r in label_shadowing(vocab).collect()}
     assert rows == {"ice cream": ("ice", 6, 5), "piece": ("pie", 8, 4), "cakes": ("cake", 9, 2)}
+
+
+def test_large_vocabulary_paths_agree(spark, monkeypatch):
+    texts = ["Ice cream cake", "rice bowl", "apple pie", None, "plain", "Cheesecake"]
+    labels = ["pizza", "cake", "cheesecake", "pie", "ice", "ice cream", "apple pie"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    expected_tags = [py_tag(t.lower() if t else t, labels) for t in texts]
+    expected_kept = [i for i, tag in enumerate(expected_tags) if tag]
+    # force the join strategy, then several regex chunks
+    monkeypatch.setattr(tagging, "REGEX_LABEL_LIMIT", 3)
+    assert [r.tag for r in keyword_tag(df, "t", labels, "tag").orderBy("i").collect()] == expected_tags
+    assert [r.i for r in keyword_filter(df, "t", labels).orderBy("i").collect()] == expected_kept
+    monkeypatch.setattr(tagging, "REGEX_LABEL_LIMIT", 4096)
+    monkeypatch.setattr(tagging, "REGEX_CHUNK", 2)
+    assert [r.tag for r in keyword_tag(df, "t", labels, "tag").orderBy("i").collect()] == expected_tags
+    assert [r.i for r in keyword_filter(df, "t", labels).orderBy("i").collect()] == expected_kept
