@@ -150,3 +150,13 @@ SELECT lower(label) AS label, count(*) AS n_requests, count(DISTINCT device_id)
 FROM d WHERE label IS NOT NULL AND lower(label) NOT IN (SELECT label FROM vocab)
 GROUP BY 1
 """
+
+ANNOTATION_ENTITIES_SQL = """WITH d AS (SELECT DISTINCT request_id, response FROM photo_requests WHERE json_valid(response)),
+e AS (SELECT request_id, from_json(json_extract(response, '$.responses[0].webDetection.webEntities'), '["JSON"]') AS ents
+      FROM d WHERE json_type(json_extract(response, '$.responses[0].webDetection.webEntities')) = 'ARRAY')
+SELECT request_id, CAST(i - 1 AS INTEGER) AS pos,
+  json_extract_string(ents[i], '$.entityId') AS entity_id,
+  json_extract_string(ents[i], '$.description') AS description,
+  TRY_CAST(json_extract(ents[i], '$.score') AS DOUBLE) AS score
+FROM e, range(1, len(ents) + 1) AS r(i)
+"""

@@ -112,6 +112,7 @@ def test_photo_insights_row_count_law(spark, sf01):
     (requests.late_arrival_report, requests.LATE_ARRIVAL_REPORT_SQL),
     (requests.request_replays, requests.REQUEST_REPLAYS_SQL),
     (insights.build_annotation_top_label, requests.ANNOTATION_TOP_LABEL_SQL),
+    (insights.build_annotation_entities, requests.ANNOTATION_ENTITIES_SQL),
     (insights.entity_vocabulary_misses, requests.ENTITY_VOCABULARY_MISSES_SQL),
     (series.build_metric_series, series.METRIC_SERIES_SQL),
 ])
