@@ -214,15 +214,16 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     spark = docs.sparkSession
     block = (window + 1) // 2
     buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 60_000)
-    keyed = docs.select(F.col(id_col).alias("given"), F.coalesce(F.col(id_col).cast("bigint"), F.lit(-1 << 63)).alias("id"),
-                        F.coalesce(text_col, F.lit("")).alias("text")) \
-        .withColumn("doc", F.xxhash64("id", "text"))
+    none = -1 << 63
+    keyed = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(none)).alias("id"),
+                        F.coalesce(text_col, F.lit("")).alias("text")).withColumn("doc", F.xxhash64("id", "text"))
     hits = repeated_blocks(keyed, block, buckets).groupBy("doc").agg(F.collect_set("block").alias("blocks"))
     marked = keyed.join(hits.hint("shuffle_hash"), "doc", "left").where("blocks is not null")
     runs = later_windows(marked, window, block).groupBy("doc") \
         .agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+    # Both joins need the same columns of the texts, so Spark shuffles these once.
     joined = keyed.join(runs.hint("shuffle_hash"), "doc", "left") \
-        .select("given", "text", F.col("runs.start").alias("starts"), F.col("runs.n").alias("lengths"))
+        .select("id", "text", F.col("runs.start").alias("starts"), F.col("runs.n").alias("lengths"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,8 +235,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     total.append(len(words))
                     removed.append(len(words) - len(left))
                     kept.append(b" ".join(left).decode())
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
+                ids = part.column(0)
+                yield pa.RecordBatch.from_arrays([pc.if_else(pc.equal(ids, none), None, ids), pa.array(total, pa.int64()), pa.array(removed, pa.int64()),
                                                   pa.array(kept, pa.string())], names=[id_col, "n_words", "n_removed", "kept"])
 
-    return joined.mapInArrow(finish, f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, "
-                                     "n_words bigint, n_removed bigint, kept string")
+    return joined.mapInArrow(finish, f"`{id_col}` bigint, n_words bigint, n_removed bigint, kept string")
