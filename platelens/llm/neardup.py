@@ -7,20 +7,21 @@ Jaccard similarity. Texts that agree in all samples of a band are candidates, an
 those whose similarity, computed from the full sets, reaches the threshold are linked.
 Groups are the connected components of the links.
 
-Copies of one text are reduced to one before that. In a band's small buckets all pairs
-are compared. In a large one, the member that collides most elsewhere is compared with
-all others, then leaves; this goes on while members of the bucket lie in different
-groups, so the work grows with the texts and no pair is given up.
+Copies of one text are reduced to one before that. In each bucket of a band, the members
+that collide most elsewhere are compared with all others, then leave; this goes on while
+members of the bucket lie in different groups. So a large bucket of similar texts needs
+few comparisons, and no pair is given up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from platelens.llm.text import hashed_words, map_texts, rolling, share
 from platelens.session import materialize, new_run_dir
@@ -29,8 +30,10 @@ SHINGLE = 5
 BANDS, ROWS = 12, 3
 #: Word frequencies are counted by hash in so many cells, whatever the size of the corpus.
 CELLS = 1 << 16
-#: Members of a bucket whose pairs are all compared at once.
-SMALL_BUCKET = 40
+#: Members of a bucket that are compared with all others in the first round, and in each later one.
+CENTRES = (6, 60)
+#: Bits of the filter that tells texts with candidates from most others.
+FILTER_BITS = 1 << 24
 
 _TABLE = 1 << 12
 
@@ -103,54 +106,83 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return both / (float(x.sum() + y.sum()) - both) if both else 0.0
 
 
-def sketches(docs: DataFrame, text_col: str, keep: list[str]) -> DataFrame:
-    """Append ``bands``, a text's bucket in each band, and ``sketch``, its weighted shingles.
+def band_keys(shingles: np.ndarray, level: np.ndarray, tables: tuple[np.ndarray, ...]) -> list[int]:
+    """A text's bucket in each band."""
+    band = sample(shingles, level, tables, BANDS * ROWS).reshape(BANDS, ROWS)
+    keys = band[:, 0].copy()
+    for k in range(1, ROWS):
+        keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + band[:, k]
+    return (keys * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)).view(np.int64).tolist()
 
-    Both are empty for a text that stood a few rows before, so copies add little.
-    """
-    rarity = share(docs.sparkSession, word_rarity(docs, text_col))
 
+def _in_bands(tables: tuple[np.ndarray, ...]) -> Callable[[np.ndarray, np.ndarray], list[int]]:
+    return lambda shingles, level: band_keys(shingles, level, tables)
+
+
+def map_shingles(docs: DataFrame, kind: str, rarity: Callable[[], np.ndarray], start: Callable[[], Callable]) -> DataFrame:
+    """Append ``found``, what the function that ``start`` makes returns for a text's weighted shingles.
+
+    ``docs`` has ``text``, a hash of ``words``. The value is null for texts below five words
+    and for one that stood a few rows before, so copies add little.
+    """
     def prepare():
-        rare, tables = rarity(), _draws()
-
-        def one(words: np.ndarray) -> tuple[list[int], bytes]:
-            shingles, level = weighted_shingles(words, rare)
-            if not len(shingles):
-                return [], b""
-            drawn = sample(shingles, level, tables, BANDS * ROWS)
-            band = drawn.reshape(BANDS, ROWS)
-            keys = band[:, 0].copy()
-            for k in range(1, ROWS):
-                keys = (keys ^ (keys >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + band[:, k]
-            keys = keys * np.uint64(BANDS) + np.arange(BANDS, dtype=np.uint64)
-            return keys.view(np.int64).tolist(), shingles.tobytes() + level.tobytes()
+        rare, use = rarity(), start()
 
         def many(texts):
             words, counts = hashed_words(texts, plain=True)
             seen: set[str | None] = set()
             out = []
             for text, n, end in zip(texts, counts, np.cumsum(counts)):
-                out.append(one(words[end - n:end]) if text not in seen else ([], b""))
+                shingles = () if text in seen or n < SHINGLE else weighted_shingles(words[end - n:end], rare)
+                out.append(use(*shingles) if len(shingles) else None)
                 seen.add(text)
-            return list(zip(*out))
+            return [out]
 
         return many
 
-    return map_texts(docs, text_col, {"bands": "array<bigint>", "sketch": "binary"}, prepare, keep)
+    return map_texts(docs, "words", {"found": kind}, prepare, ["id", "text"])
+
+
+def write_sketch(shingles: np.ndarray, level: np.ndarray) -> bytes:
+    """Shingles as differences, bytes of equal weight together, and their levels."""
+    steps = np.diff(shingles, prepend=np.uint32(0)).astype("<u4")
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 4).T).tobytes() + level.tobytes()
 
 
 def read_sketch(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    n = len(data) // 5
-    return np.frombuffer(data, "<u4", n), np.frombuffer(data, np.uint8, n, 4 * n)
+    planes = np.frombuffer(data, np.uint8).reshape(5, -1)
+    return np.cumsum(np.ascontiguousarray(planes[:4].T).view("<u4").ravel(), dtype=np.uint32), planes[4]
+
+
+def sketches_of(members: DataFrame, docs: DataFrame, rarity: Callable[[], np.ndarray]) -> DataFrame:
+    """The weighted shingles (``text``, ``sketch``) of all texts in ``members``, and of some others.
+
+    Texts are told apart by a bit filter of fixed size, so most others cost nothing and the
+    texts themselves are not shuffled.
+    """
+    slot = F.pmod("text", F.lit(FILTER_BITS))
+    rows = members.groupBy((slot / 64).cast("int").alias("at")) \
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(text, {FILTER_BITS}) % 64 as int))")).alias("bits")).collect()
+    bits = np.zeros(FILTER_BITS // 64, np.int64)
+    for r in rows:  # one for each 64 bits at most
+        bits[r["at"]] = r["bits"]
+    wanted = share(docs.sparkSession, bits)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled = wanted()
+        for batch in batches:
+            at = np.mod(batch.column(1).to_numpy(), FILTER_BITS)
+            yield batch.filter(pa.array(filled[at // 64] >> (at % 64) & 1 == 1))
+
+    likely = docs.select("id", "text", "words").mapInArrow(run, docs.select("id", "text", "words").schema)
+    return map_shingles(likely, "binary", rarity, lambda: write_sketch).where("found is not null") \
+        .groupBy("text").agg(F.first("found").alias("sketch"))
 
 
 def similar_pairs(pairs: DataFrame, sketched: DataFrame, threshold: float) -> DataFrame:
     """The pairs of texts (``a``, ``b``) whose weighted Jaccard similarity reaches the threshold."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text")).distinct()
-    known = sketched.where(F.length("sketch") > 0).select("text", "sketch").join(wanted, "text", "left_semi") \
-        .groupBy("text").agg(F.first("sketch").alias("sketch"))
-    both = pairs.join(known.select(F.col("text").alias("a"), F.col("sketch").alias("one")), "a") \
-        .join(known.select(F.col("text").alias("b"), F.col("sketch").alias("other")), "b").select("a", "b", "one", "other")
+    both = pairs.join(sketched.select(F.col("text").alias("a"), F.col("sketch").alias("one")), "a") \
+        .join(sketched.select(F.col("text").alias("b"), F.col("sketch").alias("other")), "b").select("a", "b", "one", "other")
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,34 +211,34 @@ def components(links: DataFrame) -> DataFrame:
         groups = new
 
 
-def group_texts(sketched: DataFrame, threshold: float) -> DataFrame | None:
-    """Groups of similar texts (``text``, ``group``), or None if no two texts are similar."""
-    spark = sketched.sparkSession
-    rows = sketched.select(F.explode("bands").alias("band"), "text").distinct()
+def group_texts(buckets: DataFrame, docs: DataFrame, rarity: Callable[[], np.ndarray], threshold: float) -> DataFrame | None:
+    """Groups of similar texts (``text``, ``group``) from their buckets (``text``, ``band``); None without any bucket of two."""
+    spark = buckets.sparkSession
+    rows = buckets.distinct()
     sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(rows.join(sizes, "band"), new_run_dir(spark, "buckets"))
+    members = materialize(rows.join(sizes, "band").select("band", "text", "size"), new_run_dir(spark, "buckets"))
+    if not members.take(1):
+        return None
+    sketched = materialize(sketches_of(members, docs, rarity), new_run_dir(spark, "sketches"))
+    met = materialize(members.groupBy("text").agg(F.sum("size").alias("met")), new_run_dir(spark, "met"))
+    members = members.select("band", "text", F.col("text").alias("group"), F.lit(1).alias("own"))
     links = groups = None
     while members.take(1):
-        central = members.groupBy("text").agg(F.sum("size").alias("met"))
-        small, large = members.where(F.col("size") <= SMALL_BUCKET), members.where(F.col("size") > SMALL_BUCKET)
-        pairs = small.select("band", F.col("text").alias("a")).join(small.select("band", F.col("text").alias("b")), "band") \
-            .where("a < b").select("a", "b")
-        pivots = large.join(central, "text").groupBy("band").agg(F.max(F.struct("met", "text"))["text"].alias("pivot"))
-        pivots = materialize(pivots, new_run_dir(spark, "pivots"))
-        pairs = pairs.unionAll(large.join(pivots, "band").where("text <> pivot")
-                               .select(F.least("text", "pivot").alias("a"), F.greatest("text", "pivot").alias("b"))).distinct()
-        if groups is not None:
-            name = lambda c: groups.select(F.col("text").alias(c), F.col("group").alias(f"group_{c}"))
-            pairs = pairs.join(name("a"), "a", "left").join(name("b"), "b", "left") \
-                .where(~F.coalesce(F.col("group_a") == F.col("group_b"), F.lit(False))).select("a", "b")
+        # Members of small groups come first: once they are settled, the others often lie in one group.
+        order = Window.partitionBy("band").orderBy("own", F.desc("met"), "text")
+        centres = materialize(members.join(met, "text").withColumn("rank", F.row_number().over(order))
+                              .where(F.col("rank") <= CENTRES[links is not None]).select("band", "text", "group"), new_run_dir(spark, "centres"))
+        pairs = members.join(centres.select("band", F.col("text").alias("centre"), F.col("group").alias("other")), "band") \
+            .where("group <> other").select(F.least("text", "centre").alias("a"), F.greatest("text", "centre").alias("b")).distinct()
         found = materialize(similar_pairs(pairs, sketched, threshold), new_run_dir(spark, "similar"))
         links = found if links is None else links.unionAll(found)
         groups = components(links)
-        rest = large.join(pivots, "band").where("text <> pivot").select("band", "text").join(groups, "text", "left") \
-            .withColumn("group", F.coalesce("group", "text"))
-        open_bands = rest.groupBy("band").agg(F.count("*").alias("size"), F.min("group").alias("low"), F.max("group").alias("high")) \
-            .where("low < high").select("band", "size")
-        members = materialize(rest.select("band", "text").join(open_bands, "band"), new_run_dir(spark, "buckets"))
+        rest = members.select("band", "text").join(centres.select("band", "text"), ["band", "text"], "left_anti") \
+            .join(groups, "text", "left").withColumn("group", F.coalesce("group", "text"))
+        own = rest.groupBy("band", "group").agg(F.count("*").alias("own"))
+        several = own.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+        members = materialize(rest.join(own.join(several, "band"), ["band", "group"]).select("band", "text", "group", "own"),
+                              new_run_dir(spark, "buckets"))
     return groups
 
 
@@ -223,15 +255,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     spark = docs.sparkSession
     keyed = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("words")) \
         .withColumn("text", F.xxhash64("words"))
-    sketched = materialize(sketches(keyed, "words", ["id", "text"]), new_run_dir(spark, "sketches"))
-    groups = group_texts(sketched, threshold)
+    rarity = share(spark, word_rarity(keyed, "words"))
+    banded = materialize(map_shingles(keyed, "array<bigint>", rarity, lambda: _in_bands(_draws())), new_run_dir(spark, "bands"))
+    groups = group_texts(banded.select("text", F.explode("found").alias("band")), keyed, rarity, threshold)
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "text"))
-    texts = sketched.groupBy("text").agg(first.alias("first"), F.count("*").alias("n"))
+    texts = banded.groupBy("text").agg(first.alias("first"), F.count("*").alias("n"))
     if groups is not None:
         texts = texts.join(groups, "text", "left").withColumn("group", F.coalesce("group", "text"))
         whole = texts.groupBy("group").agg(F.min("first").alias("first"), F.sum("n").alias("n"))
         texts = texts.select("text", "group").join(whole, "group").select("text", "first", "n")
-    return sketched.select("id", "text").join(texts, "text").select(
+    return banded.select("id", "text").join(texts, "text").select(
         F.col("id").alias(id_col), F.col("text").alias("text_hash"), F.col("first.id").alias("group"),
         F.col("n").alias("group_size"),
         (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("text") == F.col("first.text"))).alias("kept"))
