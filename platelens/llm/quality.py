@@ -115,8 +115,13 @@ def learn_rules(labelled: DataFrame, label_col: str = "good", max_rules: int = 6
     thresholds = {m: sorted(set(cuts[m] or ())) for m in names}
     if not any(thresholds.values()):
         return []
-    level = [F.struct(F.lit(m).alias("measure"), F.size(F.filter(F.array(*map(F.lit, thresholds[m])), lambda t, v=F.expr(MEASURES[m]): v > t))
-                      .alias("level")) for m in names if thresholds[m]]
+
+    def level_of(measure: str) -> Column:
+        """How many thresholds lie below the value."""
+        value = F.expr(MEASURES[measure])
+        return F.size(F.filter(F.array(*map(F.lit, thresholds[measure])), lambda t: value > t))
+
+    level = [F.struct(F.lit(m).alias("measure"), level_of(m).alias("level")) for m in names if thresholds[m]]
     part = F.pmod(F.xxhash64(*labelled.columns), F.lit(3)) == 0
 
     def counts(rows: DataFrame) -> tuple[int, int]:
