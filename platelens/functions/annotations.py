@@ -31,8 +31,14 @@ def _col(c: str | Column) -> Column:
 
 
 def web_entities(reply: str | Column) -> Column:
-    """The entity list of the first response of a reply, or NULL."""
-    parsed = F.from_json(_col(reply), REPLY_SCHEMA)
+    """The entity list of the first response of a reply, or NULL.
+
+    The text must be one JSON value and nothing else: read as the elements of an
+    array, it must give exactly one.
+    """
+    listed = F.from_json(F.concat(F.lit("["), _col(reply), F.lit("]")), T.ArrayType(REPLY_SCHEMA),
+                         {"allowSingleQuotes": "false"})
+    parsed = F.when(F.size(listed) == 1, F.get(listed, 0))
     first = F.get(parsed.getField("responses"), 0)
     return first.getField("webDetection").getField("webEntities")
 

@@ -61,6 +61,7 @@ class _FieldParser(HTMLParser):
         self.child_tag = ""
         self.child_depth = 0
         self.child_text: list[str] = []
+        self.text: list[str] = []           # pieces of the heading's own first text
 
     # -- helpers ---------------------------------------------------------
     def _depth(self, tag: str) -> int:
@@ -70,7 +71,23 @@ class _FieldParser(HTMLParser):
         self.out.title = text if text else None
         self.heading_state = "done"
 
+    def _end_text(self) -> None:
+        if self.text:
+            self._finish_title("".join(self.text))
+            self.text = []
+
     # -- events ----------------------------------------------------------
+    def handle_comment(self, data):
+        self._end_text()
+
+    def parse_marked_section(self, i, report=1):
+        """Read ``<![...>`` as a comment, as browsers do."""
+        end = self.rawdata.find(">", i + 3)
+        if end < 0:
+            return -1
+        self.handle_comment(self.rawdata[i + 2:end])
+        return end + 1
+
     def handle_starttag(self, tag, attrs_list):
         attrs = dict(attrs_list)
         self._start(tag, attrs)
@@ -89,6 +106,7 @@ class _FieldParser(HTMLParser):
             self._finish_title("".join(self.child_text))
 
     def _start(self, tag, attrs):
+        self._end_text()
         sel = self.sel
         if tag == "a" and "href" in attrs:
             href = attrs["href"] or ""
@@ -117,6 +135,7 @@ class _FieldParser(HTMLParser):
             self.heading_state = "first_child"
 
     def handle_endtag(self, tag):
+        self._end_text()
         sel = self.sel
         if self.heading_state == "first_child" and tag == sel.heading_tag:
             self._finish_title(None)
@@ -137,24 +156,20 @@ class _FieldParser(HTMLParser):
 
     def handle_data(self, data):
         if self.heading_state == "first_child":
-            self._finish_title(data)
+            self.text.append(data)
         elif self.heading_state == "in_child":
             self.child_text.append(data)
 
     def close_all(self) -> PageFields:
         self.close()
+        self._end_text()
         if self.heading_state == "in_child":
             self._finish_title("".join(self.child_text))
         return self.out
 
 
 def extract_fields(html: str | None, sel: PageSelectors = PageSelectors()) -> PageFields:
-    """All fields of one page; a page that breaks the parser keeps what was read."""
+    """All fields of one page."""
     parser = _FieldParser(sel)
-    if html:
-        try:
-            parser.feed(html)
-            return parser.close_all()
-        except Exception:
-            return parser.out
-    return parser.out
+    parser.feed(html or "")
+    return parser.close_all()

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits, then optionally a point and digits.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: str | Column) -> Column:
@@ -23,8 +23,8 @@ def plain_float(c: str | Column) -> Column:
 
 
 def strip_whitespace(c: str | Column) -> Column:
-    """Remove leading and trailing white space (not only the space character)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (any Unicode white space)."""
+    return F.regexp_replace(_col(c), r"(?U)\A\s+|\s+\z", "")
 
 
 def form_encode(c: str | Column) -> Column:

@@ -48,7 +48,9 @@ def ingest_photos(files: DataFrame, store_path: str) -> DataFrame:
         new_run_dir(spark, "photo_summary"))
     try:
         stored = spark.read.parquet(store_path).select("photo_key")
-    except AnalysisException:
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         stored = None
     wanted = summary.select("photo_key", F.col("first_path").alias("path"))
     if stored is not None:

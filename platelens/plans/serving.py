@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +26,11 @@ def write_serving_tables(profile: DataFrame, places: DataFrame, root: str,
     left unchanged; ``'overwrite'`` replaces and ``'append'`` adds.
     """
     spark = profile.sparkSession
+    if mode in ("error", "errorifexists"):  # look at both first, so that a failure leaves nothing behind
+        for name in ("nutrients", "restaurant"):
+            target = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
+            if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
+                raise AnalysisException(f"{root}/{name} exists; choose another save mode to change it")
     table_sink(profile, f"{root}/nutrients", mode=mode)
     table_sink(places.filter(F.col("food_item") != "").hint("rebalance", "food_item"), f"{root}/restaurant",
                mode=mode, partition_by=["food_item"])

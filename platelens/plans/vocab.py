@@ -28,7 +28,7 @@ def tagged_share(df: DataFrame, text_col: str, labels, source: str) -> DataFrame
     tagged = keyword_tag(df.select(text_col), text_col, labels, "_tag")
     return tagged.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("_tag") != "").alias("n_tagged")) \
         .select(F.lit(source).alias("source"), "n_rows", "n_tagged",
-                (F.col("n_tagged") / F.col("n_rows")).alias("tagged_share"))
+                F.try_divide("n_tagged", "n_rows").alias("tagged_share"))
 
 
 def build_untagged_rows_share(spark: SparkSession, tables_dir: str) -> DataFrame:

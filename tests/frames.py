@@ -5,6 +5,8 @@ import datetime
 import numpy as np
 import pandas as pd
 
+TABLES = ["food_labels", "nutrient_rows", "business_lines", "crawled_pages", "photo_requests", "photo_files"]
+
 
 def plain(x):
     if hasattr(x, "asDict"):
@@ -46,3 +48,12 @@ def assert_same_rows(actual, expected, cols=None, rtol=1e-6):
     a = a.sort_values(cols, na_position="first").reset_index(drop=True)
     b = b.sort_values(cols, na_position="first").reset_index(drop=True)
     pd.testing.assert_frame_equal(a, b, check_dtype=False, check_exact=False, rtol=rtol, atol=1e-9)
+
+
+def duckdb_frame(sql, tables_dir):
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
+    return con.execute(sql).df()

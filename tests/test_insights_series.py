@@ -6,8 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duckdb_frame
-from frames import assert_same_rows
+from frames import assert_same_rows, duckdb_frame
 from platelens.functions.annotations import annotation_request, top_label
 from platelens.operators.enrich import INSIGHT_COLUMNS, enrich_requests, insights_document, labelled_requests
 from platelens.plans import insights, nutrients, requests, series

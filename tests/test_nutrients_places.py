@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import duckdb_frame
-from frames import assert_same_rows
+from frames import assert_same_rows, duckdb_frame
 from platelens.functions.text import plain_float
 from platelens.operators.aggregate import best_per_group
 from platelens.plans import nutrients, places

@@ -6,8 +6,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from conftest import duckdb_frame
-from frames import assert_same_rows
+from frames import assert_same_rows, duckdb_frame
 from platelens.plans import nutrients, photos, places
 from platelens.plans.common import load_vocabulary
 from platelens.plans.serving import build_label_sql_view, sql_over_views, write_serving_tables
