@@ -22,7 +22,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
-from platelens.llm.text import map_texts, share
+from platelens.llm.text import map_texts, once_per_worker, share
 
 _SPACE = r"\t-\r \x85\xa0  -     　"
 #: How byte-level tokenizers cut a text before merging: endings, words, numbers, other signs, white space.
@@ -246,9 +246,14 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text", i
     """
     shared = share(docs.sparkSession, tokenizer_json)
 
-    def prepare():
+    def start():
         merges = Merges.read(shared())
-        runs = Runs(lambda new: encode_runs(new, merges), merges.special, "<i4")
+        return Runs(lambda new: encode_runs(new, merges), merges.special, "<i4")
+
+    encoder = once_per_worker(docs.sparkSession, start)  # runs recur from task to task
+
+    def prepare():
+        runs = encoder()
         return lambda texts: [id_lists(runs.texts(texts), "<i4")]
 
     return map_texts(docs, text_col, {ids_col: "array<int>"}, prepare, keep)

@@ -10,7 +10,12 @@ Groups are the connected components of the links.
 Copies of one text are reduced to one before that. In each bucket of a band, the members
 that collide most elsewhere are compared with all others, then leave; this goes on while
 members of the bucket lie in different groups. So a large bucket of similar texts needs
-few comparisons, and no pair is given up.
+few comparisons.
+
+Pairs that cannot reach the threshold are not compared: if texts of weights x and y have
+a similarity of t, they share a weight of t (x + y) / (1 + t). A text shares at most its
+weight without the shingles that no other text has, so its partners have a greatest
+possible weight, its *room*. Edited copies that have drifted apart fall out by that.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ BANDS, ROWS = 12, 3
 #: Word frequencies are counted by hash in so many cells, whatever the size of the corpus.
 CELLS = 1 << 16
 #: Members of a bucket that are compared with all others in the first round, and in each later one.
-CENTRES = (6, 60)
+CENTRES = (6, 500)
 #: Bits of the filter that tells texts with candidates from most others.
 FILTER_BITS = 1 << 24
 
@@ -97,9 +102,12 @@ def sample(shingles: np.ndarray, level: np.ndarray, tables: tuple[np.ndarray, ..
     return out
 
 
+def weigh(level: np.ndarray) -> np.ndarray:
+    return np.exp2((level.astype(np.float64) - 64) / 16)
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity: the sum of the smaller weights over that of the larger ones."""
-    weigh = lambda level: np.exp2((level.astype(np.float64) - 64) / 16)
     _, i, j = np.intersect1d(a[0], b[0], return_indices=True)
     x, y = weigh(a[1]), weigh(b[1])
     both = float(np.minimum(x[i], y[j]).sum())
@@ -116,7 +124,8 @@ def band_keys(shingles: np.ndarray, level: np.ndarray, tables: tuple[np.ndarray,
 
 
 def _in_bands(tables: tuple[np.ndarray, ...]) -> Callable[[np.ndarray, np.ndarray], list[int]]:
-    return lambda shingles, level: band_keys(shingles, level, tables)
+    """A text's weight in thousandths, then its buckets."""
+    return lambda shingles, level: [round(1000 * float(weigh(level).sum())), *band_keys(shingles, level, tables)]
 
 
 def map_shingles(docs: DataFrame, kind: str, rarity: Callable[[], np.ndarray], start: Callable[[], Callable]) -> DataFrame:
@@ -193,6 +202,21 @@ def similar_pairs(pairs: DataFrame, sketched: DataFrame, threshold: float) -> Da
     return both.mapInArrow(verify, "a bigint, b bigint")
 
 
+def own_weight(texts: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The weight of the shingles that only one of the texts has (``text``, ``alone`` in thousandths)."""
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+                shingles, level = read_sketch(data.as_py())
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(level), text, np.int64)), pa.array(shingles.astype(np.int64)),
+                                                  pa.array(1000 * weigh(level))], names=["text", "shingle", "weight"])
+
+    return sketched.join(texts, "text", "left_semi").select("text", "sketch") \
+        .mapInArrow(spread, "text bigint, shingle bigint, weight double") \
+        .groupBy("shingle").agg(F.count("*").alias("n"), F.min("text").alias("text"), F.min("weight").alias("weight")).where("n = 1") \
+        .groupBy("text").agg(F.sum("weight").alias("alone"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """The group of each linked text, named by its smallest member: ``text``, ``group``."""
     spark = links.sparkSession
@@ -212,33 +236,43 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def group_texts(buckets: DataFrame, docs: DataFrame, rarity: Callable[[], np.ndarray], threshold: float) -> DataFrame | None:
-    """Groups of similar texts (``text``, ``group``) from their buckets (``text``, ``band``); None without any bucket of two."""
+    """Groups of similar texts (``text``, ``group``) from their buckets (``text``, ``weight``, ``band``); None without any bucket of two."""
     spark = buckets.sparkSession
     rows = buckets.distinct()
     sizes = rows.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = materialize(rows.join(sizes, "band").select("band", "text", "size"), new_run_dir(spark, "buckets"))
+    members = materialize(rows.join(sizes, "band").select("band", "text", "weight", "size"), new_run_dir(spark, "buckets"))
     if not members.take(1):
         return None
     sketched = materialize(sketches_of(members, docs, rarity), new_run_dir(spark, "sketches"))
     met = materialize(members.groupBy("text").agg(F.sum("size").alias("met")), new_run_dir(spark, "met"))
-    members = members.select("band", "text", F.col("text").alias("group"), F.lit(1).alias("own"))
+    # Rounding makes the room a little larger, never smaller.
+    room = lambda alone: (F.col("weight") - alone) * (1 + 1 / threshold) * 1.0001 - F.col("weight") + 2
+    members = members.select("band", "text", "weight", F.col("text").alias("group"), F.lit(1).alias("own"), room(F.lit(0)).alias("room"))
     links = groups = None
     while members.take(1):
         # Members of small groups come first: once they are settled, the others often lie in one group.
         order = Window.partitionBy("band").orderBy("own", F.desc("met"), "text")
         centres = materialize(members.join(met, "text").withColumn("rank", F.row_number().over(order))
-                              .where(F.col("rank") <= CENTRES[links is not None]).select("band", "text", "group"), new_run_dir(spark, "centres"))
-        pairs = members.join(centres.select("band", F.col("text").alias("centre"), F.col("group").alias("other")), "band") \
-            .where("group <> other").select(F.least("text", "centre").alias("a"), F.greatest("text", "centre").alias("b")).distinct()
+                              .where(F.col("rank") <= CENTRES[links is not None])
+                              .select("band", *[F.col(c).alias(f"centre_{c}") for c in ("text", "weight", "group", "room")]),
+                              new_run_dir(spark, "centres"))
+        fits = (F.col("group") != F.col("centre_group")) & (F.col("weight") <= F.col("centre_room")) & (F.col("centre_weight") <= F.col("room"))
+        pairs = members.join(centres, "band").where(fits) \
+            .select(F.least("text", "centre_text").alias("a"), F.greatest("text", "centre_text").alias("b")).distinct()
         found = materialize(similar_pairs(pairs, sketched, threshold), new_run_dir(spark, "similar"))
         links = found if links is None else links.unionAll(found)
         groups = components(links)
-        rest = members.select("band", "text").join(centres.select("band", "text"), ["band", "text"], "left_anti") \
+        rest = members.select("band", "text", "weight") \
+            .join(centres.select("band", F.col("centre_text").alias("text")), ["band", "text"], "left_anti") \
             .join(groups, "text", "left").withColumn("group", F.coalesce("group", "text"))
         own = rest.groupBy("band", "group").agg(F.count("*").alias("own"))
         several = own.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-        members = materialize(rest.join(own.join(several, "band"), ["band", "group"]).select("band", "text", "group", "own"),
-                              new_run_dir(spark, "buckets"))
+        rest = materialize(rest.join(own.join(several, "band"), ["band", "group"]), new_run_dir(spark, "rest"))
+        alone = own_weight(rest.select("text").distinct(), sketched)
+        lightest = rest.groupBy("band").agg(F.min("weight").alias("lightest"))
+        members = materialize(rest.join(alone, "text", "left").withColumn("room", room(F.coalesce("alone", F.lit(0.0))))
+                              .join(lightest, "band").where("room >= lightest and room >= weight * %r" % threshold)
+                              .select("band", "text", "weight", "group", "own", "room"), new_run_dir(spark, "buckets"))
     return groups
 
 
@@ -257,7 +291,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .withColumn("text", F.xxhash64("words"))
     rarity = share(spark, word_rarity(keyed, "words"))
     banded = materialize(map_shingles(keyed, "array<bigint>", rarity, lambda: _in_bands(_draws())), new_run_dir(spark, "bands"))
-    groups = group_texts(banded.select("text", F.explode("found").alias("band")), keyed, rarity, threshold)
+    buckets = banded.select("text", F.col("found")[0].alias("weight"), F.explode(F.slice("found", 2, BANDS)).alias("band"))
+    groups = group_texts(buckets, keyed, rarity, threshold)
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "text"))
     texts = banded.groupBy("text").agg(first.alias("first"), F.count("*").alias("n"))
     if groups is not None:

@@ -32,10 +32,31 @@ _ARROW = {
 def share(spark: SparkSession, value: object) -> Callable[[], object]:
     """Send a value of checked size to the executors once; the result returns it inside a task.
 
-    Its classes travel with it, so executors need not have this package installed.
+    Its classes travel with it, so executors need not have this package installed. A
+    Python worker unpacks it once and gives the same object to all its tasks.
     """
-    sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))
-    return lambda: pickle.loads(sent.value)
+    sent = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def get() -> object:
+        held = sent.value
+        if "value" not in held:
+            held["value"] = pickle.loads(held["packed"])
+        return held["value"]
+
+    return get
+
+
+def once_per_worker(spark: SparkSession, make: Callable[[], object]) -> Callable[[], object]:
+    """Call ``make`` in a Python worker's first task; its later tasks get the same object."""
+    sent = spark.sparkContext.broadcast({})
+
+    def get() -> object:
+        held = sent.value
+        if "made" not in held:
+            held["made"] = make()
+        return held["made"]
+
+    return get
 
 
 def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelens.llm.bpe import Runs
-from platelens.llm.text import share, slices
+from platelens.llm.text import once_per_worker, share, slices
 
 #: Ids in a segment before the next one begins.
 SEGMENT_IDS = 2_000_000
@@ -120,9 +120,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
     top = max(json.loads(tokenizer_json)["model"]["vocab"].values())
     kind = "<u2" if max(top, end_id) < 65_000 else "<u4"
     shared = share(docs.sparkSession, tokenizer_json)
+    encoder = once_per_worker(docs.sparkSession, lambda: library_runs(shared(), kind))  # runs recur from task to task
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, end = library_runs(shared(), kind), np.array([end_id], kind).tobytes()
+        runs, end = encoder(), np.array([end_id], kind).tobytes()
         size, part = np.dtype(kind).itemsize, TaskContext.get().partitionId()
         ids: list[bytes] = []
         names: list[int | None] = []

@@ -48,6 +48,22 @@ def test_near_duplicates(docs):
     assert {(3, 3, True), (4, 3, False), (5, 3, False), (1, 1, True), (2, 2, True), (6, 6, True), (7, 6, False), (None, None, True)} <= got
 
 
+def test_near_duplicates_in_a_large_group_of_edited_copies(spark):
+    rng = np.random.default_rng(3)
+    word = lambda: "".join(rng.choice(list("abcdefghij"), 6))
+    first = [word() for _ in range(150)]
+    texts = []
+    for edits in rng.integers(1, 12, 150):
+        copy = list(first)
+        for at in rng.integers(0, 150, edits):
+            copy[at] = word()
+        texts += [" ".join(copy), " ".join([*copy, word()])]  # each has a partner, near the centre or not
+    found = neardup.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")).collect()
+    group = {r["doc_id"]: r["group"] for r in found}
+    assert len(group) == 300 and all(group[i] == group[i + 1] for i in range(0, 300, 2))
+    assert len(set(group.values())) > 10
+
+
 def test_tokens_match_the_library_and_decode(docs, spark, scratch):
     from tokenizers import Tokenizer
     spec = bpe.read_tokenizer()
