@@ -90,9 +90,13 @@ def tag_food_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyword_tag(raw, "name", vocab.labels, "food_item")
 
 
-def lookup_profile(spark: SparkSession, tables_dir: str, label: str = "Pizza") -> DataFrame:
-    """The served profile row of one requested label (lower-cased, bound as a value)."""
-    return lookup(build_nutrient_profile(spark, tables_dir), "food_item", label.lower())
+def lookup_profile(spark: SparkSession, tables_dir: str, label: str = "Pizza", served: str | None = None) -> DataFrame:
+    """The served profile row of one requested label (lower-cased, bound as a value).
+
+    Only the profile table at ``served`` is read; without it, the table is built first.
+    """
+    profile = spark.read.parquet(served) if served else build_nutrient_profile(spark, tables_dir)
+    return lookup(profile, "food_item", label.lower())
 
 
 def preview_profile(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

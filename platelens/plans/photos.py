@@ -137,10 +137,13 @@ def make_signature_model() -> Predictor:
 
 # --- jobs over a folder of tables ----------------------------------------
 
-def build_photo_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest the uploaded files into a content-addressed store; one row per distinct content."""
+def build_photo_ingest(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
+    """Ingest the uploaded files into a content-addressed store; one row per distinct content.
+
+    Name the same ``store_path`` in each run to keep one store; without it, a new one is made.
+    """
     files = read_table(spark, tables_dir, "photo_files")
-    return ingest_photos(files, new_run_dir(spark, "photo_store"))
+    return ingest_photos(files, store_path or new_run_dir(spark, "photo_store"))
 
 
 def ingest_photo_folder(spark: SparkSession, folder: str, store_path: str, glob: str | None = None) -> DataFrame:

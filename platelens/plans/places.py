@@ -107,8 +107,13 @@ def build_top_rated_places_literal(spark: SparkSession, tables_dir: str) -> Data
     return materialize(top_rated_literal(businesses, raw.labels), new_run_dir(spark, "restaurant_literal"))
 
 
-def lookup_places(spark: SparkSession, tables_dir: str, label: str = "Pizza") -> DataFrame:
-    """All served places of one requested label, reading only that label's part."""
+def lookup_places(spark: SparkSession, tables_dir: str, label: str = "Pizza", served: str | None = None) -> DataFrame:
+    """All served places of one requested label, reading only that label's part.
+
+    Only the places table at ``served`` is read; without it, the table is built first.
+    """
+    if served:
+        return read_label_places(spark, served, label)
     _, vocab = load_vocabulary(spark, tables_dir)
     businesses = read_table(spark, tables_dir, "business_lines")
     path = new_run_dir(spark, "restaurant")

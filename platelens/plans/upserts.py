@@ -60,9 +60,15 @@ def profile_state(raw: DataFrame, labels: Sequence[str]) -> DataFrame:
     return group_profile(tag_foods(raw, labels), "food_item", aggs)
 
 
+def batch_fingerprint(raw: DataFrame) -> str:
+    """A name for a batch that depends only on its rows, in any order."""
+    rows = raw.agg(F.count("*").alias("n"), F.sum(F.xxhash64(*raw.columns).cast("decimal(38,0)")).alias("h")).first()
+    return f"{rows['n']}:{rows['h']}"
+
+
 def combine_profile_states(states: DataFrame) -> DataFrame:
     """Combine several state rows of a label into one."""
-    aggs = []
+    aggs = [F.array_distinct(F.flatten(F.collect_list("batches"))).alias("batches")]
     for m in MEASURES:
         aggs += [F.sum(f"s_{m}").alias(f"s_{m}"), F.sum(f"n_{m}").alias(f"n_{m}")]
     aggs += [F.max("max_calorie").alias("max_calorie"), F.min("min_calorie").alias("min_calorie")]
@@ -82,28 +88,37 @@ def profile_from_state(state: DataFrame) -> DataFrame:
 STATE_SCHEMA = T.StructType(
     [T.StructField("food_item", T.StringType())]
     + [f for m in MEASURES for f in (T.StructField(f"s_{m}", T.DoubleType()), T.StructField(f"n_{m}", T.LongType()))]
-    + [T.StructField("max_calorie", T.FloatType()), T.StructField("min_calorie", T.FloatType())])
+    + [T.StructField("max_calorie", T.FloatType()), T.StructField("min_calorie", T.FloatType()),
+       T.StructField("batches", T.ArrayType(T.StringType()))])
 
 
 def read_state(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(STATE_SCHEMA).parquet(f"{root}/state")
 
 
-def build_profile_store(raw: DataFrame, labels: Sequence[str], root: str) -> DataFrame:
-    """Create the profile table and its state from a first batch."""
+def build_profile_store(raw: DataFrame, labels: Sequence[str], root: str, batch_id: str | None = None) -> DataFrame:
+    """Create the profile table and its state from a first batch; fails if ``root`` has a store."""
     spark = raw.sparkSession
-    _overwrite_labels(profile_state(raw, labels), f"{root}/state")
-    _overwrite_labels(profile_from_state(read_state(spark, root)), f"{root}/profile")
+    state = profile_state(raw, labels).withColumn("batches", F.array(F.lit(batch_id or batch_fingerprint(raw))))
+    state.write.partitionBy("food_item").parquet(f"{root}/state")
+    profile_from_state(read_state(spark, root)).write.partitionBy("food_item").parquet(f"{root}/profile")
     return read_profile(spark, root)
 
 
-def merge_profile_batch(raw: DataFrame, labels: Sequence[str], root: str) -> DataFrame:
-    """Merge a batch into the profile table; only labels in the batch are rewritten."""
+def merge_profile_batch(raw: DataFrame, labels: Sequence[str], root: str, batch_id: str | None = None) -> DataFrame:
+    """Merge a batch into the profile table; only labels in the batch are rewritten.
+
+    Each label's state lists the batches in it, so a merge that is repeated, also after
+    a crash halfway, counts no row twice. Without ``batch_id``, a batch is known by its
+    rows: give ids where two batches may rightly be equal.
+    """
     spark = raw.sparkSession
-    batch = profile_state(raw, labels)
-    touched = batch.select("food_item")
-    old = read_state(spark, root).join(broadcast_bounded(touched, len(labels)), "food_item")
-    merged = materialize(combine_profile_states(old.unionByName(batch)), new_run_dir(spark, "profile_merge"))
+    name = batch_id or batch_fingerprint(raw)
+    batch = materialize(profile_state(raw, labels).withColumn("batches", F.array(F.lit(name))), new_run_dir(spark, "profile_batch"))
+    old = read_state(spark, root).join(broadcast_bounded(batch.select("food_item"), len(labels)), "food_item")
+    counted = old.filter(F.array_contains("batches", name)).select("food_item")
+    new = batch.join(broadcast_bounded(counted, len(labels)), "food_item", "left_anti")
+    merged = materialize(combine_profile_states(old.unionByName(new)), new_run_dir(spark, "profile_merge"))
     _overwrite_labels(merged, f"{root}/state")
     _overwrite_labels(profile_from_state(merged), f"{root}/profile")
     return read_profile(spark, root)

@@ -11,8 +11,6 @@ from pyspark.sql import types as T
 
 from platelens.operators.vocabulary import clean_vocabulary
 
-CORRUPT_COLUMN = "_corrupt_record"
-
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
     """Column names from the first line of a headed CSV file (read from one partition)."""
@@ -48,33 +46,40 @@ def csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None,
             .csv(path))
 
 
+def json_lines(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every line of JSON-lines files as ``line``, and as ``row`` the record it holds.
+
+    ``row`` is NULL unless the line is one JSON object and nothing else: read as the
+    elements of an array, it must give exactly one. Missing fields are NULL and unknown
+    fields ignored.
+    """
+    listed = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), T.ArrayType(schema), {"allowSingleQuotes": "false"})
+    one_object = F.ltrim("value").startswith("{") & (F.size(listed) == 1)
+    return spark.read.text(path).select(F.col("value").alias("line"), F.when(one_object, F.get(listed, 0)).alias("row"))
+
+
 def json_scan(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read JSON lines with a declared schema: no inference pass over the data."""
-    return spark.read.schema(schema).json(path)
+    """Read the valid records of JSON lines with a declared schema: no inference pass over the data."""
+    return json_lines(spark, path, schema).filter(F.col("row").isNotNull()).select("row.*")
 
 
 def json_scan_with_quarantine(spark: SparkSession, path: str, schema: T.StructType,
                               out_path: str) -> tuple[DataFrame, DataFrame]:
-    """Read JSON lines with a declared schema, splitting off lines that do not parse.
+    """Read JSON lines with a declared schema, splitting off lines that are not one valid record.
 
-    One scan and one write: parsed rows land in ``out_path/valid=true`` and
-    unparsable lines, with their text, in ``out_path/valid=false`` (the
-    quarantine). Returns ``(rows, quarantine)``: the lines that parsed, with
-    missing fields as NULL and unknown fields ignored, and the quarantined
-    lines as a single ``line`` column.
+    One scan and one write: records land in ``out_path/valid=true`` and all other
+    lines, blank ones too, with their text in ``out_path/valid=false`` (the
+    quarantine). Returns ``(rows, quarantine)``, which together hold every line
+    once; the quarantine has a single ``line`` column.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT_COLUMN, T.StringType())])
-    parsed = (spark.read.schema(with_corrupt).option("mode", "PERMISSIVE")
-              .option("columnNameOfCorruptRecord", CORRUPT_COLUMN).json(path))
-    (parsed.withColumn("valid", F.col(CORRUPT_COLUMN).isNull())
-     .write.partitionBy("valid").parquet(out_path))
+    valid = F.col("row").isNotNull()
+    json_lines(spark, path, schema).select("row", F.when(~valid, F.col("line")).alias("line"), valid.alias("valid")) \
+        .write.partitionBy("valid").parquet(out_path)
     # Both sides are read from the table root and picked by partition pruning,
     # so a side with no rows (no folder) reads as empty.
-    stored = T.StructType(with_corrupt.fields + [T.StructField("valid", T.BooleanType())])
+    stored = T.StructType([T.StructField("row", schema), T.StructField("line", T.StringType()), T.StructField("valid", T.BooleanType())])
     table = spark.read.schema(stored).parquet(out_path)
-    rows = table.filter(F.col("valid")).select(*[f.name for f in schema.fields])
-    quarantine = table.filter(~F.col("valid")).select(F.col(CORRUPT_COLUMN).alias("line"))
-    return rows, quarantine
+    return table.filter("valid").select("row.*"), table.filter("not valid").select("line")
 
 
 def read_photo_files(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:

@@ -44,6 +44,17 @@ def test_json_quarantine(spark, scratch):
     assert [r.line for r in quarantine.collect()] == ['{"business_id":"b","na']
 
 
+def test_each_json_line_is_a_record_or_in_the_quarantine(spark, scratch):
+    bad = ["{'business_id':'b'}", '{"business_id":"c"} trailing', '{"business_id":"d"},{"business_id":"e"}', "", "null", "7",
+           '["f"]', "plain"]  # made up for the test
+    path = f"{scratch}/lines.json"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("\n".join(['{"business_id":"a"}', *bad, ' {"business_id":"g"}']) + "\n")
+    good, quarantine = json_scan_with_quarantine(spark, path, BUSINESS_LINES, f"{scratch}/parsed")
+    assert sorted(r.business_id for r in good.collect()) == ["a", "g"]
+    assert sorted(r.line for r in quarantine.collect()) == sorted(bad)
+
+
 def test_json_scan_uses_the_declared_schema(spark, scratch):
     path = f"{scratch}/lines.json"
     with open(path, "w", encoding="utf-8") as f:
@@ -106,6 +117,26 @@ def test_profile_merge_equals_rebuild(spark, sf01, scratch):
     assert_same_rows(spark.read.parquet(f"{scratch}/profile").toPandas(), before)
     merged = merge_profile_batch(rows.filter(~even), vocab.labels, scratch)
     assert_same_rows(merged.toPandas(), nutrients.nutrient_profile(rows, vocab.labels).toPandas(), rtol=1e-9)
+    again = merge_profile_batch(rows.filter(~even), vocab.labels, scratch)  # a retry counts nothing twice
+    assert_same_rows(again.toPandas(), nutrients.nutrient_profile(rows, vocab.labels).toPandas(), rtol=1e-9)
+    with pytest.raises(AnalysisException):
+        build_profile_store(rows, vocab.labels, scratch)
+
+
+def test_lookups_read_only_the_served_tables(spark, sf01, scratch):
+    nutrients.build_nutrient_profile(spark, sf01).write.parquet(f"{scratch}/nutrients")
+    places.build_top_rated_places(spark, sf01).write.partitionBy("food_item").parquet(f"{scratch}/restaurant")
+    nowhere = f"{scratch}/no-tables-here"
+    profile = nutrients.lookup_profile(spark, nowhere, "PIZZA", served=f"{scratch}/nutrients").toPandas()
+    assert_same_rows(profile, nutrients.lookup_profile(spark, sf01).toPandas())
+    found = places.lookup_places(spark, nowhere, "PIZZA", served=f"{scratch}/restaurant").toPandas()
+    assert_same_rows(found, places.lookup_places(spark, sf01).toPandas())
+
+
+def test_photo_job_keeps_one_store(spark, sf01, scratch):
+    first = photos.build_photo_ingest(spark, sf01, f"{scratch}/photos").count()
+    photos.build_photo_ingest(spark, sf01, f"{scratch}/photos")
+    assert spark.read.parquet(f"{scratch}/photos").count() == first
 
 
 def test_places_merge_equals_rebuild(spark, sf01, scratch):
