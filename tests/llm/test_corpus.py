@@ -153,6 +153,29 @@ def test_exact_neighbours():
     assert np.allclose(index.nearest(query, 10)[1], cosines)
 
 
+def test_exact_neighbours_by_rare_words():
+    rng = np.random.default_rng(2)
+    examples = [(i, i % 2, 1.0, {int(t): int(rng.integers(1, 4)) for t in (2000 * rng.random(40) ** 3).astype(int)}) for i in range(300)]
+    idf = rng.random(2000) + 0.5
+    index = toxicity.build_index(examples, idf, size=16)
+    assert 0 < len(index.weights) < 2000
+    vectors = np.zeros((300, 2000))
+    for i, _, _, counts in examples:
+        vectors[i, list(counts)] = (1 + np.log(list(counts.values()))) * idf[list(counts)]
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    for i in range(0, 300, 30):
+        found, cosines = index.nearest(examples[i][3], 10)
+        assert index.ids[found[0]] == i and np.allclose(cosines, np.sort(vectors @ vectors[i])[::-1][:10], atol=1e-5)
+
+
+def test_a_copy_of_a_toxic_example_is_toxic_whatever_its_words(spark):
+    rows = [(i, prose(i, 60) + (" awful" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(120)]
+    rare = " ".join(f"{a}{b}q" for a in "abcde" for b in "vwxyz")
+    texts = spark.createDataFrame([*rows, (500, rare, 1), (501, rare, None)], "doc_id long, text string, toxic int")
+    got = toxicity.score_toxicity(texts.drop("toxic"), texts.select("doc_id", "toxic")).where("doc_id = 501").first()
+    assert got.predicted == 1 and got.evidence[0] == 500
+
+
 def test_quality_rules(spark):
     rows = [(i, prose(i, 60) if i % 3 else " ".join(w + "##" for w in prose(i, 60).split()), int(i % 3 > 0)) for i in range(150)]
     texts = spark.createDataFrame([*rows, (900, None, None), (901, "a b c a b c", 1)], "doc_id long, text string, quality int")
