@@ -7,12 +7,16 @@ block can only reach the threshold if it holds one of the template's first
 ``n - ceil(threshold * n) + 1`` words in that order (prefix filter), has enough
 words at all (length filter), and if the words after the first shared one
 suffice (positional filter).
+
+Notices are often wrapped, so that no line holds enough of one. In paragraphs of several
+lines, runs of words about as long as the template are therefore judged too, across lines.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter, deque
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -53,6 +57,7 @@ class Template(NamedTuple):
     label: str
     words: tuple[bytes, ...]  # distinct, from rare to frequent
     needed: int               # so many of them make a match
+    length: int               # words in a run of text that can hold the notice
 
 
 def spaced(text: str | None) -> bytes:
@@ -75,16 +80,18 @@ def order_templates(templates: Sequence[tuple[str, str]], frequency: dict[bytes,
     """Templates with their distinct words in the corpus order, rare words first."""
     out = []
     for label, text in templates:
-        words = sorted(set(spaced(text).split()), key=lambda w: (frequency.get(w, 0), w))
+        standing = spaced(text).split()
+        words = sorted(set(standing), key=lambda w: (frequency.get(w, 0), w))
         if words:
-            out.append(Template(label, tuple(words), max(1, math.ceil(threshold * len(words) - 1e-9))))
+            out.append(Template(label, tuple(words), max(1, math.ceil(threshold * len(words) - 1e-9)),
+                                math.ceil(len(standing) / max(threshold, 0.5))))
     return out
 
 
 def matches(block: frozenset[bytes] | set[bytes], templates: Sequence[Template]) -> list[tuple[str, float]]:
     """Label and containment of each template that the block matches."""
     found = []
-    for label, words, needed in templates:
+    for label, words, needed, _ in templates:
         if len(block) < needed:
             continue
         n = len(words)
@@ -97,6 +104,28 @@ def matches(block: frozenset[bytes] | set[bytes], templates: Sequence[Template])
     return found
 
 
+def wrapped_matches(paragraph: Sequence[bytes], templates: Sequence[Template]) -> list[tuple[str, float]]:
+    """Label and containment of each template that a run of the paragraph's words matches."""
+    found, distinct = [], set(paragraph)
+    for template in templates:
+        if not matches(distinct, [template]):
+            continue
+        wanted, held, counts, best = set(template.words), deque(), Counter(), 0
+        for i, word in enumerate(paragraph):
+            if word in wanted:
+                held.append((i, word))
+                counts[word] += 1
+                while held[0][0] <= i - template.length:
+                    _, gone = held.popleft()
+                    counts[gone] -= 1
+                    if not counts[gone]:
+                        del counts[gone]
+                best = max(best, len(counts))
+        if best >= template.needed:
+            found.append((template.label, best / len(template.words)))
+    return found
+
+
 def phrase_places(words: bytes, phrase: bytes) -> list[int]:
     """Word positions at which ``phrase`` starts, in words that single blanks enclose."""
     places, at, seen, count = [], words.find(phrase), 0, 0
@@ -119,8 +148,8 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", keep: Sequence[str] |
     distinct and sorted, the second with the labels of matching templates; and
     ``score``, 1 for a phrase, else the best containment of a template, else 0.
 
-    ``separator`` is the pattern between blocks; text with hard line breaks is better
-    cut at blank lines. A null text counts as empty; repeated rows give repeated rows;
+    ``separator`` is the pattern between blocks. Notices that are wrapped over several lines
+    of a paragraph are found whatever it is; blank lines end a paragraph. A null text counts as empty; repeated rows give repeated rows;
     an empty table gives none. ``templates`` is configuration and travels with the tasks.
     """
     vocabulary = frozenset(w for _, text in templates for w in spaced(text).split())
@@ -130,6 +159,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", keep: Sequence[str] |
 
     def prepare():
         cut = re.compile(separator.encode()).split
+        paragraphs = re.compile(rb"\n *\n").split
 
         def one(text: str | None) -> tuple:
             plain = spaced(text)
@@ -148,6 +178,9 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", keep: Sequence[str] |
                     block_words = set(block.split())
                     if not known.isdisjoint(block_words):
                         quoted += matches(block_words, ordered)
+                for paragraph in paragraphs(plain):
+                    if b"\n" in paragraph.strip() and not known.isdisjoint(run := paragraph.split()):
+                        quoted += wrapped_matches(run, ordered)
             labels = named | {label for label, _ in quoted}
             score = 1.0 if places else max((s for _, s in quoted), default=0.0)
             return (len(words), len(places), min(places, default=None), max(places, default=None),

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -135,6 +136,15 @@ def test_licenses(spark):
     assert got == {1: (["mit"], 1, 4), 2: (["cc-by"], 1, 0), 3: ([], 0, None), 4: (["bsd"], 0, None)}
 
 
+def test_wrapped_licenses(spark):
+    wrap = lambda text: "\n".join(f" * {line}" for line in textwrap.wrap(f"{prose(1, 20)}. {text}. {prose(2, 20)}", 60))
+    texts = [wrap(text) for _, text in licenses.TEMPLATES]
+    scattered = "\n".join(f"{w} {prose(i, 12)}" for i, w in enumerate(licenses.TEMPLATES[2][1].split()))
+    rows = spark.createDataFrame([*enumerate(texts), (99, scattered)], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(rows).collect()}
+    assert all(label in got[i] for i, (label, _) in enumerate(licenses.TEMPLATES)) and got[99] == []
+
+
 def test_toxicity_on_held_out_texts(spark):
     rows = [(i, prose(i, 60) + (" awful" if i % 4 == 0 else "") + " " + prose(-i, 9), int(i % 4 == 0)) for i in range(200)]
     texts = spark.createDataFrame([*rows, (900, None, None)], "doc_id long, text string, toxic int")
