@@ -31,7 +31,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return known.withColumn("until", F.lead("since").over(history))
 
 
-def url_patterns(url: Column, depth: int = 3) -> Column:
+def url_patterns(url: Column, depth: int) -> Column:
     """The patterns that cover a URL: its host, the hosts above it, and up to ``depth`` leading folders of its path."""
     host = F.regexp_replace(F.lower(F.regexp_extract(url, _HOST, 1)), r"\.+$", "")
     labels = F.split(host, r"\.")
@@ -52,7 +52,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_
     if any of them is. An id may be null. Of a host with very many captures, adaptive
     execution splits the captures over several tasks, each with the host's few entries.
     """
-    probes = captures.select(F.col(id_col).alias("id"), F.col(time_col).alias("at"), F.explode_outer(url_patterns(F.col(url_col))).alias("pattern"))
+    # A path needs no more folders than the deepest entry has.
+    depth = entries.agg(F.max(F.size(F.split("pattern", "/")))).first()[0] or 1
+    probes = captures.select(F.col(id_col).alias("id"), F.col(time_col).alias("at"), F.explode_outer(url_patterns(F.col(url_col), max(1, depth - 1))).alias("pattern"))
     spans = validity_intervals(entries).where("listed")
     hits = probes.join(spans, (probes["pattern"] == spans["pattern"]) & (F.col("at") >= F.col("since"))
                        & (F.col("until").isNull() | (F.col("at") < F.col("until"))), "left") \

@@ -208,6 +208,15 @@ def test_url_lists(spark):
     assert got == {1: None, 2: "bad.example", 3: None, 4: "ok.example/ads", 5: None, 6: None}
 
 
+def test_url_lists_with_deep_folders(spark):
+    entries = spark.sql("select 'deep.example/a/b/c/d/e/' pattern, 'spam' category, timestamp'2026-01-01' changed_at, true listed")
+    pages = [(1, "http://deep.example/a/b/c/d/e/f.html"), (2, "http://deep.example/a/b/c/d/x"), (3, "http://deep.example/a/b/c/d/e")]
+    captures = spark.createDataFrame(pages, "page_id long, url string").withColumn("fetched_at", F.to_timestamp(F.lit("2026-02-01")))
+    got = {r.page_id: r.pattern for r in url_lists.judge_captures(captures, entries).collect()}
+    assert got == {1: "deep.example/a/b/c/d/e", 2: None, 3: "deep.example/a/b/c/d/e"}
+    assert not any(r.blocked for r in url_lists.judge_captures(captures, entries.where("false")).collect())
+
+
 @pytest.mark.parametrize("operator", [substring.remove_repeats, neardup.near_duplicates, licenses.scan_licenses, pii.find_personal_data,
                                       quality.text_statistics])
 def test_empty_table(docs, operator):
