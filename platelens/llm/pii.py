@@ -5,7 +5,8 @@ miss: it scores whole candidate segments of up to ``MAX_WORDS`` words by feature
 the complete span (its shape, length, digits and the words before it), and chooses
 boundaries and types of all segments together by dynamic programming. It learns from
 spans that the patterns find in a bounded sample of the corpus, and from variants of
-them in other notations, so it needs no hand-made labels.
+them in other notations, so it needs no hand-made labels. The sample is drawn for each
+type on its own, so rare types are in it too.
 """
 
 from __future__ import annotations
@@ -13,18 +14,22 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platelens.llm.text import map_texts, share
+from platelens.session import materialize, new_run_dir
 
 #: Types of spans, in the order in which they are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
-#: Words in a segment at most.
-MAX_WORDS = 4
-#: Stretches of text from which the random field learns.
+#: Words in a segment at most: a phone number of 15 digits, written in pairs.
+MAX_WORDS = 8
+#: Ordinary stretches of text from which the random field learns; each type adds up to an eighth of that.
 TRAINING_ZONES = 400
 
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -242,6 +247,39 @@ def train(texts: Sequence[str], rounds: int = 6) -> RandomField:
     return field
 
 
+def draw_zones(docs: DataFrame, text_col: str, ordinary: int) -> list[str]:
+    """Zones to learn from, chosen by a hash: up to ``ordinary`` without personal data, and an eighth of that for each type."""
+    limits = {"": ordinary} | {kind: max(1, ordinary // 8) for kind in KINDS}
+
+    def lowest(found: dict[str, int], kind: str) -> dict[str, int]:
+        return dict(sorted(found.items(), key=lambda z: (z[1], z[0]))[:limits[kind]])
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, dict[str, int]] = {kind: {} for kind in limits}
+        for batch in batches:
+            for text in batch.column(0):
+                text = text.as_py() or ""
+                for words in zones(text):
+                    start, end = words[0][0], words[-1][1]
+                    if end - start >= 400:
+                        continue
+                    zone = text[start:end]
+                    types = {KINDS[y - 1] for _, _, y in known_segments(zone, [(a - start, b - start) for a, b in words]) if y}
+                    for kind in types or {""}:
+                        found[kind][zone] = crc32(zone.encode("utf-8", "replace")) * 2654435761 % (1 << 32)
+                        if len(found[kind]) > 8 * limits[kind]:
+                            found[kind] = lowest(found[kind], kind)
+        rows = [(kind, h, zone) for kind, own in found.items() for zone, h in lowest(own, kind).items()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.string(), pa.int64(), pa.string()))],
+                                         names=["kind", "h", "zone"])
+
+    spark = docs.sparkSession
+    drawn = materialize(docs.select(text_col).mapInArrow(pick, "kind string, h bigint, zone string"), new_run_dir(spark, "zones"))
+    chosen = [drawn.where(F.col("kind") == kind).distinct().orderBy("h", "zone").limit(n) for kind, n in limits.items()]
+    rows = reduce(DataFrame.unionAll, chosen).collect()  # bounded by the limits
+    return [zone for _, zone in sorted({(r["h"], r["zone"]) for r in rows})]
+
+
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        keep: Sequence[str] | None = None, training_zones: int = TRAINING_ZONES) -> DataFrame:
     """Append ``pattern_spans`` and ``spans`` to the ``keep`` columns: arrays of kind, start and end.
@@ -249,17 +287,10 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     Positions are code points from 0, ends exclusive. ``pattern_spans`` holds what the
     fixed patterns find, ``spans`` also the spans that the random field adds, none of which
     overlaps a pattern's; both are ordered by kind (as in ``KINDS``), then start. Null and
-    empty texts have none. The random field learns from ``training_zones`` stretches of
-    text, chosen by a hash; without any it adds nothing.
+    empty texts have none. The random field learns from ``training_zones`` ordinary stretches
+    of text and some of each type, chosen by a hash; without any it adds nothing.
     """
-    def cut():
-        return lambda texts: [[[t[z[0][0]:z[-1][1]] for z in zones(t)] if t else [] for t in texts]]
-
-    found = map_texts(docs, text_col, {"zone": "array<string>"}, cut, []).select(F.explode("zone").alias("zone"))
-    sample = found.where(F.length("zone") < 400).select(F.xxhash64("zone").alias("h"), "zone").distinct() \
-        .orderBy("h", "zone").limit(training_zones).collect()
-    field = train([r["zone"] for r in sample])
-    shared = share(docs.sparkSession, field)
+    shared = share(docs.sparkSession, train(draw_zones(docs, text_col, training_zones)))
 
     def prepare():
         own = shared()

@@ -128,6 +128,21 @@ def test_personal_data(spark):
     assert masked[1] == "write [email] or [phone] from 10.0.0.256 and [ip], card [card]." and masked[2] is None
 
 
+def test_rare_personal_data_teaches_the_random_field(spark):
+    # Made-up numbers, few among many years.
+    rows = [(i, f"{prose(i, 6)} in {1000 + i} {prose(-i, 6)}") for i in range(3000)]
+    rows += [(5000 + i, f"{prose(i, 6)} call +1 (555) 010-{9000 + 7 * i} {prose(-i, 6)}") for i in range(4)]
+    bare = f"{prose(1, 6)} call (555) 010-1234 {prose(2, 6)}"
+    found = pii.find_personal_data(spark.createDataFrame([*rows, (9000, bare)], "doc_id long, text string")).where("doc_id = 9000 or size(spans) > 0").collect()
+    assert [bare[s.start:s.end] for r in found if r.doc_id == 9000 for s in r.spans] == ["(555) 010-1234"]
+    assert len(found) == 5
+
+
+def test_segments_hold_numbers_written_in_pairs():
+    text = "call +33 6 12 34 56 78 now"  # a made-up number
+    assert (1, 7, pii.KINDS.index("phone") + 1) in pii.known_segments(text, [m.span() for m in re.finditer(r"\S+", text)])
+
+
 def test_licenses(spark):
     texts = spark.createDataFrame([(1, "x\nReleased under the MIT License"), (2, "CC BY-NC 4.0"), (3, None), (
         4, "Redistribution and use in source or binary forms with or without modification are permitted provided that following conditions are met")],
