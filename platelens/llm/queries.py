@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelens.llm import bpe, decontaminate, licenses, neardup, pii, quality, substring, token_files, toxicity
-from platelens.session import new_run_dir
+from platelens.llm import (alignment, bpe, decontaminate, licenses, neardup, pii, quality, sharding, substring, token_files,
+                           toxicity, whitening)
+from platelens.session import materialize, new_run_dir
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -78,3 +79,42 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Text statistics of each document and whether the learned quality rules keep it."""
     return quality.filter_by_rules(_table(spark, tables, "documents"), _table(spark, tables, "labels"),
                                    new_run_dir(spark, "text_statistics"))
+
+
+def whitened_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """The first 32 whitened components of every embedding, one row each.
+
+    Entries are first rounded down to multiples of 1/64 and counted as whole numbers, so that
+    ``deviation``, the squared distance from the mean times the squared number of vectors, is exact.
+    It is null where it exceeds 64 bits.
+    """
+    entry = lambda c: F.when(F.abs(c.cast("double")) < float("inf"), F.floor(c.cast("double") * 64) + 1_000_000)
+    vectors = _table(spark, tables, "embeddings").select("vec_id", F.transform("embedding", entry).alias("x"))
+    model = whitening.fit_whitening(vectors, "x", components=32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id bigint, component int, n bigint, deviation bigint, whitened double, "
+                                         "explained double, identity_error double")
+    sums = F.array(*[F.lit(int(s)) for s in model.total])
+    apart = F.zip_with("x", sums, lambda x, s: F.lit(model.n) * x - s)
+    squares = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    white = whitening.whiten(vectors.withColumn("deviation", squares), model, "x")
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(F.array(*map(F.lit, model.explained.tolist())), "at").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer group in each document."""
+    aligned = alignment.align_tokens(_table(spark, tables, "documents"), bpe.read_tokenizer(), alignment.read_piece_model(),
+                                     keep=["doc_id"])
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    written = materialize(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), new_run_dir(spark, "alignment"))
+    return alignment.score_links(written)
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Documents in 16 shards of nearly equal size in bytes; equal texts share a shard."""
+    sharded = sharding.shard_documents(_table(spark, tables, "documents"), shards=16)
+    return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                          F.lit(None).cast("int").alias("grown_shard"))

@@ -10,6 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -17,6 +18,11 @@ from pyspark.sql import types as T
 #: Bytes of text that a Python step handles at once, so that its arrays stay small.
 SLICE_BYTES = 4_000_000
 
+#: White space, as a set of characters for a regular expression.
+SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+_WORD_END = regex.compile(rf"(?<=[^{SPACE}])(?= )")
+
 _SPACED = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 _ARROW = {
@@ -104,6 +110,24 @@ def map_texts(df: DataFrame, text_col: str, columns: dict[str, str],
     return source.mapInArrow(run, schema)
 
 
+def split_runs(texts: pa.Array) -> pa.ListArray:
+    """Cut each text before every blank that follows another character than white space.
+
+    Tokenizers that put a blank before its word cut there too, so each run can be
+    tokenized by itself. Runs come without the blank in front of them. Null and empty
+    texts have none.
+    """
+    texts = pc.replace_with_mask(texts, pc.fill_null(pc.equal(texts, ""), True), pa.scalar(None, texts.type))
+    runs = pc.split_pattern(texts, " ")
+    odd = np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, f"(^|[{SPACE}]) | $"), False).to_numpy(zero_copy_only=False))
+    if len(odd):  # blanks next to other white space
+        cut = [[r[k > 0:] for k, r in enumerate(_WORD_END.split(t))] for t in texts.take(pa.array(odd)).to_pylist()]
+        order = np.arange(len(texts))
+        order[odd] = len(texts) + np.arange(len(odd))
+        runs = pa.concat_arrays([runs, pa.array(cut, runs.type)]).take(pa.array(order))
+    return runs
+
+
 def hashed_words(texts: Sequence[str | None], plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the texts in a row, and each text's number of words.
 
