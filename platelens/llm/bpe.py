@@ -15,22 +15,18 @@ import codecs
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from platelens.llm.text import map_texts, once_per_worker, share
+from platelens.llm.text import SPACE, map_texts, once_per_worker, share, split_runs
 
-_SPACE = r"\t-\r \x85\xa0  -     　"
 #: How byte-level tokenizers cut a text before merging: endings, words, numbers, other signs, white space.
 PIECES = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p{{N}}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-#: A blank between two other white-space characters: there a text may not be cut at its blanks.
-_INNER_BLANK = regex.compile(rf"[{_SPACE}] [{_SPACE}]")
-
+    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Runs of text whose tokens a task remembers before it starts anew.
 REMEMBERED = 400_000
 
@@ -186,40 +182,44 @@ def encode_runs(runs: Sequence[str], merges: Merges) -> list[bytes]:
 class Runs:
     """Encodes whole texts run by run and remembers the runs seen, since most recur.
 
-    No piece reaches over a blank from the left, unless white space stands on both
-    sides of it. So a text is cut before its blanks, and each distinct run is encoded
-    once. ``encode`` turns a list of runs into their ids as bytes of ``kind``.
+    A text is cut before its blanks (``split_runs``), and each distinct run is encoded once.
+    ``encode`` turns a list of runs into their ids as bytes of ``kind``.
     """
 
     def __init__(self, encode: Callable[[Sequence[str]], list[bytes]], special: dict[str, int], kind: str):
         self.encode = encode
         self.special = {t: np.array([i], kind).tobytes() for t, i in special.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True) or ["(?!)"])) + ")")
-        self.seen: dict[str, bytes] = {}     # runs without the blank before them
-        self.exact: dict[str, bytes] = {}    # runs as they are
+        self.seen: dict[str, bytes] = {}  # without the blank before them
 
     def texts(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; strings of special tokens in it become their ids."""
         if len(self.seen) > REMEMBERED:
             self.seen.clear()
-        self.exact.clear()
-        plans = [[*self._parts(t)] if t else [] for t in texts]
-        for known, blank in ((self.seen, " "), (self.exact, "")):
-            new = [*{run for plan in plans for table, runs in plan if table is known for run in set(runs).difference(known)}]
-            known.update(zip(new, self.encode([blank + run for run in new])))
-        return [b"".join(chain.from_iterable(map(table.__getitem__, runs) for table, runs in plan)) for plan in plans]
-
-    def _parts(self, text: str) -> Iterator[tuple[dict[str, bytes], list[str]]]:
-        parts = self.cut.split(text) if any(t in text for t in self.special) else [text]
-        for part in parts:
-            if part in self.special:
-                yield self.special, [part]
-            elif _INNER_BLANK.search(part):
-                yield self.exact, PIECES.findall(part)
-            elif part:
-                first, *rest = part.split(" ")
-                yield self.exact, [first] if first else []
-                yield self.seen, rest
+        marked = [i for i, t in enumerate(texts) if t and any(mark in t for mark in self.special)]
+        if marked:
+            parts = [self.cut.split(texts[i]) for i in marked]
+            encoded = iter(self.texts([p for own in parts for p in own if p not in self.special]))
+            out = self.texts([None if t and any(mark in t for mark in self.special) else t for t in texts])
+            for i, own in zip(marked, parts):
+                out[i] = b"".join(self.special[p] if p in self.special else next(encoded) for p in own)
+            return out
+        lists = split_runs(pa.array(texts, pa.string()))
+        ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
+        coded = lists.flatten().dictionary_encode()
+        runs, at = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        new = [r for r in runs if r not in self.seen]
+        self.seen.update(zip(new, self.encode([" " + r for r in new])))
+        first = np.flatnonzero(np.diff(ends))  # no blank stands before the first run of a text
+        starts = ends[first]
+        openings = self.encode([runs[i] for i in at[starts]])
+        at[starts] = len(runs) + np.arange(len(starts))
+        ids = pa.array([*map(self.seen.__getitem__, runs), *openings], pa.binary()).take(pa.array(at))
+        if not len(ids):
+            return [b""] * len(texts)
+        bounds = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1)[ends].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        return [bytes(data[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
 def id_lists(parts: Sequence[bytes], kind: str) -> pa.ListArray:

@@ -93,16 +93,26 @@ def library_runs(tokenizer_json: str, kind: str) -> Runs:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-    mark = next(iter(special), None)
+    vocab = tokenizer.get_vocab()
+    size = np.zeros(1 + max(vocab.values()), np.int64)
+    size[[*vocab.values()]] = [*map(len, vocab)]  # byte-level tokens have a character for each byte
 
     def encode(runs: Sequence[str]) -> list[bytes]:
-        if mark is None:
-            return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch(runs, add_special_tokens=False)]
-        out: list[bytes] = []
-        for i in range(0, len(runs), 1000):  # one call for many runs, parted by a token that none of them holds
-            ids = np.array(tokenizer.encode(mark.join(runs[i:i + 1000]), add_special_tokens=False).ids, kind)
-            ends = [*np.flatnonzero(ids == special[mark]).tolist(), len(ids)]
-            out += [ids[a:b].tobytes() for a, b in zip([0, *(e + 1 for e in ends)], ends)]
+        out: list[bytes] = [b""] * len(runs)
+        # words with a blank before them don't touch each other, so many of them go in as one text
+        words = [i for i, r in enumerate(runs) if r[:1] == " " and len(r) > 1 and r.strip() == r[1:]]
+        blocks = [words[i:i + 2000] for i in range(0, len(words), 2000)]
+        texts = ["".join(map(runs.__getitem__, block)) for block in blocks]
+        for block, encoded in zip(blocks, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(encoded.ids)
+            ends = np.cumsum([len(runs[i].encode()) for i in block])
+            cuts = np.append(0, np.searchsorted(np.cumsum(size[ids]), ends) + 1).tolist()
+            data, width = ids.astype(kind).tobytes(), np.dtype(kind).itemsize
+            for i, a, b in zip(block, cuts, cuts[1:]):
+                out[i] = data[a * width:b * width]
+        others = [*{*range(len(runs))}.difference(words)]
+        for i, encoded in zip(others, tokenizer.encode_batch_fast([runs[i] for i in others], add_special_tokens=False)):
+            out[i] = np.array(encoded.ids, kind).tobytes()
         return out
 
     return Runs(encode, special, kind)
