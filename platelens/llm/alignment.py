@@ -24,7 +24,7 @@ from platelens.llm.bpe import byte_characters
 from platelens.llm.text import map_texts, once_per_worker, share, split_runs
 
 #: Runs of text whose groups a Python worker remembers before it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 250_000
 
 _B_BITS = 32
 

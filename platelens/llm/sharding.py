@@ -8,6 +8,9 @@ filling one shard after the other needs no more shards than there are.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,7 +115,7 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
             rest, free = rest - row["bytes"], free - 1
     own = F.lit(None).cast("int")
     for i, key in enumerate(alone):
-        own = F.when(F.struct(*_KEY) == F.struct(*map(F.lit, key)), F.lit(shards - 1 - i)).otherwise(own)
+        own = F.when(reduce(and_, (F.col(c) == value for c, value in zip(_KEY, key))), F.lit(shards - 1 - i)).otherwise(own)
     groups = groups.withColumn("own", own)
 
     shared = groups.where("own is null")
