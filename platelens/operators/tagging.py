@@ -5,35 +5,23 @@ substring (no word boundaries, so ``rice`` is tagged ``ice``); when several
 labels start at the same position the earlier label in the vocabulary wins;
 a text with no label, or a NULL text, gets the empty tag ``''``.
 
-Two exact strategies compute it:
-
-* **regex** (default for vocabularies up to ``REGEX_LABEL_LIMIT`` labels): one
-  alternation of escaped labels per chunk of the vocabulary. A regex engine
-  scans left to right and tries alternatives in order, which is exactly
-  "leftmost, then earliest label". Chunks keep each pattern small; the chunk
-  results are combined by (position, chunk) so the answer stays exact. The
-  expressions are built-in, so the work stays inside whole-stage codegen.
-* **join** (for larger vocabularies): an index join on the first ``k``
-  characters of every label, over the distinct texts only, followed by an
-  exact substring check and a minimum over (position, priority).
+One regular expression finds it, whatever the size of the vocabulary. Labels that an
+earlier label begins can never win and are left out. Of the labels left that start at
+one position, the longest is the earliest, so the labels are written as a prefix tree
+that takes the longest branch: a character of text is compared once with each way to
+go on, not once with each label. The expression is built in, so the work stays inside
+whole-stage codegen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import groupby
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platelens.session import broadcast_bounded
-
-# Labels per alternation pattern, and the vocabulary size above which the
-# join strategy is used instead of regexes.
-REGEX_CHUNK = 1024
-REGEX_LABEL_LIMIT = 4096
-# Longest label prefix used as the join key of the join strategy.
-JOIN_GRAM = 4
-
 
 def escape_literal(label: str) -> str:
     """Escape a label for a Java regular expression so it matches itself only."""
@@ -46,73 +34,38 @@ def escape_literal(label: str) -> str:
     return "".join(out)
 
 
-def alternation(labels: Sequence[str]) -> str:
-    """One regex that matches any of ``labels``, trying them in the given order."""
-    if not labels:
-        raise ValueError("at least one label is needed")
-    return "|".join(escape_literal(label) for label in labels)
-
+def winning_labels(labels: Sequence[str]) -> list[str]:
+    """The labels that can become a tag: those that neither repeat nor extend an earlier one."""
+    kept: set[str] = set()
+    for label in labels:
+        if not any(label[:n] in kept for n in range(1, len(label) + 1)):
+            kept.add(label)
+    return sorted(kept)
 
-def _chunks(labels: Sequence[str]) -> list[Sequence[str]]:
-    return [labels[i:i + REGEX_CHUNK] for i in range(0, len(labels), REGEX_CHUNK)]
 
-
-def contains_any(text: Column, labels: Sequence[str]) -> Column:
-    """True when ``text`` contains at least one label; NULL text gives false."""
-    cond = None
-    for chunk in _chunks(labels):
-        c = text.rlike(alternation(chunk))
-        cond = c if cond is None else (cond | c)
-    return F.coalesce(cond, F.lit(False))
+def prefix_tree(labels: Sequence[str]) -> str:
+    """A pattern for the longest of the sorted, distinct ``labels`` that the text goes on with."""
+    branches = []
+    for _, group in groupby((label for label in labels if label), key=lambda label: label[0]):
+        own = list(group)
+        shared = commonprefix([own[0], own[-1]])
+        rest = [label[len(shared):] for label in own]
+        branches.append(escape_literal(shared) + (prefix_tree(rest) if len(rest) > 1 else ""))
+    tree = "(?:" + "|".join(branches) + ")"
+    return tree + "?" if labels[0] == "" else tree
 
 
 def first_label(text: Column, labels: Sequence[str]) -> Column:
     """The leftmost label in ``text``, earlier labels winning ties; ``''`` if none."""
-    chunks = _chunks(labels)
-    if len(chunks) == 1:
-        return F.coalesce(F.regexp_extract(text, alternation(chunks[0]), 0), F.lit(""))
-    hits = []
-    for i, chunk in enumerate(chunks):
-        pattern = alternation(chunk)
-        pos = F.regexp_instr(text, F.lit(pattern))
-        hits.append(F.when(pos > 0, F.struct(pos.alias("p"), F.lit(i).alias("c"),
-                                             F.regexp_extract(text, pattern, 0).alias("m"))))
-    return F.coalesce(F.least(*hits).getField("m"), F.lit(""))
-
-
-def _join_tags(texts: DataFrame, vocab: DataFrame, gram: int) -> DataFrame:
-    """Tag every distinct text ``_t`` of ``texts`` by an index join on label prefixes."""
-    keyed = vocab.select(
-        "priority", "label", F.substring("label", 1, gram).alias("_g"))
-    n_labels = vocab.count()
-    starts = texts.filter(F.length("_t") >= gram).select(
-        "_t", F.explode(F.sequence(F.lit(1), F.length("_t") - gram + 1)).alias("_pos"))
-    grams = starts.select("_t", "_pos", F.col("_t").substr(F.col("_pos"), F.lit(gram)).alias("_g"))
-    hits = grams.join(broadcast_bounded(keyed, n_labels), "_g").filter(
-        F.col("_t").substr(F.col("_pos"), F.length("label")) == F.col("label"))
-    return hits.groupBy("_t").agg(
-        F.min(F.struct("_pos", "priority", "label")).getField("label").alias("_tag"))
-
-
-def tag_by_join(df: DataFrame, text_col: str | Column, vocab: DataFrame, out: str,
-                lower: bool = True) -> DataFrame:
-    """Add column ``out`` with the tag, using the join strategy.
+    winning = winning_labels(labels)
+    if not winning:
+        raise ValueError("at least one label is needed")
+    return F.coalesce(F.regexp_extract(text, prefix_tree(winning), 0), F.lit(""))
 
-    Works for any vocabulary size; only distinct texts are expanded, so a text
-    repeated on many rows (a hot category string) is matched once.
-    """
-    text = F.col(text_col) if isinstance(text_col, str) else text_col
-    key = F.lower(text) if lower else text
-    min_len = vocab.agg(F.min(F.length("label"))).first()[0]
-    if min_len is None:
-        raise ValueError("the vocabulary is empty")
-    gram = max(1, min(int(min_len), JOIN_GRAM))
-    with_key = df.withColumn("_t", key)
-    texts = with_key.select("_t").filter(F.col("_t").isNotNull()).distinct()
-    tags = _join_tags(texts, vocab, gram)
-    return (with_key.join(tags, "_t", "left")
-            .withColumn(out, F.coalesce(F.col("_tag"), F.lit("")))
-            .drop("_t", "_tag"))
+
+def contains_any(text: Column, labels: Sequence[str]) -> Column:
+    """True when ``text`` contains at least one label; NULL text gives false."""
+    return first_label(text, labels) != ""
 
 
 def keyword_tag(df: DataFrame, text_col: str | Column, labels: Sequence[str], out: str = "food_item",
@@ -125,11 +78,6 @@ def keyword_tag(df: DataFrame, text_col: str | Column, labels: Sequence[str], ou
     text = F.col(text_col) if isinstance(text_col, str) else text_col
     if lower:
         text = F.lower(text)
-    if len(labels) > REGEX_LABEL_LIMIT:
-        spark = df.sparkSession
-        vocab = spark.createDataFrame(
-            [(i + 1, label) for i, label in enumerate(labels)], "priority int, label string")
-        return tag_by_join(df, text, vocab, out, lower=False)
     return df.withColumn(out, first_label(text, labels))
 
 
@@ -142,9 +90,6 @@ def keyword_filter(df: DataFrame, text_col: str, labels: Sequence[str], lower: b
     text = F.col(text_col)
     if lower:
         text = F.lower(text)
-    if len(labels) > REGEX_LABEL_LIMIT:
-        tagged = keyword_tag(df, text_col, labels, "_tag", lower=lower)
-        return tagged.filter(F.col("_tag") != "").drop("_tag")
     return df.filter(contains_any(text, labels))
 
 

@@ -1,8 +1,8 @@
 """The label vocabulary: cleaning the hand-written label file into an ordered list.
 
 The vocabulary is configuration, not data: a few dozen to a few thousand
-labels. Its cleaned form is small, and tagging needs it on the driver to
-build match expressions, so :class:`Vocabulary` collects it behind a size check.
+labels, typed by hand. Tagging needs it on the driver to build its match expression,
+so :class:`Vocabulary` collects it.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import types as T
 
 from platelens.functions.text import strip_whitespace
 
-# Upper bound on the labels a vocabulary may hold on the driver.
-MAX_VOCABULARY = 1_000_000
-
 VOCABULARY_SCHEMA = T.StructType([
     T.StructField("priority", T.IntegerType()),
     T.StructField("label", T.StringType()),
@@ -39,7 +36,7 @@ def clean_vocabulary(labels: DataFrame, label_col: str = "label", order_col: str
         F.lower(strip_whitespace(label_col)).alias("label"),
     ).filter(F.col("label") != "")
     first = cleaned.groupBy("label").agg(F.min("line_no").alias("line_no"))
-    # The vocabulary is bounded (see Vocabulary.collect); a global order over it is cheap.
+    # A vocabulary is a file typed by hand, so a global order over it is cheap.
     return first.select(
         F.row_number().over(Window.orderBy("line_no")).cast("int").alias("priority"),
         "label",
@@ -70,17 +67,11 @@ class Vocabulary:
     labels: tuple[str, ...]
 
     @classmethod
-    def collect(cls, vocab: DataFrame, limit: int = MAX_VOCABULARY) -> "Vocabulary":
-        """Bring a ``(priority, label)`` frame to the driver; at most ``limit`` labels.
-
-        One job fetches at most ``limit + 1`` rows, so an oversized vocabulary
-        is refused without ever being collected whole.
-        """
-        rows = vocab.orderBy("priority").limit(limit + 1).collect()
+    def collect(cls, vocab: DataFrame) -> "Vocabulary":
+        """Bring a ``(priority, label)`` frame to the driver."""
+        rows = vocab.orderBy("priority").collect()
         if not rows:
             raise EmptyVocabularyError("the vocabulary has no usable label")
-        if len(rows) > limit:
-            raise ValueError(f"the vocabulary exceeds the driver limit of {limit} labels")
         return cls(tuple(r["label"] for r in rows))
 
     def __len__(self) -> int:

@@ -16,8 +16,7 @@ from platelens.sources.tables import read_table
 def load_vocabulary(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Vocabulary]:
     """The cleaned vocabulary of ``tables_dir`` as a frame and as a driver-side list.
 
-    The label file is configuration that is collected anyway (behind the size
-    check of :meth:`Vocabulary.collect`), so it is read into one partition:
+    The label file is configuration that is collected anyway, so it is read into one partition:
     cleaning, de-duplication and ranking then need no shuffle and the whole
     load is a single job. Fails when no label remains.
     """

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from platelens.functions.text import plain_float
 from platelens.operators.aggregate import group_profile, lookup, preview
@@ -26,6 +27,9 @@ PROFILE_VALUE_COLUMNS = [
     "avg_fiber", "avg_vitc",
 ]
 PROFILE_COLUMNS = ["food_item"] + PROFILE_VALUE_COLUMNS
+PROFILE_SCHEMA = T.StructType(
+    [T.StructField("food_item", T.StringType())]
+    + [T.StructField(c, T.FloatType() if c in ("max_calorie", "min_calorie") else T.DoubleType()) for c in PROFILE_VALUE_COLUMNS])
 
 # Clean measure -> profile average column (calories also get a range).
 _AVERAGES = [

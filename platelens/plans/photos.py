@@ -113,28 +113,6 @@ def batch_label(files: DataFrame, make_predictor: Callable[[], Predictor], model
     return files.select(id_col, input_col).mapInPandas(run, LABEL_SCHEMA)
 
 
-def make_signature_model() -> Predictor:
-    """A stand-in model: labels a photo by its file signature, with full confidence.
-
-    It exercises the batching and caching of :func:`batch_label`; a real
-    deployment passes its own image classifier instead.
-    """
-    def predict(contents: pd.Series) -> pd.DataFrame:
-        labels = []
-        for b in contents:
-            b = bytes(b) if b is not None else b""
-            if not b:
-                labels.append("empty")
-            elif b[:3] == b"\xff\xd8\xff" and b[-2:] == b"\xff\xd9":
-                labels.append("jpeg")
-            elif b[:8] == b"\x89PNG\r\n\x1a\n":
-                labels.append("png")
-            else:
-                labels.append("other")
-        return pd.DataFrame({"label": labels, "score": [1.0] * len(labels)})
-    return predict
-
-
 # --- jobs over a folder of tables ----------------------------------------
 
 def build_photo_ingest(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
@@ -167,17 +145,6 @@ def build_photo_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sort_array(F.collect_list("path")).alias("paths")).filter(F.col("n_files") >= 2)
 
 
-def build_photo_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Label every uploaded photo in batches with the stand-in signature model.
-
-    Labels are written while Arrow batches are bounded, since every row
-    carries a whole photo.
-    """
-    files = read_table(spark, tables_dir, "photo_files")
-    with arrow_batch_rows(spark):
-        return materialize(batch_label(files, make_signature_model, "signature"), new_run_dir(spark, "photo_labels"))
-
-
 # --- the results stated in SQL (DuckDB), for checks ------------------------
 
 PHOTO_INGEST_SQL = """

@@ -4,41 +4,50 @@ from __future__ import annotations
 
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelens.plans.common import load_vocabulary
-from platelens.plans.nutrients import NUTRIENT_PROFILE_SQL, PROFILE_COLUMNS, nutrient_profile, tag_foods
-from platelens.plans.places import PLACE_COLUMNS, PLACES_SCHEMA, TOP_RATED_PLACES_SQL, top_rated
+from platelens.plans.nutrients import NUTRIENT_PROFILE_SQL, PROFILE_SCHEMA, nutrient_profile, tag_foods
+from platelens.plans.places import PLACES_SCHEMA, TOP_RATED_PLACES_SQL, top_rated
 from platelens.operators.tagging import keyword_tag
-from platelens.session import new_run_dir
+from platelens.operators.vocabulary import VOCABULARY_SCHEMA
+from platelens.session import new_run_dir, table_exists
 from platelens.sources.sinks import table_sink
 from platelens.sources.tables import read_table
 
 
-def write_serving_tables(profile: DataFrame, places: DataFrame, root: str,
-                         mode: str = "errorifexists") -> DataFrame:
+SERVED = {"nutrients": PROFILE_SCHEMA, "restaurant": PLACES_SCHEMA, "labels": VOCABULARY_SCHEMA}
+
+
+def read_served(spark: SparkSession, root: str, name: str, format: str = "parquet") -> DataFrame:
+    """One of the stored serving tables, with its declared columns."""
+    schema = SERVED[name]
+    return spark.read.schema(schema).format(format).load(f"{root}/{name}").select(*schema.names)
+
+
+def write_serving_tables(profile: DataFrame, places: DataFrame, root: str, mode: str = "errorifexists",
+                         format: str = "parquet", labels: DataFrame | None = None) -> DataFrame:
     """Write ``nutrients`` and ``restaurant`` under ``root``, read both back and count them.
 
     ``restaurant`` is stored one folder per label, so reads by ``food_item``
     touch only that label. By default an existing table fails the job and is
-    left unchanged; ``'overwrite'`` replaces and ``'append'`` adds.
+    left unchanged; ``'overwrite'`` replaces and ``'append'`` adds. With ``labels``, the
+    vocabulary is stored beside them.
     """
     spark = profile.sparkSession
-    if mode in ("error", "errorifexists"):  # look at both first, so that a failure leaves nothing behind
-        for name in ("nutrients", "restaurant"):
-            target = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{name}")
-            if target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target):
-                raise AnalysisException(f"{root}/{name} exists; choose another save mode to change it")
-    table_sink(profile, f"{root}/nutrients", mode=mode)
-    table_sink(places.filter(F.col("food_item") != "").hint("rebalance", "food_item"), f"{root}/restaurant",
-               mode=mode, partition_by=["food_item"])
-    nutrients = spark.read.parquet(f"{root}/nutrients").select(*PROFILE_COLUMNS)
-    restaurant = spark.read.schema(PLACES_SCHEMA).parquet(f"{root}/restaurant").select(*PLACE_COLUMNS)
-    return (nutrients.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit("nutrients").alias("table_name"), "n_rows")
-            .unionByName(restaurant.agg(F.count(F.lit(1)).alias("n_rows"))
-                         .select(F.lit("restaurant").alias("table_name"), "n_rows")))
+    frames = {"nutrients": profile, "restaurant": places.filter(F.col("food_item") != "").hint("rebalance", "food_item")}
+    if labels is not None:
+        frames["labels"] = labels.coalesce(1)
+    if mode in ("error", "errorifexists"):  # look at all first, so that a failure leaves nothing behind
+        for name in frames:
+            if table_exists(spark, f"{root}/{name}", format):
+                raise FileExistsError(f"{root}/{name} exists; choose another save mode to change it")
+    for name, frame in frames.items():
+        table_sink(frame, f"{root}/{name}", format, mode, ["food_item"] if name == "restaurant" else None)
+    counts = [read_served(spark, root, name, format).agg(F.count(F.lit(1)).alias("n_rows"))
+              .select(F.lit(name).alias("table_name"), "n_rows") for name in ("nutrients", "restaurant")]
+    return counts[0].unionByName(counts[1])
 
 
 def sql_over_views(spark: SparkSession, sql: str, args: dict[str, Any] | None = None,

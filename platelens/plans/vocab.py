@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platelens.operators.tagging import keyword_tag
+from platelens.operators.tagging import first_label, keyword_tag
 from platelens.operators.vocabulary import label_shadowing
 from platelens.plans.common import VOCABULARY_CTE, load_vocabulary, tag_cte
 from platelens.sources.tables import read_table
@@ -40,6 +42,26 @@ def build_untagged_rows_share(spark: SparkSession, tables_dir: str) -> DataFrame
     return foods.unionByName(places)
 
 
+def tag_changes(df: DataFrame, text_col: str, old: Sequence[str], new: Sequence[str]) -> DataFrame:
+    """How many rows change their tag from one vocabulary to another: ``old_tag, new_tag, n_rows``.
+
+    Both tags come from one scan, and rows are counted before the shuffle.
+    """
+    text = F.lower(text_col)
+    counts = df.select(first_label(text, old).alias("old_tag"), first_label(text, new).alias("new_tag")) \
+        .groupBy("old_tag", "new_tag").agg(F.count(F.lit(1)).alias("n_rows"))
+    return counts.filter(F.col("old_tag") != F.col("new_tag"))
+
+
+def vocabulary_change_impact(spark: SparkSession, tables_dir: str, new: Sequence[str]) -> DataFrame:
+    """What a new ordered vocabulary would change: rows per source, old tag and new tag."""
+    _, old = load_vocabulary(spark, tables_dir)
+    parts = [tag_changes(read_table(spark, tables_dir, table), text, old.labels, new)
+             .select(F.lit(source).alias("source"), "old_tag", "new_tag", "n_rows")
+             for source, table, text in (("nutrients", "nutrient_rows", "name"), ("businesses", "business_lines", "categories"))]
+    return parts[0].unionByName(parts[1])
+
+
 # --- the results stated in SQL (DuckDB), for checks ------------------------
 
 VOCABULARY_CLEAN_SQL = f"""

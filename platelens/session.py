@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +53,17 @@ def materialize(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str, format: str = "parquet") -> bool:
+    """Whether a table can be read at ``path``; errors other than a missing path are raised."""
+    try:
+        spark.read.schema("found string").format(format).load(path)  # with a schema, no data is read
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+    return True
+
+
 def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` when ``max_rows`` (a proven upper bound) is small enough.
 

@@ -26,13 +26,13 @@ def snake_unit(name: str) -> str:
 
 
 def csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None,
-             rename=snake_unit, multiline: bool = True) -> DataFrame:
+             rename=snake_unit, multiline: bool = False) -> DataFrame:
     """Read a headed CSV with every column as text and no inference pass.
 
     The schema is declared: all ``StringType``, named from the header (or
     ``columns``) through ``rename``. Fields follow RFC 4180: quotes are doubled
-    inside quoted fields, which may span lines (``multiline``; each file is
-    then read by one task, so large exports should be split into many files).
+    inside quoted fields. Spark splits a large file among tasks, unless fields may span
+    lines (``multiline``); then one task reads a whole file.
     An empty unquoted field reads as NULL; surrounding spaces are kept.
     """
     names = columns if columns is not None else [rename(n) for n in header_names(spark, path)]

@@ -72,6 +72,19 @@ PHOTO_FILES = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+LABEL_ALIASES = T.StructType([
+    T.StructField("line_no", T.LongType()),
+    T.StructField("alias", T.StringType()),
+    T.StructField("label", T.StringType()),
+])
+
+ANSWER_LOG = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("answered_at", T.TimestampType()),
+])
+
+LABELLED_PHOTOS = T.StructType([*PHOTO_FILES.fields, T.StructField("dish", T.StringType())])
+
 SCHEMAS = {
     "food_labels": FOOD_LABELS,
     "nutrient_rows": NUTRIENT_ROWS,
@@ -79,6 +92,9 @@ SCHEMAS = {
     "crawled_pages": CRAWLED_PAGES,
     "photo_requests": PHOTO_REQUESTS,
     "photo_files": PHOTO_FILES,
+    "label_aliases": LABEL_ALIASES,
+    "answer_log": ANSWER_LOG,
+    "labelled_photos": LABELLED_PHOTOS,
 }
 
 

@@ -1,13 +1,14 @@
 """Vocabulary cleaning and leftmost-then-earliest tagging."""
 
+import random
+
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
-from platelens.operators import tagging
-from platelens.operators.tagging import escape_literal, keyword_filter, keyword_tag, tag_by_join
+from platelens.operators.tagging import escape_literal, keyword_filter, keyword_tag, winning_labels
 from platelens.operators.vocabulary import EmptyVocabularyError, Vocabulary, clean_vocabulary, label_shadowing
+from platelens.plans.vocab import tag_changes
 
 BASE = ["pizza", "cake", "cheesecake", "pie", "ice", "ice cream"]
 
@@ -86,20 +87,10 @@ texts = st.lists(words, max_size=6).map("".join)
 @given(st.lists(texts, min_size=1, max_size=8),
        st.lists(st.sampled_from(["ice", "ice cream", "cream", "pie", "apple pie", "cake", "cheesecake", "e"]),
                 min_size=1, max_size=6, unique=True))
-def test_regex_chunks_and_join_agree_with_brute_force(spark, monkeypatch_chunk, rows, labels):
+def test_tags_agree_with_brute_force(spark, rows, labels):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "i int, t string")
-    expected = [py_tag(t, labels) for t in rows]
-    by_regex = [r.tag for r in keyword_tag(df, "t", labels, "tag", lower=False).orderBy("i").collect()]
-    vocab = spark.createDataFrame([(i + 1, l) for i, l in enumerate(labels)], "priority int, label string")
-    by_join = [r.tag for r in tag_by_join(df, F.col("t"), vocab, "tag", lower=False).orderBy("i").collect()]
-    assert by_regex == expected
-    assert by_join == expected
-
-
-@pytest.fixture()
-def monkeypatch_chunk(monkeypatch):
-    # Small chunks make multi-pattern combination run even for short vocabularies.
-    monkeypatch.setattr(tagging, "REGEX_CHUNK", 2)
+    tags = [r.tag for r in keyword_tag(df, "t", labels, "tag", lower=False).orderBy("i").collect()]
+    assert tags == [py_tag(t, labels) for t in rows]
 
 
 def test_label_shadowing(spark):
@@ -109,17 +100,20 @@ def test_label_shadowing(spark):
     assert rows == {"ice cream": ("ice", 6, 5), "piece": ("pie", 8, 4), "cakes": ("cake", 9, 2)}
 
 
-def test_large_vocabulary_paths_agree(spark, monkeypatch):
-    texts = ["Ice cream cake", "rice bowl", "apple pie", None, "plain", "Cheesecake"]
-    labels = ["pizza", "cake", "cheesecake", "pie", "ice", "ice cream", "apple pie"]
+def test_thousands_of_labels_agree_with_brute_force(spark):
+    rng = random.Random(7)
+    word = lambda n: "".join(rng.choice("abc .(é") for _ in range(n))
+    labels = [label for label in (word(rng.randrange(6, 8)) for _ in range(9000)) if label.strip()]
+    assert len(winning_labels(labels)) > 5000
+    texts = [word(rng.randrange(0, 30)) for _ in range(300)] + [None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
-    expected_tags = [py_tag(t.lower() if t else t, labels) for t in texts]
-    expected_kept = [i for i, tag in enumerate(expected_tags) if tag]
-    # force the join strategy, then several regex chunks
-    monkeypatch.setattr(tagging, "REGEX_LABEL_LIMIT", 3)
-    assert [r.tag for r in keyword_tag(df, "t", labels, "tag").orderBy("i").collect()] == expected_tags
-    assert [r.i for r in keyword_filter(df, "t", labels).orderBy("i").collect()] == expected_kept
-    monkeypatch.setattr(tagging, "REGEX_LABEL_LIMIT", 4096)
-    monkeypatch.setattr(tagging, "REGEX_CHUNK", 2)
-    assert [r.tag for r in keyword_tag(df, "t", labels, "tag").orderBy("i").collect()] == expected_tags
-    assert [r.i for r in keyword_filter(df, "t", labels).orderBy("i").collect()] == expected_kept
+    expected = [py_tag(t, labels) for t in texts]
+    assert [r.tag for r in keyword_tag(df, "t", labels, "tag").orderBy("i").collect()] == expected
+    assert [r.i for r in keyword_filter(df, "t", labels).orderBy("i").collect()] == [i for i, tag in enumerate(expected) if tag]
+
+
+def test_vocabulary_change(spark):
+    df = spark.createDataFrame([("Rice pie",), ("RICE",), ("cake",), (None,), ("none",)], "t string")
+    found = tag_changes(df, "t", ["pie", "cake"], ["rice", "pie", "cake"]).collect()
+    assert sorted(map(tuple, found)) == [("", "rice", 1), ("pie", "rice", 1)]
+    assert tag_changes(df, "t", BASE, BASE).count() == 0
