@@ -34,6 +34,7 @@ class PageFields:
     title: str | None = None
     has_section: bool = False
     image: str | None = None
+    has_grid: bool = False
     grid_links: list[str] = field(default_factory=list)
     links: list[str] = field(default_factory=list)
 
@@ -97,8 +98,7 @@ class _FieldParser(HTMLParser):
             self._void_end(tag)
 
     def handle_startendtag(self, tag, attrs_list):
-        self._start(tag, dict(attrs_list))
-        self._void_end(tag)
+        self.handle_starttag(tag, attrs_list)  # HTML ignores the slash
 
     def _void_end(self, tag):
         # a void (or self-closed) element that is the heading's first child has no text
@@ -114,6 +114,7 @@ class _FieldParser(HTMLParser):
             if self.grid_state == "inside":
                 self.out.grid_links.append(href)
         if tag == sel.grid_tag and self.grid_state == "before" and attrs.get("id") == sel.grid_id:
+            self.out.has_grid = True
             self.grid_state = "inside"
             self.grid_depth = self._depth(tag)
         if tag == sel.image_tag and self.image_state == "before" and sel.image_class in _classes(attrs):

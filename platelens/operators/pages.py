@@ -28,6 +28,7 @@ PAGE_FACTS_SCHEMA = T.StructType([
     T.StructField("title", T.StringType()),
     T.StructField("has_section", T.BooleanType()),
     T.StructField("image", T.StringType()),
+    T.StructField("has_grid", T.BooleanType()),
     T.StructField("grid_links", T.ArrayType(T.StringType())),
     T.StructField("links", T.ArrayType(T.StringType())),
 ])
@@ -59,6 +60,7 @@ def parse_pages(pages: DataFrame, selectors: PageSelectors = PageSelectors()) ->
                 "title": [f.title for f in fields],
                 "has_section": [f.has_section for f in fields],
                 "image": [f.image for f in fields],
+                "has_grid": [f.has_grid for f in fields],
                 "grid_links": [f.grid_links for f in fields],
                 "links": [f.links for f in fields],
             })

@@ -43,15 +43,17 @@ def crawl_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wanted_page_facts(crawled: DataFrame, urls: DataFrame, bound: int, name: str) -> DataFrame:
     """Facts of the latest successful fetch of each URL in ``urls`` (at most ``bound`` URLs).
 
-    Fetches are picked in the JVM by a broadcast join on the URL, the latest
-    fetch per URL is kept, and only those pages are parsed in Python: the
-    card jobs parse about eleven pages per label, not the whole crawl.
+    The latest fetch of each URL is found first, without the pages themselves. Its few
+    ids are then broadcast to a second scan, so pages are parsed where they are read and
+    never shuffled: the card jobs parse about eleven pages per label, not the whole crawl.
     """
     spark = crawled.sparkSession
-    fetches = (successful_fetches(crawled).select("page_id", "url", "fetched_at", "html")
-               .join(broadcast_bounded(urls.select("url").distinct(), bound), "url"))
+    fetches = successful_fetches(crawled)
+    wanted = fetches.select("page_id", "url", "fetched_at").join(broadcast_bounded(urls.select("url").distinct(), bound), "url")
+    newest = materialize(latest_page_ids(wanted).select("page_id"), new_run_dir(spark, f"{name}_ids"))
+    pages = fetches.select("page_id", "url", "fetched_at", "html").join(broadcast_bounded(newest, bound), "page_id", "left_semi")
     with arrow_batch_rows(spark):
-        return materialize(parse_pages(latest_page_ids(fetches)), new_run_dir(spark, name))
+        return materialize(parse_pages(pages), new_run_dir(spark, name))
 
 
 def search_pages(vocab: DataFrame, latest: DataFrame, n_labels: int) -> DataFrame:
@@ -187,6 +189,13 @@ def build_candidate_links(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("label", "pos", "href", "page_id")
 
 
+def build_crawl_queue(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the pages to fetch as a table for the crawler, at ``path`` if given."""
+    vocab_df, vocab = load_vocabulary(spark, tables_dir)
+    queue = crawl_queue(read_table(spark, tables_dir, "crawled_pages"), vocab_df, len(vocab))
+    return materialize(queue, path or new_run_dir(spark, "crawl_queue"))
+
+
 def build_first_card_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The URL of each label's first recipe card."""
     return first_value_per_group(build_recipe_cards(spark, tables_dir), "label", "rank", "url")
@@ -241,6 +250,30 @@ def build_link_rejection_counts(spark: SparkSession, tables_dir: str) -> DataFra
                                ["n_links"] + [f"n_{r}" for r in rules] + ["n_cards"]]))
 
 
+def crawl_queue(crawled: DataFrame, vocab: DataFrame, n_labels: int) -> DataFrame:
+    """The pages that labels need and the crawl lacks: ``url, reason, n_labels, last_fetched_at``.
+
+    Needed are each label's search page and the pages of its candidate links. A page is queued
+    if it was ``never fetched``, if all its fetches ``failed``, or if a search page has
+    ``no results`` grid. Only fetches of needed URLs are looked at, at most eleven URLs per label.
+    """
+    search = label_search_urls(vocab)
+    facts = wanted_page_facts(crawled, search, n_labels, "search_facts")
+    links = candidate_links(search_page_links(search_pages(vocab, facts, n_labels)), n=CANDIDATES_PER_LABEL)
+    needed = search.unionByName(links.select("label", F.col("href").alias("url"))) \
+        .groupBy("url").agg(F.count_distinct("label").alias("n_labels"))
+    needed = needed.join(facts.where("not has_grid").select("url", F.lit(True).alias("_empty")), "url", "left")
+    bound = n_labels * (CANDIDATES_PER_LABEL + 1)
+    usable = (F.col("status") == 200) & F.col("html").isNotNull()
+    fetched = crawled.select("url", "fetched_at", usable.alias("_usable")) \
+        .join(broadcast_bounded(needed.select("url"), bound), "url") \
+        .groupBy("url").agg(F.max("fetched_at").alias("last_fetched_at"), F.max("_usable").alias("_usable"))
+    reason = F.when(F.col("_usable").isNull(), "never fetched").when(~F.col("_usable"), "failed") \
+        .when(F.col("_empty"), "no results")
+    return needed.join(fetched, "url", "left").select("url", reason.alias("reason"), "n_labels", "last_fetched_at") \
+        .where("reason is not null")
+
+
 def reachable_pages(starts: DataFrame, latest: DataFrame, work_dir: str) -> DataFrame:
     """Breadth-first search over links between crawled pages, with no depth limit.
 

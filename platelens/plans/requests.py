@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platelens.functions.annotations import top_label
-from platelens.functions.text import utc_date, utc_hour
-from platelens.plans.common import VOCABULARY_CTE
+from platelens.functions.text import strip_whitespace, utc_date, utc_hour
+from platelens.plans.common import VOCABULARY_CTE, load_vocabulary
 from platelens.sources.tables import read_table
 
 
@@ -95,6 +95,56 @@ def approx_top_labels(spark: SparkSession, tables_dir: str, share: float = 0.01)
             .select("label", F.col("n").cast("double").alias("est_count")))
 
 
+def answer_latency_hourly(requests: DataFrame, answers: DataFrame, target_seconds: float) -> DataFrame:
+    """Per UTC hour of arrival: requests, answered ones, those answered in time, and their share.
+
+    A request counts by its first answer; later ones and answers to unknown requests
+    change nothing. Both logs are put one below the other and grouped by request in a single shuffle.
+    """
+    rows = requests.select("request_id", "received_at", F.lit(None).cast("timestamp").alias("answered_at")) \
+        .unionByName(answers.select("request_id", F.lit(None).cast("timestamp").alias("received_at"), "answered_at"))
+    first = rows.groupBy("request_id").agg(F.min("received_at").alias("received_at"), F.min("answered_at").alias("answered_at")) \
+        .where("received_at is not null")
+    delay = F.unix_micros("answered_at") - F.unix_micros("received_at")
+    return first.groupBy(utc_hour("received_at").alias("hour")).agg(
+        F.count(F.lit(1)).alias("n_requests"), F.count("answered_at").alias("n_answered"),
+        F.count_if(delay <= round(target_seconds * 1_000_000)).alias("n_in_time")) \
+        .withColumn("in_time_share", F.col("n_in_time") / F.col("n_requests"))
+
+
+def request_latency_sla(spark: SparkSession, tables_dir: str, target_seconds: float = 30) -> DataFrame:
+    """How many photo requests of each hour the stream answered within the target delay."""
+    return answer_latency_hourly(read_table(spark, tables_dir, "photo_requests"), read_table(spark, tables_dir, "answer_log"),
+                                 target_seconds)
+
+
+def alias_table(aliases: DataFrame, vocab: DataFrame) -> DataFrame:
+    """``alias, food_item``: the aliases that count, one row each.
+
+    An alias must name a label of the vocabulary and must not be one itself. Of several rows
+    for an alias, the earliest line counts.
+    """
+    clean = lambda c: F.lower(strip_whitespace(c))
+    usable = aliases.select("line_no", clean("alias").alias("alias"), clean("label").alias("label")) \
+        .where("alias <> ''").join(vocab.select("label"), "label")
+    first = usable.groupBy("alias").agg(F.min_by("label", "line_no").alias("food_item"))
+    return first.join(vocab.select(F.col("label").alias("alias")), "alias", "left_anti")
+
+
+def label_alias_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each request's vocabulary label, taken from its own label or from the alias file.
+
+    The vocabulary and the alias file are typed by hand, so the names that can match are
+    broadcast to the requests.
+    """
+    vocab, _ = load_vocabulary(spark, tables_dir)
+    aliases = alias_table(read_table(spark, tables_dir, "label_aliases"), vocab)
+    names = vocab.select(F.col("label").alias("_name"), F.col("label").alias("food_item"), F.lit("vocabulary").alias("matched_by")) \
+        .unionByName(aliases.select(F.col("alias").alias("_name"), "food_item", F.lit("alias").alias("matched_by")))
+    r = distinct_requests(spark, tables_dir, "ts").withColumn("_name", F.lower(strip_whitespace("label")))
+    return r.join(F.broadcast(names), "_name", "left").select("request_id", "ts", "label", "food_item", "matched_by")
+
+
 # --- the results stated in SQL (DuckDB), for checks ------------------------
 
 _LABEL_SQL = "json_extract_string(response, '$.responses[0].webDetection.webEntities[0].description')"

@@ -7,7 +7,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from frames import assert_same_rows, duckdb_frame
-from platelens.plans import nutrients, photos, places
+from platelens.plans import dishes, nutrients, photos, places
 from platelens.plans.common import load_vocabulary
 from platelens.plans.serving import build_label_sql_view, sql_over_views, write_serving_tables
 from platelens.plans.upserts import build_places_store, build_profile_store, merge_places_batch, merge_profile_batch
@@ -174,9 +174,8 @@ def test_photo_jobs(spark, sf01, scratch):
     assert_same_rows(audit.toPandas(), duckdb_frame(photos.PHOTO_CONTENT_AUDIT_SQL, sf01))
     dups = photos.build_photo_duplicates(spark, sf01).collect()
     assert all(r.n_files == len(r.paths) >= 2 and r.first_path == r.paths[0] for r in dups)
-    labels = photos.build_photo_labels(spark, sf01)
-    kinds = {r.path: r.kind for r in audit.collect()}
-    assert {r.path: r.label for r in labels.collect()} == kinds
+    labels = dishes.build_photo_labels(spark, sf01)
+    assert {r.path: r.kind for r in labels.collect()} == {r.path: r.kind for r in audit.collect()}
 
 
 def test_read_photo_files(spark, scratch):
