@@ -12,21 +12,38 @@ import types
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from platelens.session import arrow_batch_rows, materialize, new_run_dir
+from platelens.session import materialize, new_run_dir, table_exists
 from platelens.sources.files import read_photo_files
 from platelens.sources.tables import read_table
 
 
+# Bits of the filter that drops unwanted photos: 16 MB.
+FILTER_BITS = 1 << 27
+
+
 def content_key(content: str = "content"):
     """Lower-case hex SHA-256 of a binary column."""
     return F.sha2(F.col(content), 256)
 
 
+def possible_rows(df: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows of ``df`` whose ``key`` is surely not in ``wanted``, without a shuffle of ``df``.
+
+    Each wanted key sets one of ``FILTER_BITS`` bits, whatever their number; the bits are broadcast.
+    """
+    number = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS)) + 1
+    bits = wanted.groupBy(F.bitmap_bucket_number(number).alias("_bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(number)).alias("_bits"))
+    at = F.bitmap_bit_position(number)
+    byte = F.conv(F.hex(F.substring("_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = df.withColumn("_bucket", F.bitmap_bucket_number(number)).join(F.broadcast(bits), "_bucket")
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).drop("_bucket", "_bits")
+
+
 def ingest_photos(files: DataFrame, store_path: str) -> DataFrame:
     """Store each distinct content once under its key and describe every content.
 
@@ -34,10 +51,10 @@ def ingest_photos(files: DataFrame, store_path: str) -> DataFrame:
     stored (from an earlier run) are skipped, so a rerun adds nothing. Returns
     ``(photo_key, length, n_files, first_path)``.
 
-    Keys and the per-key summary are computed without moving any bytes; the
+    Keys and the per-key summary are computed without moving any bytes. The
     content of each new key's first path is then picked by a join on
-    ``(photo_key, path)``, the only step where photo bytes cross a shuffle
-    (none when adaptive execution broadcasts the small side).
+    ``(photo_key, path)``, after a bit filter has dropped the photos that aren't
+    wanted, so that of stored photos and copies hardly any byte crosses a shuffle.
     """
     spark = files.sparkSession
     keyed = files.select("path", "content", content_key().alias("photo_key"),
@@ -46,16 +63,10 @@ def ingest_photos(files: DataFrame, store_path: str) -> DataFrame:
         keyed.groupBy("photo_key").agg(F.max("length").alias("length"), F.count(F.lit(1)).alias("n_files"),
                                        F.min("path").alias("first_path")),
         new_run_dir(spark, "photo_summary"))
-    try:
-        stored = spark.read.parquet(store_path).select("photo_key")
-    except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
-            raise
-        stored = None
     wanted = summary.select("photo_key", F.col("first_path").alias("path"))
-    if stored is not None:
-        wanted = wanted.join(stored, "photo_key", "left_anti")
-    new = keyed.join(wanted, ["photo_key", "path"])
+    if table_exists(spark, store_path):
+        wanted = wanted.join(spark.read.parquet(store_path).select("photo_key"), "photo_key", "left_anti")
+    new = possible_rows(keyed, wanted, "path").join(wanted, ["photo_key", "path"])
     new.select("photo_key", "length", "content").write.mode("append").parquet(store_path)
     return summary
 

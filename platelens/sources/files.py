@@ -26,17 +26,21 @@ def snake_unit(name: str) -> str:
 
 
 def csv_scan(spark: SparkSession, path: str, columns: list[str] | None = None,
-             rename=snake_unit, multiline: bool = False) -> DataFrame:
+             rename=snake_unit, multiline: bool | None = None) -> DataFrame:
     """Read a headed CSV with every column as text and no inference pass.
 
     The schema is declared: all ``StringType``, named from the header (or
     ``columns``) through ``rename``. Fields follow RFC 4180: quotes are doubled
-    inside quoted fields. Spark splits a large file among tasks, unless fields may span
-    lines (``multiline``); then one task reads a whole file.
+    inside quoted fields, which may span lines. Where some do (``multiline``; unless told, a
+    scan for lines with an odd number of quotes finds out), one task reads each whole file;
+    otherwise Spark splits large files among tasks.
     An empty unquoted field reads as NULL; surrounding spaces are kept.
     """
     names = columns if columns is not None else [rename(n) for n in header_names(spark, path)]
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
+    if multiline is None:
+        quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+        multiline = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
     return (spark.read.schema(schema)
             .option("header", True).option("enforceSchema", True)
             .option("quote", '"').option("escape", '"')

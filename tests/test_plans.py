@@ -1,9 +1,12 @@
 """Physical-plan properties that matter at scale."""
 
+from pyspark.sql import functions as F
+
 from platelens.operators.enrich import labelled_requests
+from platelens.plans import recipes
 from platelens.plans.common import load_vocabulary
 from platelens.plans.nutrients import nutrient_profile
-from platelens.plans.recipes import crawl_index, recipe_cards
+from platelens.plans.photos import possible_rows
 from platelens.sources.tables import read_table
 
 
@@ -18,12 +21,26 @@ def test_request_dedupe_is_a_hash_aggregate_without_reply_text(spark, sf01):
     assert "response" not in exchange
 
 
-def test_page_facts_are_not_shuffled_for_cards(spark, sf01):
-    vocab_df, vocab = load_vocabulary(spark, sf01)
-    plan = plan_of(recipe_cards(vocab_df, crawl_index(spark, sf01), len(vocab)))
-    assert "BroadcastHashJoin" in plan
-    assert "SortMergeJoin" not in plan
-    assert "html" not in plan
+def test_pages_are_not_shuffled_for_cards(spark, sf01, monkeypatch):
+    plans = []
+    write = recipes.materialize
+    monkeypatch.setattr(recipes, "materialize", lambda df, path: plans.append(plan_of(df)) or write(df, path))
+    recipes.build_recipe_cards(spark, sf01)
+    shuffles = [i for plan in plans for i in plan.splitlines() if "Exchange" in i]
+    assert len(plans) == 6 and shuffles
+    for plan in plans:
+        lines = plan.splitlines()
+        if "MapInPandas" in plan:  # the pages are read and parsed in one stage
+            above = [i for i, line in enumerate(lines) if "html" in line]
+            shuffled = [i for i, line in enumerate(lines) if "Exchange hash" in line or "Exchange range" in line]
+            assert above and not shuffled
+
+
+def test_stored_photos_are_dropped_before_the_shuffle(spark):
+    files = spark.range(5000).select(F.concat(F.lit("p"), "id").alias("path"))
+    wanted = files.where("path like 'p%77'")
+    assert possible_rows(files, wanted, "path").count() == wanted.count()
+    assert "Exchange hashpartitioning(path" not in plan_of(possible_rows(files, wanted, "path"))
 
 
 def test_vocabulary_load_is_one_job(spark, sf01):

@@ -8,7 +8,7 @@ from platelens.functions.annotations import top_label
 from platelens.functions.html import extract_fields
 from platelens.functions.text import plain_float, strip_whitespace
 from platelens.sources.tables import PHOTO_REQUESTS
-from platelens.streaming.requests import dedupe_requests, request_stream, start_append
+from platelens.streaming.requests import read_appended, request_stream, start_append
 
 
 def test_numbers_and_white_space(spark):
@@ -45,5 +45,5 @@ def test_late_request_is_answered_once(spark, scratch):
         .coalesce(1).write.mode("append").parquet(f"{scratch}/in")
     for rows in ([row(1, 0), row(2, 1)], [row(3, 60), row(1, 0)], [row(3, 60)]):
         write(rows)
-        start_append(dedupe_requests(request_stream(spark, f"{scratch}/in")), f"{scratch}/out", f"{scratch}/progress").awaitTermination()
-    assert sorted(r.request_id for r in spark.read.parquet(f"{scratch}/out").collect()) == [1, 2, 3]
+        start_append(request_stream(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/progress").awaitTermination()
+    assert sorted(r.request_id for r in read_appended(spark, f"{scratch}/out").collect()) == [1, 2, 3]
