@@ -87,9 +87,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     """Compare every text with every benchmark item.
 
     Appends to the ``keep`` columns: ``contaminated``; ``overlap``, the best share of
-    agreeing words found in a window; ``n_items``, the contaminating items; and the best
-    item's id as ``item`` with the window's first word in the text, ``at_word`` (null if
-    clean). Ties go to the first item. A null or empty text is clean, and so is every text
+    agreeing words found in a window; ``n_items``, the contaminating items; and, null if
+    clean, the best of these as ``item`` with its own ``item_overlap`` and the window's first word
+    in the text, ``at_word``. Ties go to the smallest id. A null or empty text is clean, and so is every text
     if the benchmark is empty. Items without words match nothing.
 
     The benchmark is collected in blocks of about ``block_words`` words, so what a task
@@ -99,7 +99,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
         .where(F.col("text").isNotNull())
     total = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, -(-total // (6 * block_words)))
-    found = {"contaminated": "boolean", "overlap": "double", "n_items": "int", "item": "bigint", "at_word": "int"}
+    found = {"contaminated": "boolean", "overlap": "double", "n_items": "int", "item": "bigint", "item_overlap": "double",
+             "at_word": "int"}
     kept = [c for c in (docs.columns if keep is None else keep) if c not in found]
     out = docs
     for k in range(blocks):
@@ -114,13 +115,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
         out = map_texts(out, text_col, names, lambda shared=shared: _search(shared(), masks, window, threshold),
                         carried)
     if blocks > 1:
-        best = F.greatest(*[F.struct(F.col(f"overlap_{k}").alias("overlap"), F.lit(-k).alias("k"),
+        best = F.greatest(*[F.struct(F.col(f"item_overlap_{k}").alias("item_overlap"), (-F.col(f"item_{k}")).alias("first"),
                                      F.col(f"item_{k}").alias("item"), F.col(f"at_word_{k}").alias("at_word"))
-                            for k in range(blocks)])
+                            for k in range(blocks)])  # null, as for a clean text, is the least
         out = out.select(*kept, F.greatest(*[F.col(f"contaminated_{k}") for k in range(blocks)]).alias("contaminated"),
-                         best["overlap"].alias("overlap"),
+                         F.greatest(*[F.col(f"overlap_{k}") for k in range(blocks)]).alias("overlap"),
                          sum((F.col(f"n_items_{k}") for k in range(1, blocks)), F.col("n_items_0")).alias("n_items"),
-                         best["item"].alias("item"), best["at_word"].alias("at_word"))
+                         *[best[c].alias(c) for c in ("item", "item_overlap", "at_word")])
     return out
 
 
@@ -131,19 +132,22 @@ def _search(items: Items, masks: Sequence[str], window: int, threshold: float):
     likely[(items.seeds & low).astype(np.int64)] = True
     short = bool(len(items.ids)) and bool((np.diff(items.starts)[np.diff(items.starts) > 0] < min(map(len, masks))).any())
 
-    def hits(words: np.ndarray) -> set[tuple[int, int]]:
-        """Pairs of an item and the shift from its place to the text's."""
-        out: set[tuple[int, int]] = set()
+    def hits(words: np.ndarray) -> list[list[int]]:
+        """Each item with every shift from its place to the text's, once."""
+        found = [np.empty((0, 2), np.int64)]
         seeds = [seed_hashes(words, mask) for mask in masks] + ([words ^ np.uint64(1)] if short else [])
         for s in seeds:
-            at = np.flatnonzero(likely[(s & low).astype(np.int64)])
-            if len(at):
+            likely_at = np.flatnonzero(likely[(s & low).astype(np.int64)])
+            for i in range(0, len(likely_at), 4096):  # a repeated word may fit many places
+                at = likely_at[i:i + 4096]
                 left = np.searchsorted(items.seeds, s[at], "left")
-                right = np.searchsorted(items.seeds, s[at], "right")
-                for i, a, b in zip(at, left, right):
-                    for place in items.places[a:b]:
-                        out.add((int(np.searchsorted(items.starts, place, "right")) - 1, int(i - place)))
-        return out
+                n = np.searchsorted(items.seeds, s[at], "right") - left
+                if n.any():
+                    nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                    place = items.places[np.repeat(left, n) + nth]
+                    item = np.searchsorted(items.starts, place, "right") - 1
+                    found.append(np.unique(np.stack([item, np.repeat(at, n) - place], axis=1), axis=0))
+        return np.unique(np.concatenate(found), axis=0).tolist()
 
     def one(text: str | None) -> tuple:
         words = hashed_words([text], plain=True)[0]
@@ -154,8 +158,8 @@ def _search(items: Items, masks: Sequence[str], window: int, threshold: float):
             if overlap >= (threshold if items.starts[item + 1] - items.starts[item] >= window else 1.0):
                 share[item] = max(share.get(item, (0.0, 0)), (overlap, -at))
         if not share:
-            return False, found, 0, None, None
+            return False, found, 0, None, None, None
         item = min(share, key=lambda i: (-share[i][0], i))
-        return True, found, len(share), items.ids[item], -share[item][1]
+        return True, found, len(share), items.ids[item], share[item][0], -share[item][1]
 
     return lambda texts: list(zip(*map(one, texts)))

@@ -33,20 +33,38 @@ PHRASES = {
     "mit license": "mit",
 }
 
-#: Opening sentences of common license notices, with the label of each license.
+class Notice(NamedTuple):
+    """A license's label and a sentence of its notice, with words that must stand there or must not."""
+    label: str
+    text: str
+    needed: str = ""
+    foreign: str = ""
+
+
+#: Opening sentences of common license notices.
 TEMPLATES = (
-    ("apache", "Licensed under the Apache License, Version 2.0"),
-    ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
-            " that the following conditions are met"),
-    ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
-            " General Public License as published by the Free Software Foundation"),
-    ("gpl", "This work is licensed under the GNU General Public License, version 3"),
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
-            " associated documentation files, to deal in the Software without restriction"),
-    ("mit", "Released under the MIT License"),
-    ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    Notice("agpl", "GNU Affero General Public License as published by the Free Software Foundation", "affero"),
+    Notice("apache", "Licensed under the Apache License, Version 2.0", "apache"),
+    Notice("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
+    Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided"
+                  " that the following conditions are met"),
+    Notice("bsd", "Released under the BSD License", "bsd"),
+    Notice("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License",
+           "commons attribution", "sharealike noncommercial noderivatives noderivs"),
+    Notice("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
+           "commons sharealike", "noncommercial"),
+    Notice("epl", "made available under the terms of the Eclipse Public License", "eclipse"),
+    Notice("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU"
+                  " General Public License as published by the Free Software Foundation", "gnu", "lesser library affero"),
+    Notice("gpl", "This work is licensed under the GNU General Public License, version 3", "gnu", "lesser library affero"),
+    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee"
+                  " is hereby granted"),
+    Notice("lgpl", "GNU Lesser General Public License as published by the Free Software Foundation", "lesser"),
+    Notice("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+                  " associated documentation files, to deal in the Software without restriction"),
+    Notice("mit", "Released under the MIT License", "mit"),
+    Notice("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla"),
+    Notice("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered"),
 )
 
 #: ASCII characters other than digits and lower-case letters separate words; the new line also ends a block.
@@ -58,6 +76,8 @@ class Template(NamedTuple):
     words: tuple[bytes, ...]  # distinct, from rare to frequent
     needed: int               # so many of them make a match
     length: int               # words in a run of text that can hold the notice
+    marks: frozenset[bytes]   # these must be among them
+    foreign: frozenset[bytes]  # and these must not stand there
 
 
 def spaced(text: str | None) -> bytes:
@@ -75,24 +95,25 @@ def word_frequencies(docs: DataFrame, text_col: str, words: frozenset[bytes]) ->
     return {r["word"].encode(): r["count"] for r in rows}
 
 
-def order_templates(templates: Sequence[tuple[str, str]], frequency: dict[bytes, int],
+def order_templates(templates: Sequence[Notice], frequency: dict[bytes, int],
                     threshold: float) -> list[Template]:
     """Templates with their distinct words in the corpus order, rare words first."""
     out = []
-    for label, text in templates:
+    for label, text, marks, foreign in templates:
         standing = spaced(text).split()
         words = sorted(set(standing), key=lambda w: (frequency.get(w, 0), w))
         if words:
             out.append(Template(label, tuple(words), max(1, math.ceil(threshold * len(words) - 1e-9)),
-                                math.ceil(len(standing) / max(threshold, 0.5))))
+                                math.ceil(len(standing) / max(threshold, 0.5)),
+                                frozenset(spaced(marks).split()), frozenset(spaced(foreign).split())))
     return out
 
 
 def matches(block: frozenset[bytes] | set[bytes], templates: Sequence[Template]) -> list[tuple[str, float]]:
     """Label and containment of each template that the block matches."""
     found = []
-    for label, words, needed, _ in templates:
-        if len(block) < needed:
+    for label, words, needed, _, marks, foreign in templates:
+        if len(block) < needed or not marks <= block or not foreign.isdisjoint(block):
             continue
         n = len(words)
         first = next((i for i in range(n - needed + 1) if words[i] in block), None)
@@ -108,9 +129,9 @@ def wrapped_matches(paragraph: Sequence[bytes], templates: Sequence[Template]) -
     """Label and containment of each template that a run of the paragraph's words matches."""
     found, distinct = [], set(paragraph)
     for template in templates:
-        if not matches(distinct, [template]):
+        if not matches(distinct - template.foreign, [template]):
             continue
-        wanted, held, counts, best = set(template.words), deque(), Counter(), 0
+        wanted, held, counts, best = template.foreign.union(template.words), deque(), Counter(), 0
         for i, word in enumerate(paragraph):
             if word in wanted:
                 held.append((i, word))
@@ -120,7 +141,8 @@ def wrapped_matches(paragraph: Sequence[bytes], templates: Sequence[Template]) -
                     counts[gone] -= 1
                     if not counts[gone]:
                         del counts[gone]
-                best = max(best, len(counts))
+                if len(counts) > best and template.marks <= counts.keys() and template.foreign.isdisjoint(counts):
+                    best = len(counts)
         if best >= template.needed:
             found.append((template.label, best / len(template.words)))
     return found
@@ -138,7 +160,7 @@ def phrase_places(words: bytes, phrase: bytes) -> list[int]:
 
 
 def scan_licenses(docs: DataFrame, text_col: str = "text", keep: Sequence[str] | None = None,
-                  templates: Sequence[tuple[str, str]] = TEMPLATES, phrases: dict[str, str] = PHRASES,
+                  templates: Sequence[Notice] = TEMPLATES, phrases: dict[str, str] = PHRASES,
                   threshold: float = 0.8, separator: str = "\n") -> DataFrame:
     """Label each text with the licenses it names or quotes.
 
@@ -152,7 +174,7 @@ def scan_licenses(docs: DataFrame, text_col: str = "text", keep: Sequence[str] |
     of a paragraph are found whatever it is; blank lines end a paragraph. A null text counts as empty; repeated rows give repeated rows;
     an empty table gives none. ``templates`` is configuration and travels with the tasks.
     """
-    vocabulary = frozenset(w for _, text in templates for w in spaced(text).split())
+    vocabulary = frozenset(w for notice in templates for w in spaced(notice.text).split())
     ordered = order_templates(templates, word_frequencies(docs, text_col, vocabulary), threshold)
     prefixes = frozenset(w for t in ordered for w in t.words[:len(t.words) - t.needed + 1])
     sought = [(b" " + b" ".join(spaced(p).split()) + b" ", label) for p, label in phrases.items()]

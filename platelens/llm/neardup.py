@@ -32,7 +32,8 @@ from platelens.llm.text import hashed_words, map_texts, rolling, share
 from platelens.session import materialize, new_run_dir
 
 SHINGLE = 5
-BANDS, ROWS = 12, 3
+#: Two texts at the threshold of 0.8 share a band with a chance of 0.998, at 0.6 any one band with only 0.08.
+BANDS, ROWS = 16, 5
 #: Word frequencies are counted by hash in so many cells, whatever the size of the corpus.
 CELLS = 1 << 16
 #: Members of a bucket that are compared with all others in the first round, and in each later one.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 #: Bytes of text that a Python step handles at once, so that its arrays stay small.
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 2_000_000
 
 #: White space, as a set of characters for a regular expression.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -106,6 +106,7 @@ def map_texts(df: DataFrame, text_col: str, columns: dict[str, str],
                     [part.column(i) for i in range(len(kept))]
                     + [v if isinstance(v, pa.Array) else pa.array(v, kind) for v, kind in zip(new, arrow)],
                     names=names)
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
     return source.mapInArrow(run, schema)
 

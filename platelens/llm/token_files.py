@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platelens.llm.bpe import Runs
-from platelens.llm.text import once_per_worker, share, slices
+from platelens.llm.text import SLICE_BYTES, once_per_worker, share, slices
 
 #: Ids in a segment before the next one begins.
 SEGMENT_IDS = 2_000_000
@@ -151,7 +151,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: i
                                               names=[c.split()[0] for c in _SEGMENTS.split(", ")])
 
         for batch in batches:
-            for piece in slices(batch, 1):
+            for piece in slices(batch, 1, 2 * SLICE_BYTES):
                 for name, data in zip(piece.column(0).to_pylist(), runs.texts(piece.column(1).to_pylist())):
                     if held >= segment_ids:
                         yield row()

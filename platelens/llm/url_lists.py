@@ -45,20 +45,22 @@ def url_patterns(url: Column, depth: int) -> Column:
 
 def judge_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url_col: str = "url",
                    time_col: str = "fetched_at") -> DataFrame:
-    """Return each capture's id with ``blocked``, ``categories`` and ``pattern``, its longest entry in force.
+    """Return each capture's id and time with ``blocked``, ``categories`` and ``pattern``, its longest entry in force.
 
     An entry is in force from ``since`` up to, but not at, ``until``. Captures without a
-    usable URL or time are not blocked. Repeated ids are judged together: one row, blocked
-    if any of them is. An id may be null. Of a host with very many captures, adaptive
+    usable URL or time are not blocked. Every capture gets a row of its own, also where an id
+    is repeated or null. Of a host with very many captures, adaptive
     execution splits the captures over several tasks, each with the host's few entries.
     """
     # A path needs no more folders than the deepest entry has.
     depth = entries.agg(F.max(F.size(F.split("pattern", "/")))).first()[0] or 1
-    probes = captures.select(F.col(id_col).alias("id"), F.col(time_col).alias("at"), F.explode_outer(url_patterns(F.col(url_col), max(1, depth - 1))).alias("pattern"))
+    numbered = captures.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(time_col).alias("at"),
+                               F.col(url_col).alias("url"))
+    probes = numbered.select("row", "id", "at", F.explode_outer(url_patterns(F.col("url"), max(1, depth - 1))).alias("pattern"))
     spans = validity_intervals(entries).where("listed")
     hits = probes.join(spans, (probes["pattern"] == spans["pattern"]) & (F.col("at") >= F.col("since"))
                        & (F.col("until").isNull() | (F.col("at") < F.col("until"))), "left") \
-        .select("id", spans["pattern"].alias("listed_as"), "category")
+        .select("row", "id", "at", spans["pattern"].alias("listed_as"), "category")
     best = F.max(F.when(F.col("listed_as").isNotNull(), F.struct(F.length("listed_as").alias("n"), "listed_as")))
-    return hits.groupBy("id").agg(best.alias("best"), F.array_sort(F.collect_set("category")).alias("categories")).select(
-        F.col("id").alias(id_col), F.col("best").isNotNull().alias("blocked"), "categories", F.col("best.listed_as").alias("pattern"))
+    return hits.groupBy("row", "id", "at").agg(best.alias("best"), F.array_sort(F.collect_set("category")).alias("categories")).select(
+        F.col("id").alias(id_col), F.col("at").alias(time_col), F.col("best").isNotNull().alias("blocked"), "categories", F.col("best.listed_as").alias("pattern"))

@@ -111,6 +111,19 @@ def test_passages_are_found_despite_substitutions(spark):
         assert got == {1: 7, 2: None, 3: None, 4: None}
 
 
+def test_passages_do_not_depend_on_the_number_of_blocks(spark):
+    long, short = prose(70, 13).split(), prose(71, 10).split()
+    hit, miss = [*long[:4], "other", *long[5:9], "other", *long[10:]], [*short[:9], "other"]  # 11 of 13 agree, and 9 of 10
+    texts = [(1, " ".join([prose(72, 30), *hit, prose(73, 9), *miss])), (2, " ".join(miss)), (3, "word " * 9000), (4, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    bench = spark.createDataFrame([(5, " ".join(long)), (6, " ".join(short)), (7, "word " * 300), (8, " ".join(long)), (9, prose(74, 40))],
+                                  "item_id long, text string")
+    found = [sorted(map(tuple, decontaminate.find_passages(docs, bench, keep=["doc_id"], block_words=size).collect()))
+             for size in (2_000_000, 100, 20)]
+    assert found[0] == found[1] == found[2]
+    assert found[0][0] == (1, True, 0.9, 2, 5, 11 / 13, 30) and not found[0][1][1] and found[0][2][:5] == (3, True, 1.0, 1, 7)
+
+
 def test_masks_cover_two_substitutions():
     fits = lambda gone: any(all(p + i not in gone for i, c in enumerate(m) if c == "1")
                             for m in decontaminate.MASKS for p in range(14 - len(m)))
@@ -153,11 +166,23 @@ def test_licenses(spark):
 
 def test_wrapped_licenses(spark):
     wrap = lambda text: "\n".join(f" * {line}" for line in textwrap.wrap(f"{prose(1, 20)}. {text}. {prose(2, 20)}", 60))
-    texts = [wrap(text) for _, text in licenses.TEMPLATES]
-    scattered = "\n".join(f"{w} {prose(i, 12)}" for i, w in enumerate(licenses.TEMPLATES[2][1].split()))
+    texts = [wrap(notice.text) for notice in licenses.TEMPLATES]
+    scattered = "\n".join(f"{w} {prose(i, 12)}" for i, w in enumerate(licenses.TEMPLATES[3].text.split()))
     rows = spark.createDataFrame([*enumerate(texts), (99, scattered)], "doc_id long, text string")
     got = {r.doc_id: r.labels for r in licenses.scan_licenses(rows).collect()}
-    assert all(label in got[i] for i, (label, _) in enumerate(licenses.TEMPLATES)) and got[99] == []
+    assert all(notice.label in got[i] for i, notice in enumerate(licenses.TEMPLATES)) and got[99] == []
+
+
+def test_similar_notices_keep_their_own_labels(spark):
+    lesser = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}\n" \
+             "General Public License as published by the Free Software Foundation"
+    texts = {"Released under the Apache License": ["apache"], "Released under the BSD license": ["bsd"],
+             "Released under the MIT License.": ["mit"], lesser.format("Lesser"): ["lgpl"], lesser.format("Affero"): ["agpl"],
+             lesser.format(""): ["gpl"], lesser.format("Lesser").replace("\n", " "): ["lgpl"], "Released under the new management": [],
+             "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": ["cc-by-sa"]}
+    rows = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.labels for r in licenses.scan_licenses(rows).collect()}
+    assert got == dict(enumerate(texts.values()))
 
 
 def test_toxicity_on_held_out_texts(spark):
@@ -223,6 +248,13 @@ def test_url_lists(spark):
     assert got == {1: None, 2: "bad.example", 3: None, 4: "ok.example/ads", 5: None, 6: None}
 
 
+def test_every_capture_is_judged_by_itself(spark):
+    entries = spark.sql("select 'bad.example' pattern, 'spam' category, timestamp'2026-02-01' changed_at, true listed")
+    captures = spark.sql("select * from values (1L, 'http://bad.example/', timestamp'2026-01-01'), (1L, 'http://bad.example/', "
+                         "timestamp'2026-03-01'), (1L, 'http://bad.example/', timestamp'2026-03-01') t(page_id, url, fetched_at)")
+    assert sorted(r.blocked for r in url_lists.judge_captures(captures, entries).collect()) == [False, True, True]
+
+
 def test_url_lists_with_deep_folders(spark):
     entries = spark.sql("select 'deep.example/a/b/c/d/e/' pattern, 'spam' category, timestamp'2026-01-01' changed_at, true listed")
     pages = [(1, "http://deep.example/a/b/c/d/e/f.html"), (2, "http://deep.example/a/b/c/d/x"), (3, "http://deep.example/a/b/c/d/e")]
