@@ -244,10 +244,10 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text", i
     of special tokens in a text become those tokens. Texts of any length are encoded
     whole.
     """
-    shared = share(docs.sparkSession, tokenizer_json)
+    shared = share(docs.sparkSession, Merges.read(tokenizer_json))
 
     def start():
-        merges = Merges.read(shared())
+        merges = shared()
         return Runs(lambda new: encode_runs(new, merges), merges.special, "<i4")
 
     encoder = once_per_worker(docs.sparkSession, start)  # runs recur from task to task
@@ -262,12 +262,15 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text", i
 class Decoder:
     """Ids in, text out: keeps the bytes of an unfinished character until more ids come."""
 
-    def __init__(self, tokens: dict[int, bytes]):
-        self.bytes_of = tokens.get
+    def __init__(self, tokens: pa.BinaryArray):
+        self.tokens = tokens  # the bytes of each id
         self.state = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def feed(self, ids: Iterable[int | None]) -> str:
-        return self.state.decode(b"".join(filter(None, map(self.bytes_of, ids))))
+    def feed(self, ids: pa.Array) -> str:
+        """The text that these ids complete; null ids and ids outside the vocabulary are skipped."""
+        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.tokens)))
+        found = self.tokens.take(ids.filter(known))
+        return self.state.decode(pc.binary_join(pa.ListArray.from_arrays([0, len(found)], found), b"")[0].as_py())
 
     def finish(self) -> str:
         return self.state.decode(b"", final=True)
@@ -280,7 +283,8 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", te
     Null arrays and empty ones give an empty text. Null ids and ids outside the
     vocabulary are skipped; bytes that are not valid UTF-8 become U+FFFD.
     """
-    shared = share(encoded.sparkSession, tokenizer_json)
+    tokens = Merges.read(tokenizer_json).tokens
+    shared = share(encoded.sparkSession, [tokens.get(i, b"") for i in range(1 + max(tokens))])
     kept = [c for c in (encoded.columns if keep is None else keep) if c != text_col]
     alone = ids_col not in kept
     source = encoded.select(*kept, *([ids_col] if alone else []))
@@ -288,12 +292,12 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", te
     schema = source.select(*kept).schema.add(text_col, "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = Merges.read(shared()).tokens
+        tokens = pa.array(shared(), pa.binary())
         for batch in batches:
             texts = []
             for ids in batch.column(at):
                 decoder, values = Decoder(tokens), ids.values
-                texts.append("".join(decoder.feed(values[i:i + at_once].to_pylist())
+                texts.append("".join(decoder.feed(values[i:i + at_once])
                                      for i in range(0, len(values or ()), at_once)) + decoder.finish())
             yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(kept))] + [pa.array(texts, pa.string())],
                                              names=[*kept, text_col])
