@@ -293,7 +293,7 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = pa.array(shared(), pa.binary())
-        for batch in batches:
+        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
             texts = []
             for ids in batch.column(at):
                 decoder, values = Decoder(tokens), ids.values
