@@ -244,21 +244,25 @@ def encode_texts(docs: DataFrame, tokenizer_json: str, text_col: str = "text", i
     of special tokens in a text become those tokens. Texts of any length are encoded
     whole.
     """
-    shared = share(docs.sparkSession, Merges.read(tokenizer_json))
-
-    def start():
-        merges = shared()
-        return Runs(lambda new: encode_runs(new, merges), merges.special, "<i4")
-
-    encoder = once_per_worker(docs.sparkSession, start)  # runs recur from task to task
+    encoder = _encoder(docs, tokenizer_json)
 
     def prepare():
-        runs = encoder()
+        runs, _ = encoder()
         return lambda texts: [id_lists(runs.texts(texts), "<i4")]
 
     return map_texts(docs, text_col, {ids_col: "array<int>"}, prepare, keep)
 
 
+def _encoder(docs: DataFrame, tokenizer_json: str) -> Callable[[], tuple[Runs, Merges]]:
+    shared = share(docs.sparkSession, Merges.read(tokenizer_json))
+
+    def start():
+        merges = shared()
+        return Runs(lambda new: encode_runs(new, merges), merges.special, "<i4"), merges
+
+    return once_per_worker(docs.sparkSession, start)  # runs recur from task to task
+
+
 class Decoder:
     """Ids in, text out: keeps the bytes of an unfinished character until more ids come."""
 
@@ -276,6 +280,43 @@ class Decoder:
         return self.state.decode(b"", final=True)
 
 
+def token_bytes(tokens: dict[int, bytes]) -> pa.BinaryArray:
+    """The bytes of each id; ids without a token have none."""
+    return pa.array([tokens.get(i, b"") for i in range(1 + max(tokens))], pa.binary())
+
+
+def decode_lists(lists: pa.ListArray, tokens: pa.BinaryArray, at_once: int = 65_536) -> pa.StringArray:
+    """The text of each list of ids, decoded ``at_once`` ids at a time."""
+    texts = []
+    for ids in lists:
+        decoder, values = Decoder(tokens), ids.values
+        texts.append("".join(decoder.feed(values[i:i + at_once])
+                             for i in range(0, len(values or ()), at_once)) + decoder.finish())
+    return pa.array(texts, pa.string())
+
+
+def round_trip(docs: DataFrame, tokenizer_json: str, text_col: str = "text", ids_col: str = "ids",
+               decoded_col: str = "decoded", keep: Sequence[str] | None = None) -> DataFrame:
+    """Append the token ids of every whole text, and the text that these ids decode to.
+
+    Gives what ``encode_texts`` and then ``decode_ids`` give, null and empty texts included,
+    in one Python worker per task instead of two.
+    """
+    encoder = _encoder(docs, tokenizer_json)
+
+    def prepare():
+        runs, merges = encoder()
+        tokens = token_bytes(merges.tokens)
+
+        def compute(texts):
+            ids = id_lists(runs.texts(texts), "<i4")
+            return [ids, decode_lists(ids, tokens)]
+
+        return compute
+
+    return map_texts(docs, text_col, {ids_col: "array<int>", decoded_col: "string"}, prepare, keep)
+
+
 def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", text_col: str = "decoded",
                keep: Sequence[str] | None = None, at_once: int = 65_536) -> DataFrame:
     """Append the text of every id array as ``text_col``.
@@ -283,8 +324,7 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", te
     Null arrays and empty ones give an empty text. Null ids and ids outside the
     vocabulary are skipped; bytes that are not valid UTF-8 become U+FFFD.
     """
-    tokens = Merges.read(tokenizer_json).tokens
-    shared = share(encoded.sparkSession, [tokens.get(i, b"") for i in range(1 + max(tokens))])
+    shared = share(encoded.sparkSession, Merges.read(tokenizer_json).tokens)
     kept = [c for c in (encoded.columns if keep is None else keep) if c != text_col]
     alone = ids_col not in kept
     source = encoded.select(*kept, *([ids_col] if alone else []))
@@ -292,14 +332,10 @@ def decode_ids(encoded: DataFrame, tokenizer_json: str, ids_col: str = "ids", te
     schema = source.select(*kept).schema.add(text_col, "string")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = pa.array(shared(), pa.binary())
+        tokens = token_bytes(shared())
         for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
-            texts = []
-            for ids in batch.column(at):
-                decoder, values = Decoder(tokens), ids.values
-                texts.append("".join(decoder.feed(values[i:i + at_once])
-                                     for i in range(0, len(values or ()), at_once)) + decoder.finish())
-            yield pa.RecordBatch.from_arrays([batch.column(i) for i in range(len(kept))] + [pa.array(texts, pa.string())],
-                                             names=[*kept, text_col])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(i) for i in range(len(kept))] + [decode_lists(batch.column(at), tokens, at_once)],
+                names=[*kept, text_col])
 
     return source.mapInArrow(run, schema)

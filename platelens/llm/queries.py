@@ -37,9 +37,7 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's token ids and the text decoded from them, as digests."""
-    tokenizer = bpe.read_tokenizer()
-    encoded = bpe.encode_texts(_table(spark, tables, "documents"), tokenizer, keep=["doc_id"])
-    decoded = bpe.decode_ids(encoded, tokenizer)
+    decoded = bpe.round_trip(_table(spark, tables, "documents"), bpe.read_tokenizer(), keep=["doc_id"])
     return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -72,6 +72,8 @@ def test_tokens_match_the_library_and_decode(docs, spark, scratch):
     expected = lambda text: library.encode(text or "", add_special_tokens=False).ids
     for r in bpe.decode_ids(bpe.encode_texts(docs, spec), spec).collect():
         assert r.ids == expected(r.text) and r.decoded == (r.text or "")
+    for r in bpe.round_trip(docs, spec).collect():
+        assert r.ids == expected(r.text) and r.decoded == (r.text or "")
     token_files.write_token_files(docs, f"{scratch}/ids", spec, end_id=2, segment_ids=50)
     rows = sorted(token_files.read_token_files(spark, f"{scratch}/ids").collect(), key=lambda r: r.start)
     assert [r.start for r in rows] == np.cumsum([0] + [r.n_tokens for r in rows])[:-1].tolist()
