@@ -58,10 +58,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to the same text."""
-    tokenizer = bpe.read_tokenizer()
     digest = lambda text: F.sha2(F.coalesce(text, F.lit("")), 256)  # goes along in place of the text
-    encoded = bpe.encode_texts(docs.select("doc_id", "text", digest("text").alias("digest")), tokenizer, keep=["doc_id", "digest"])
-    return bpe.decode_ids(encoded, tokenizer).select(
+    texts = docs.select("doc_id", "text", digest("text").alias("digest"))
+    return bpe.round_trip(texts, bpe.read_tokenizer(), keep=["doc_id", "digest"]).select(
         "doc_id", "ids", F.size("ids").alias("n_tokens"), (F.col("digest") == digest("decoded")).alias("intact"))
 
 
