@@ -17,6 +17,10 @@ VOID_ELEMENTS = frozenset({
 })
 
 
+# Elements whose text a reader of the page doesn't see in it.
+HIDDEN_ELEMENTS = frozenset({"script", "style", "title"})
+
+
 @dataclass(frozen=True)
 class PageSelectors:
     """Where the fields sit in a page: all parameters of the extraction."""
@@ -37,6 +41,7 @@ class PageFields:
     has_grid: bool = False
     grid_links: list[str] = field(default_factory=list)
     links: list[str] = field(default_factory=list)
+    page_text: str = ""                     # what the page shows, with a blank for each tag
 
 
 def _classes(attrs: dict[str, str | None]) -> list[str]:
@@ -63,6 +68,8 @@ class _FieldParser(HTMLParser):
         self.child_depth = 0
         self.child_text: list[str] = []
         self.text: list[str] = []           # pieces of the heading's own first text
+        self.hidden = ""                    # the open element whose text isn't shown
+        self.shown: list[str] = []
 
     # -- helpers ---------------------------------------------------------
     def _depth(self, tag: str) -> int:
@@ -91,6 +98,9 @@ class _FieldParser(HTMLParser):
 
     def handle_starttag(self, tag, attrs_list):
         attrs = dict(attrs_list)
+        self.shown.append(" ")
+        if not self.hidden and tag in HIDDEN_ELEMENTS:
+            self.hidden = tag
         self._start(tag, attrs)
         if tag not in VOID_ELEMENTS:
             self.open_counts[tag] = self._depth(tag) + 1
@@ -137,6 +147,9 @@ class _FieldParser(HTMLParser):
 
     def handle_endtag(self, tag):
         self._end_text()
+        self.shown.append(" ")
+        if tag == self.hidden:
+            self.hidden = ""
         sel = self.sel
         if self.heading_state == "first_child" and tag == sel.heading_tag:
             self._finish_title(None)
@@ -156,6 +169,8 @@ class _FieldParser(HTMLParser):
             self.image_state = "done"
 
     def handle_data(self, data):
+        if not self.hidden:
+            self.shown.append(data)
         if self.heading_state == "first_child":
             self.text.append(data)
         elif self.heading_state == "in_child":
@@ -166,6 +181,7 @@ class _FieldParser(HTMLParser):
         self._end_text()
         if self.heading_state == "in_child":
             self._finish_title("".join(self.child_text))
+        self.out.page_text = "".join(self.shown)
         return self.out
 
 

@@ -103,7 +103,7 @@ def first_occurrence(df: DataFrame, keys: Sequence[str], pos: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.min(pos).alias(pos))
 
 
-def first_n_per_group(df: DataFrame, key: str | Sequence[str], order: str | Sequence[str], n: int,
+def first_n_per_group(df: DataFrame, key: str | Sequence[str], order: str | Sequence[str | Column], n: int,
                       out: str | None = None) -> DataFrame:
     """The first ``n`` rows of each group by ``order``; ``out`` names an optional rank column.
 

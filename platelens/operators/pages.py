@@ -47,8 +47,11 @@ def page_facts(crawled: DataFrame, selectors: PageSelectors = PageSelectors()) -
     return parse_pages(successful_fetches(crawled).select("page_id", "url", "fetched_at", "html"), selectors)
 
 
-def parse_pages(pages: DataFrame, selectors: PageSelectors = PageSelectors()) -> DataFrame:
-    """Parse ``(page_id, url, fetched_at, html)`` rows into page facts, one pass per page."""
+def parse_pages(pages: DataFrame, selectors: PageSelectors = PageSelectors(), with_text: bool = False) -> DataFrame:
+    """Parse ``(page_id, url, fetched_at, html)`` rows into page facts, one pass per page.
+
+    ``with_text`` adds the text that the page shows as ``text``.
+    """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -63,9 +66,11 @@ def parse_pages(pages: DataFrame, selectors: PageSelectors = PageSelectors()) ->
                 "has_grid": [f.has_grid for f in fields],
                 "grid_links": [f.grid_links for f in fields],
                 "links": [f.links for f in fields],
+                **({"text": [f.page_text for f in fields]} if with_text else {}),
             })
 
-    return pages.mapInPandas(parse, PAGE_FACTS_SCHEMA)
+    text = [T.StructField("text", T.StringType())] if with_text else []
+    return pages.mapInPandas(parse, T.StructType([*PAGE_FACTS_SCHEMA.fields, *text]))
 
 
 def latest_page_ids(pages: DataFrame) -> DataFrame:
