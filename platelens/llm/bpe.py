@@ -29,6 +29,8 @@ PIECES = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Runs of text whose tokens a task remembers before it starts anew.
 REMEMBERED = 400_000
+#: Runs of text that are merged together; each of their bytes takes some 100 bytes of arrays meanwhile.
+TOGETHER = 10_000
 
 
 def byte_characters() -> list[str]:
@@ -166,6 +168,8 @@ def encode_stream(chunks: Iterable[bytes], merges: Merges, windows: int = 16) ->
 
 def encode_runs(runs: Sequence[str], merges: Merges) -> list[bytes]:
     """The ids of each run of text, as the bytes of 32-bit integers."""
+    if len(runs) > TOGETHER:
+        return [ids for i in range(0, len(runs), TOGETHER) for ids in encode_runs(runs[i:i + TOGETHER], merges)]
     long = 16 * (merges.lookahead + 1)
     pieces = [[p.encode("utf-8", "replace") for p in PIECES.findall(r)] for r in runs]
     flat = [p if len(p) <= long else b"" for own in pieces for p in own]

@@ -4,6 +4,7 @@ import os
 import random
 import re
 import textwrap
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -270,3 +271,15 @@ def test_url_lists_with_deep_folders(spark):
                                       quality.text_statistics])
 def test_empty_table(docs, operator):
     assert operator(docs.where("false")).count() == 0
+
+
+def test_many_new_runs_take_little_memory_at_once():
+    merges = bpe.Merges.read(bpe.read_tokenizer())
+    runs = [f" word{i}" for i in range(100_000)]
+    expected = [ids for i in range(0, len(runs), 999) for ids in bpe.encode_runs(runs[i:i + 999], merges)]
+    tracemalloc.start()
+    found = bpe.encode_runs(runs, merges)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == expected
+    assert peak < 40_000_000
