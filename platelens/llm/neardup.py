@@ -41,6 +41,10 @@ CENTRES = (6, 500)
 #: Bits of the filter that tells texts with candidates from most others.
 FILTER_BITS = 1 << 24
 
+#: The order in which members of a bucket are compared with the others. Small groups come first: once they are
+#: settled, the others often lie in one group. Then those that collide most elsewhere.
+TURN = ("own", "late", "text")
+
 _TABLE = 1 << 12
 
 
@@ -236,6 +240,21 @@ def components(links: DataFrame) -> DataFrame:
         groups = new
 
 
+def pairs_with(centres: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of a centre and another member of its bucket that may be similar (``a``, ``b``), each once.
+
+    Both tables have ``band``, ``text``, ``weight``, ``room``, ``group``, the columns of ``TURN``, and ``bands``,
+    all buckets that a text shares with others. Similar texts meet in many of them, but are paired only in the
+    lowest one, and only by the one whose turn comes first.
+    """
+    centre = {c: F.col(f"centre_{c}") for c in centres.columns if c != "band"}
+    met = members.join(centres.select("band", *[F.col(c).alias(f"centre_{c}") for c in centre]), "band")
+    return met.where((F.col("group") != centre["group"]) & (F.col("weight") <= centre["room"]) & (centre["weight"] <= F.col("room"))
+                     & (F.struct(*[centre[c].alias(c) for c in TURN]) < F.struct(*TURN))
+                     & (F.array_min(F.array_intersect("bands", centre["bands"])) == F.col("band"))) \
+        .select(F.least("text", "centre_text").alias("a"), F.greatest("text", "centre_text").alias("b"))
+
+
 def group_texts(buckets: DataFrame, docs: DataFrame, rarity: Callable[[], np.ndarray], threshold: float) -> DataFrame | None:
     """Groups of similar texts (``text``, ``group``) from their buckets (``text``, ``weight``, ``band``); None without any bucket of two."""
     spark = buckets.sparkSession
@@ -245,26 +264,20 @@ def group_texts(buckets: DataFrame, docs: DataFrame, rarity: Callable[[], np.nda
     if not members.take(1):
         return None
     sketched = materialize(sketches_of(members, docs, rarity), new_run_dir(spark, "sketches"))
-    met = materialize(members.groupBy("text").agg(F.sum("size").alias("met")), new_run_dir(spark, "met"))
+    met = members.groupBy("text").agg((-F.sum("size")).alias("late"), F.collect_list("band").alias("bands"))
     # Rounding makes the room a little larger, never smaller.
     room = lambda alone: (F.col("weight") - alone) * (1 + 1 / threshold) * 1.0001 - F.col("weight") + 2
-    members = members.select("band", "text", "weight", F.col("text").alias("group"), F.lit(1).alias("own"), room(F.lit(0)).alias("room"))
+    members = materialize(members.join(met, "text").select("band", "text", "weight", "late", "bands", F.col("text").alias("group"),
+                                                           F.lit(1).alias("own"), room(F.lit(0)).alias("room")), new_run_dir(spark, "met"))
     links = groups = None
     while members.take(1):
-        # Members of small groups come first: once they are settled, the others often lie in one group.
-        order = Window.partitionBy("band").orderBy("own", F.desc("met"), "text")
-        centres = materialize(members.join(met, "text").withColumn("rank", F.row_number().over(order))
-                              .where(F.col("rank") <= CENTRES[links is not None])
-                              .select("band", *[F.col(c).alias(f"centre_{c}") for c in ("text", "weight", "group", "room")]),
-                              new_run_dir(spark, "centres"))
-        fits = (F.col("group") != F.col("centre_group")) & (F.col("weight") <= F.col("centre_room")) & (F.col("centre_weight") <= F.col("room"))
-        pairs = members.join(centres, "band").where(fits) \
-            .select(F.least("text", "centre_text").alias("a"), F.greatest("text", "centre_text").alias("b")).distinct()
-        found = materialize(similar_pairs(pairs, sketched, threshold), new_run_dir(spark, "similar"))
+        centres = materialize(members.withColumn("rank", F.row_number().over(Window.partitionBy("band").orderBy(*TURN)))
+                              .where(F.col("rank") <= CENTRES[links is not None]).drop("rank"), new_run_dir(spark, "centres"))
+        found = materialize(similar_pairs(pairs_with(centres, members), sketched, threshold), new_run_dir(spark, "similar"))
         links = found if links is None else links.unionAll(found)
         groups = components(links)
-        rest = members.select("band", "text", "weight") \
-            .join(centres.select("band", F.col("centre_text").alias("text")), ["band", "text"], "left_anti") \
+        rest = members.select("band", "text", "weight", "late", "bands") \
+            .join(centres.select("band", "text"), ["band", "text"], "left_anti") \
             .join(groups, "text", "left").withColumn("group", F.coalesce("group", "text"))
         own = rest.groupBy("band", "group").agg(F.count("*").alias("own"))
         several = own.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
@@ -273,7 +286,7 @@ def group_texts(buckets: DataFrame, docs: DataFrame, rarity: Callable[[], np.nda
         lightest = rest.groupBy("band").agg(F.min("weight").alias("lightest"))
         members = materialize(rest.join(alone, "text", "left").withColumn("room", room(F.coalesce("alone", F.lit(0.0))))
                               .join(lightest, "band").where("room >= lightest and room >= weight * %r" % threshold)
-                              .select("band", "text", "weight", "group", "own", "room"), new_run_dir(spark, "buckets"))
+                              .select("band", "text", "weight", "late", "bands", "group", "own", "room"), new_run_dir(spark, "buckets"))
     return groups
 
 

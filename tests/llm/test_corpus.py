@@ -283,3 +283,11 @@ def test_many_new_runs_take_little_memory_at_once():
     tracemalloc.stop()
     assert found == expected
     assert peak < 40_000_000
+
+
+def test_similar_texts_that_meet_in_several_buckets_are_paired_once(spark):
+    rows = [(band, text, 10.0, -6, [1, 2, 3], text, 1, 99.0) for band in (1, 2, 3) for text in (7, 8)] \
+        + [(3, 9, 10.0, -3, [3], 9, 1, 99.0), (2, 5, 10.0, -3, [2], 7, 1, 99.0)]  # 5 is in a group with 7
+    members = spark.createDataFrame(rows, "band long, text long, weight double, late long, bands array<long>, group long, "
+                                          "own long, room double")
+    assert sorted(map(tuple, neardup.pairs_with(members, members).collect())) == [(5, 8), (7, 8), (7, 9), (8, 9)]
