@@ -46,7 +46,7 @@ def share(spark: SparkSession, value: object) -> Callable[[], object]:
     def get() -> object:
         held = sent.value
         if "value" not in held:
-            held["value"] = pickle.loads(held["packed"])
+            held["value"] = pickle.loads(held.pop("packed"))  # one copy is enough
         return held["value"]
 
     return get
@@ -79,14 +79,15 @@ def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iter
 
 def map_texts(df: DataFrame, text_col: str, columns: dict[str, str],
               prepare: Callable[[], Callable[[list[str | None]], Sequence[Iterable]]],
-              keep: Sequence[str] | None = None) -> DataFrame:
+              keep: Sequence[str] | None = None, at_once: int = SLICE_BYTES) -> DataFrame:
     """Append columns that a Python function computes from whole texts.
 
     ``columns`` maps the new names to their SQL types. ``prepare`` runs once per
     task and returns a function that takes a list of texts (``None`` for null)
     and returns one sequence of values per new column. ``keep`` names the
     columns of ``df`` to pass on, all by default. Rows are neither moved nor
-    dropped; a kept column with the name of a new one is replaced.
+    dropped; a kept column with the name of a new one is replaced. The function gets
+    about ``at_once`` bytes of text at a time.
     """
     kept = [c for c in (df.columns if keep is None else keep) if c not in columns]
     arrow = [_ARROW[kind] for kind in columns.values()]
@@ -100,13 +101,13 @@ def map_texts(df: DataFrame, text_col: str, columns: dict[str, str],
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = prepare()
         for batch in batches:
-            for part in slices(batch, at):
-                new = compute(part.column(at).to_pylist())
+            for part in slices(batch, at, at_once):
                 yield pa.RecordBatch.from_arrays(
                     [part.column(i) for i in range(len(kept))]
-                    + [v if isinstance(v, pa.Array) else pa.array(v, kind) for v, kind in zip(new, arrow)],
+                    + [v if isinstance(v, pa.Array) else pa.array(v, kind)
+                       for v, kind in zip(compute(part.column(at).to_pylist()), arrow)],
                     names=names)
-        pa.default_memory_pool().release_unused()  # workers outlive their tasks
+                pa.default_memory_pool().release_unused()  # Arrow would keep the memory of the largest slice so far
 
     return source.mapInArrow(run, schema)
 

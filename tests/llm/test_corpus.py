@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platelens.llm import bpe, decontaminate, licenses, neardup, pii, quality, substring, token_files, toxicity, url_lists
+from platelens.llm.text import share
 
 WORDS = [a + b for a in ("ba", "do", "ki", "lu", "me") for b in ("ra", "so", "ti", "nu", "ve", "")]
 
@@ -291,3 +292,16 @@ def test_similar_texts_that_meet_in_several_buckets_are_paired_once(spark):
     members = spark.createDataFrame(rows, "band long, text long, weight double, late long, bands array<long>, group long, "
                                           "own long, room double")
     assert sorted(map(tuple, neardup.pairs_with(members, members).collect())) == [(5, 8), (7, 8), (7, 9), (8, 9)]
+
+
+def test_workers_hold_a_shared_value_once(spark):
+    shared = share(spark, b"x" * 1000)
+
+    def look(batches):
+        import pyarrow as pa
+        for batch in batches:
+            shared()
+            held = shared.__closure__[0].cell_contents.value
+            yield pa.RecordBatch.from_arrays([pa.array([",".join(sorted(held))])], names=["held"])
+
+    assert {r.held for r in spark.range(1).mapInArrow(look, "held string").collect()} == {"value"}
