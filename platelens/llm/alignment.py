@@ -25,6 +25,8 @@ from platelens.llm.text import map_texts, once_per_worker, share, split_runs
 
 #: Runs of text whose groups a Python worker remembers before it starts anew.
 REMEMBERED = 250_000
+#: Bytes of text that are aligned at once; each takes some 50 bytes of arrays meanwhile.
+TOGETHER = 500_000
 
 _B_BITS = 32
 
@@ -187,7 +189,7 @@ def align_tokens(docs: DataFrame, byte_level_json: str, piece_model: bytes, text
         return compute
 
     return map_texts(docs, text_col, {"n_a": "bigint", "n_b": "bigint", "n_groups": "bigint", "groups": "string",
-                                      "links": "array<bigint>"}, prepare, keep)
+                                      "links": "array<bigint>"}, prepare, keep, TOGETHER)
 
 
 def score_links(aligned: DataFrame, links_col: str = "links") -> DataFrame:
