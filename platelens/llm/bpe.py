@@ -22,13 +22,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from platelens.llm.text import SPACE, map_texts, once_per_worker, share, split_runs
+from platelens.llm.text import SPACE, Recent, map_texts, once_per_worker, share, split_runs
 
 #: How byte-level tokenizers cut a text before merging: endings, words, numbers, other signs, white space.
 PIECES = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
-#: Runs of text whose tokens a task remembers before it starts anew.
-REMEMBERED = 400_000
+#: Runs of text whose tokens a Python worker remembers, besides as many older ones.
+REMEMBERED = 200_000
 #: Runs of text that are merged together; each of their bytes takes some 100 bytes of arrays meanwhile.
 TOGETHER = 10_000
 
@@ -190,16 +190,15 @@ class Runs:
     ``encode`` turns a list of runs into their ids as bytes of ``kind``.
     """
 
-    def __init__(self, encode: Callable[[Sequence[str]], list[bytes]], special: dict[str, int], kind: str):
+    def __init__(self, encode: Callable[[Sequence[str]], list[bytes]], special: dict[str, int], kind: str,
+                 remembered: int = REMEMBERED):
         self.encode = encode
         self.special = {t: np.array([i], kind).tobytes() for t, i in special.items()}
         self.cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True) or ["(?!)"])) + ")")
-        self.seen: dict[str, bytes] = {}  # without the blank before them
+        self.seen = Recent(remembered)  # without the blank before them
 
     def texts(self, texts: Sequence[str | None]) -> list[bytes]:
         """The ids of each text; strings of special tokens in it become their ids."""
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
         marked = [i for i, t in enumerate(texts) if t and any(mark in t for mark in self.special)]
         if marked:
             parts = [self.cut.split(texts[i]) for i in marked]
@@ -211,14 +210,14 @@ class Runs:
         lists = split_runs(pa.array(texts, pa.string()))
         ends = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
         coded = lists.flatten().dictionary_encode()
-        runs, at = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
-        new = [r for r in runs if r not in self.seen]
-        self.seen.update(zip(new, self.encode([" " + r for r in new])))
+        runs, at = coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy().copy()
+        new = self.seen.missing(runs)
+        self.seen.values.update(zip(new, self.encode([" " + r for r in new])))
         first = np.flatnonzero(np.diff(ends))  # no blank stands before the first run of a text
         starts = ends[first]
         openings = self.encode([runs[i] for i in at[starts]])
         at[starts] = len(runs) + np.arange(len(starts))
-        ids = pa.array([*map(self.seen.__getitem__, runs), *openings], pa.binary()).take(pa.array(at))
+        ids = pa.array([*map(self.seen.values.__getitem__, runs), *openings], pa.binary()).take(pa.array(at))
         if not len(ids):
             return [b""] * len(texts)
         bounds = np.frombuffer(ids.buffers()[1], np.int32, len(ids) + 1)[ends].tolist()

@@ -65,6 +65,31 @@ def once_per_worker(spark: SparkSession, make: Callable[[], object]) -> Callable
     return get
 
 
+class Recent:
+    """Values by key. Remembers the ``size`` keys that were used last and, up to about as many more, older ones.
+
+    What many texts have in common so stays known, however many rare keys come by.
+    """
+
+    def __init__(self, size: int):
+        self.size = size
+        self.values: dict = {}
+        self.older: dict = {}
+
+    def missing(self, keys: Iterable) -> list:
+        """The distinct ``keys`` that have no value yet; the values of the others are in ``values`` until the next call."""
+        if len(self.values) > self.size:
+            self.older, self.values = self.values, {}
+        new = []
+        for key in keys:
+            if key not in self.values:
+                if key in self.older:
+                    self.values[key] = self.older.pop(key)
+                else:
+                    new.append(key)
+        return new
+
+
 def slices(batch: pa.RecordBatch, column: int, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose values in ``column`` take about ``limit`` bytes."""
     start = size = 0

@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from platelens.llm.text import SLICE_BYTES, once_per_worker, share, slices
 
 #: Ids in a segment before the next one begins.
 SEGMENT_IDS = 2_000_000
+#: Runs of text whose tokens a Python worker remembers, besides as many older ones.
+REMEMBERED = 400_000
 
 _SEGMENTS = ("part int, segment int, start bigint, n_docs int, n_ids bigint, id_bytes int, ids binary, "
              "ends binary, no_id int, first_id bigint, doc_ids binary")
@@ -100,22 +103,23 @@ def library_runs(tokenizer_json: str, kind: str) -> Runs:
     def encode(runs: Sequence[str]) -> list[bytes]:
         out: list[bytes] = [b""] * len(runs)
         # words with a blank before them don't touch each other, so many of them go in as one text
-        words = [i for i, r in enumerate(runs) if r[:1] == " " and len(r) > 1 and r.strip() == r[1:]]
-        blocks = [words[i:i + 2000] for i in range(0, len(words), 2000)]
-        texts = ["".join(map(runs.__getitem__, block)) for block in blocks]
-        for block, encoded in zip(blocks, tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            ids = np.array(encoded.ids)
-            ends = np.cumsum([len(runs[i].encode()) for i in block])
-            cuts = np.append(0, np.searchsorted(np.cumsum(size[ids]), ends) + 1).tolist()
-            data, width = ids.astype(kind).tobytes(), np.dtype(kind).itemsize
-            for i, a, b in zip(block, cuts, cuts[1:]):
-                out[i] = data[a * width:b * width]
+        words = [i for i, r in enumerate(runs) if len(r) > 1 and r[0] == " " and not (r[1].isspace() or r[-1].isspace())]
+        chosen, ids = [runs[i] for i in words], []
+        for i in range(0, len(chosen), 100):
+            ids += tokenizer.encode_batch_fast(["".join(chosen[i:i + 100])], add_special_tokens=False)[0].ids
+        if words:
+            flat, width = np.array(ids), np.dtype(kind).itemsize
+            ends = np.cumsum(pc.binary_length(pa.array(chosen, pa.string())).to_numpy())
+            cuts = (width * np.append(0, np.searchsorted(np.cumsum(size[flat]), ends) + 1)).tolist()
+            data = flat.astype(kind).tobytes()
+            for i, a, b in zip(words, cuts, cuts[1:]):
+                out[i] = data[a:b]
         others = [*{*range(len(runs))}.difference(words)]
         for i, encoded in zip(others, tokenizer.encode_batch_fast([runs[i] for i in others], add_special_tokens=False)):
             out[i] = np.array(encoded.ids, kind).tobytes()
         return out
 
-    return Runs(encode, special, kind)
+    return Runs(encode, special, kind, REMEMBERED)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id_col: str = "doc_id",

@@ -305,3 +305,12 @@ def test_workers_hold_a_shared_value_once(spark):
             yield pa.RecordBatch.from_arrays([pa.array([",".join(sorted(held))])], names=["held"])
 
     assert {r.held for r in spark.range(1).mapInArrow(look, "held string").collect()} == {"value"}
+
+
+def test_common_runs_stay_known_and_rare_ones_are_forgotten():
+    encoded = []
+    runs = bpe.Runs(lambda new: encoded.extend(new) or [b"\0\0\0\0"] * len(new), {}, "<i4", remembered=3)
+    for i in range(20):
+        runs.texts([f"first common rare{i} odd{i}"])
+    assert encoded.count(" common") == 1
+    assert len(runs.seen.values) + len(runs.seen.older) <= 12
