@@ -21,10 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platelens.llm.bpe import byte_characters
-from platelens.llm.text import map_texts, once_per_worker, share, split_runs
+from platelens.llm.text import Recent, map_texts, once_per_worker, share, split_runs
 
-#: Runs of text whose groups a Python worker remembers before it starts anew.
-REMEMBERED = 250_000
+#: Runs of text whose groups a Python worker remembers, besides as many older ones.
+REMEMBERED = 125_000
 #: Bytes of text that are aligned at once; each takes some 50 bytes of arrays meanwhile.
 TOGETHER = 500_000
 
@@ -66,34 +66,32 @@ class Aligner:
             raise ValueError("pieces that reach over a blank between two words are not supported")
         self.a_size, self.b_size = (np.array([*map(len, t)], np.int64) for t in (self.a_bytes, self.b_bytes))
         self.most = max(len(self.a_bytes), len(self.b_bytes))
-        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.most)]
-        self.seen: dict[str, Aligned | None] = {}
+        self.a_joined, self.b_joined = (pa.array(t, pa.binary()) for t in (self.a_bytes, self.b_bytes))
+        self.written = pa.array([f"{i}{mark}" for mark in ",|;" for i in range(self.most)], pa.binary())
+        self.seen = Recent(REMEMBERED)
 
     def look_up(self, runs: Sequence[str]) -> list[Aligned | None]:
         """The groups of each run of ``split_runs``, ``None`` where a tokenizer changes the text."""
-        if len(self.seen) > REMEMBERED:
-            self.seen.clear()
-        new = [r for r in runs if r not in self.seen]
+        new, known = self.seen.missing(runs), self.seen.values
         joined = [r for r in new if r and r == r.strip() and "▁" not in r]
         size = start = 0
         for i, run in enumerate(joined):
             size += len(run) + 1
-            if size > 20_000 or i == len(joined) - 1:
+            if size > 6_000 or i == len(joined) - 1:
                 part = joined[start:i + 1]
-                self.seen.update(zip(part, self._align(part)))
+                known.update(zip(part, self._align(part)))
                 start, size = i + 1, 0
         for run in new:  # runs with white space at an end must not touch others
-            if run not in self.seen:
-                self.seen[run] = None if "▁" in run else self._align([run])[0]
-        return [self.seen[r] for r in runs]
+            if run not in known:
+                known[run] = None if "▁" in run else self._align([run])[0]
+        return [known[r] for r in runs]
 
     def _align(self, runs: list[str]) -> list[Aligned | None]:
         text = " ".join([" x", *runs])  # the word in front keeps a blank at the start a token of its own
         encoded = self.a.encode(text, add_special_tokens=False)
         pieces = self.b.encode(text[1:], return_type="proto").pieces  # B puts the first blank there itself
-        a, b = np.array(encoded.ids), np.fromiter((p.id for p in pieces), np.int64, len(pieces))
-        a_spans = np.fromiter((end for _, end in encoded.offsets), np.int64, len(a))
-        b_spans = 1 + np.fromiter((p.end for p in pieces), np.int64, len(b))
+        a, b = np.array(encoded.ids), np.array([p.id for p in pieces])
+        a_spans, b_spans = np.array([end for _, end in encoded.offsets]), 1 + np.array([p.end for p in pieces])
         data = text.encode()
         if len(data) == len(text):
             to_byte = np.arange(len(text) + 1)
@@ -101,7 +99,7 @@ class Aligner:
             codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
             to_byte = np.append(0, np.cumsum(1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)))
         a_ends, b_ends = byte_ends(to_byte[a_spans], self.a_size[a]), byte_ends(b_spans, self.b_size[b])
-        if b"".join(map(self.a_bytes.__getitem__, a.tolist())) != data or b"".join(map(self.b_bytes.__getitem__, b.tolist())) != data:
+        if joined(self.a_joined, a)[0] != data or joined(self.b_joined, b)[0] != data:
             half = len(runs) // 2
             return self._align(runs[:half]) + self._align(runs[half:]) if half else [None]
 
@@ -123,15 +121,20 @@ class Aligner:
         order = np.argsort(side, kind="stable")
         closes = np.append(np.diff(side[order]) > 0, True)
         place = np.where(closes, 1 + side[order] % 2, 0) * self.most + np.concatenate([a, b])[order]
-        words = [*map(self.written.__getitem__, place.tolist())]
-        out, at, group = [], 0, 0
-        for run_a, run_b, own in zip(n_a, n_b, n_groups):
-            end = at + run_a + run_b
-            out.append(Aligned(run_a, run_b, own, "".join(words[at:end])[:-1], links[group:group + own].tobytes()))
-            at, group = end, group + own
+        written, ends = joined(self.written, place)
+        groups, ends = written.decode(), ends[np.cumsum([0] + [*map(int.__add__, n_a, n_b)])].tolist()
+        bounds, data = np.cumsum([0] + [8 * n for n in n_groups]).tolist(), links.tobytes()
+        out = [*map(Aligned, n_a, n_b, n_groups, [groups[i:j - 1] for i, j in zip(ends, ends[1:])],
+                    [data[i:j] for i, j in zip(bounds, bounds[1:])])]
         return out[1:]
 
 
+def joined(values: pa.BinaryArray, at: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The chosen values one after the other, and where each begins; the last entry is the end of all."""
+    taken = values.take(pa.array(at))
+    return taken.buffers()[2].to_pybytes(), np.frombuffer(taken.buffers()[1], np.int32, len(at) + 1)
+
+
 def byte_ends(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The byte at which each token ends, from the ends of the spans that the tokenizer names.
 
@@ -171,17 +174,18 @@ def align_tokens(docs: DataFrame, byte_level_json: str, piece_model: bytes, text
         def compute(texts: list[str | None]) -> list[pa.Array]:
             lists = split_runs(pa.array(texts, pa.string()))
             coded = lists.flatten().dictionary_encode()
-            known = aligner.look_up(coded.dictionary.to_pylist())
+            known = aligner.look_up(coded.dictionary.to_numpy(zero_copy_only=False).tolist())
             at, ends = coded.indices.to_numpy(), np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy()))
-            changed = np.array([k is None for k in known], bool)
-            if changed.any():
+            if None in known:
+                changed = np.array([k is None for k in known])
                 wrong = _sums(changed[at], ends) > 0
                 return compute([None if w else t for w, t in zip(wrong, texts)])
-            n_a, n_b, n_groups = (np.array([k[i] for k in known], np.int64) for i in range(3))
-            taken = pa.array([k.groups for k in known], pa.string()).take(coded.indices)
+            *counts, written, closing = zip(*known) if known else [()] * 5
+            n_a, n_b, n_groups = (np.array(c, np.int64) for c in counts)
+            taken = pa.array(written, pa.string()).take(coded.indices)
             groups = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), taken), ";")
             links = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_groups)), pa.int32()),
-                                             pa.array(np.frombuffer(b"".join(k.links for k in known), np.int64)))
+                                             pa.array(np.frombuffer(b"".join(closing), np.int64)))
             link_ends = np.append(0, np.cumsum(n_groups[at]))[ends]
             return [pa.array(_sums(n_a[at], ends)), pa.array(_sums(n_b[at], ends)), pa.array(np.diff(link_ends)), groups,
                     pa.ListArray.from_arrays(pa.array(link_ends, pa.int32()), links.take(coded.indices).flatten())]

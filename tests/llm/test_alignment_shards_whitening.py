@@ -149,3 +149,13 @@ def test_whitening_matches_a_direct_decomposition(spark):
     expected = (rows - rows.mean(axis=0)) @ vectors[:, ::-1][:, :5] / np.sqrt(values[::-1][:5])
     assert np.allclose(np.abs(white[:, :5]), np.abs(expected), atol=1e-7)
     assert whitening.fit_whitening(df.where(F.col("vec_id") >= 600).where("v is null"), "v") is None
+
+
+def test_common_runs_are_aligned_once(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 3)
+    aligner, aligned = alignment.Aligner(bpe.read_tokenizer(), alignment.read_piece_model()), []
+    align = aligner._align
+    monkeypatch.setattr(aligner, "_align", lambda runs: aligned.extend(runs) or align(runs))
+    for i in range(20):
+        aligner.look_up(["common", f"rare{i}", f"odd{i}"])
+    assert aligned.count("common") == 1
