@@ -28,7 +28,7 @@ from platelens.llm.text import SPACE, Recent, map_texts, once_per_worker, share,
 PIECES = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 #: Runs of text whose tokens a Python worker remembers, besides as many older ones.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Runs of text that are merged together; each of their bytes takes some 100 bytes of arrays meanwhile.
 TOGETHER = 10_000
 
