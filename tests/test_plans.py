@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from platelens.operators.enrich import labelled_requests
+from platelens.operators.enrich import PROFILE_VALUES, enrich_requests, labelled_requests
 from platelens.plans import recipes
 from platelens.plans.common import load_vocabulary
 from platelens.plans.nutrients import nutrient_profile
@@ -21,6 +21,21 @@ def test_request_dedupe_is_a_hash_aggregate_without_reply_text(spark, sf01):
     assert "response" not in exchange
 
 
+def test_long_place_lists_do_not_sort_requests_by_label(spark):
+    rows = spark.range(3).withColumn("key", F.col("id").cast("string"))
+    requests = rows.selectExpr("id request_id", "now() ts", "key label")
+    profile = rows.select(F.col("key").alias("food_item"), *[F.lit(1.0).alias(c) for c in PROFILE_VALUES])
+    places = rows.selectExpr("key food_item", "key restaurant_name", "key address", "1D latitude", "2D longitude")
+    cards = rows.selectExpr("key label", "1 rank", "key title", "key url", "key image")
+    label = F.col("label")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(enrich_requests(requests, profile, places, cards, 10, label, label, label, places_rows=450_000))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") == 3
+
+
 def test_pages_are_not_shuffled_for_cards(spark, sf01, monkeypatch):
     plans = []
     write = recipes.materialize
